@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fixcast import session
-from fixcast.plans import diagnostics
+from fixcast.functions import encoders
+from fixcast.plans import diagnostics, evaluation, features
+from fixcast.plans.features import FeaturePlan
 from fixcast.plans.warehouse import Warehouse
 from fixcast.sources.staging import scanned_logs, stage_tracker
 from fixcast.sources.tracker import Tracker
@@ -151,3 +153,72 @@ def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats, nulls, orphans and early rows per raw change log."""
     return diagnostics.log_quality_report(Tracker(spark, data_dir))
+
+
+# -- features ------------------------------------------------------------------------------
+def _features(spark: SparkSession, data_dir: str) -> FeaturePlan:
+    return FeaturePlan(_warehouse(spark, data_dir))
+
+
+def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products and components numbered by first appearance in bug-id order."""
+    return _features(spark, data_dir).dictionary
+
+
+def open_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds each bug stayed open."""
+    return bugs(spark, data_dir).select("bug_id", encoders.open_time().alias("open_time"))
+
+
+def encode_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training label: 1 for an outcome of exactly FIXED."""
+    return bugs(spark, data_dir).select("bug_id", "outcome", encoders.label("outcome").alias("label"))
+
+
+def encode_exhaustive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product and component codes from the category dictionary."""
+    plan = _features(spark, data_dir)
+    rows, dictionary = plan.rows, plan.dictionary
+    coded = features.encode_exhaustive(rows, dictionary, "product", "product_code")
+    coded = features.encode_exhaustive(coded, dictionary, "component", "component_code")
+    return coded.select("bug_id", "product_code", "component_code")
+
+
+def encode_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operating-system family codes by leftmost keyword."""
+    return bugs(spark, data_dir).select("bug_id", "os", encoders.os_code("os").alias("os_code"))
+
+
+def self_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1 where the reporter resolved their own bug."""
+    return bugs(spark, data_dir).select("bug_id", encoders.self_resolved().alias("equal"))
+
+
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label and ten unscaled features per bug."""
+    return _features(spark, data_dir).matrix
+
+
+def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten features scaled to zero mean and unit population variance."""
+    return features.standardize(_features(spark, data_dir).matrix)
+
+
+def split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 50/25/25 train/validation/test membership per bug."""
+    return _features(spark, data_dir).split()
+
+
+def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardized features, label and split, stored once for all model fits."""
+    return _features(spark, data_dir).training_frame(store=session.run_dir(spark, "features"))
+
+
+def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model input with rates, codes and scaler fitted on training rows only."""
+    return _features(spark, data_dir).leak_free_features(store=session.run_dir(spark, "features"))
+
+
+def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class balance per split and the accuracy of always guessing the majority."""
+    return evaluation.majority_baseline(_features(spark, data_dir).matrix)
