@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fixcast import session
 from fixcast.functions import encoders
-from fixcast.plans import diagnostics, evaluation, features
+from fixcast.plans import diagnostics, evaluation, features, profile
 from fixcast.plans.features import FeaturePlan
 from fixcast.plans.warehouse import Warehouse
 from fixcast.sources.staging import scanned_logs, stage_tracker
@@ -222,3 +222,43 @@ def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class balance per split and the accuracy of always guessing the majority."""
     return evaluation.majority_baseline(_features(spark, data_dir).matrix)
+
+
+# -- profiles --------------------------------------------------------------------------------
+def _stored_matrix(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """The feature matrix written once, for statistics that take several passes."""
+    out = session.run_dir(spark, job)
+    return features.materialize(_features(spark, data_dir).matrix, f"{out}/feature_matrix")
+
+
+def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles and whiskers of the label and each unscaled feature."""
+    return profile.box_stats(_stored_matrix(spark, data_dir, "profile"))
+
+
+def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature value beyond its box-plot whiskers."""
+    return profile.box_outliers(_stored_matrix(spark, data_dir, "profile"))
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every ordered pair of variables."""
+    return profile.correlation_matrix(_features(spark, data_dir).matrix)
+
+
+def label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's correlation with the label."""
+    return profile.label_correlation(_features(spark, data_dir).matrix)
+
+
+def box_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based quartiles for very large inputs."""
+    return profile.box_stats_approx(_features(spark, data_dir).matrix)
+
+
+def profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four profile tables; return the box statistics read back."""
+    out = session.run_dir(spark, "profile")
+    matrix = features.materialize(_features(spark, data_dir).matrix, f"{out}/feature_matrix")
+    paths = profile.profile_run(matrix, out)
+    return spark.read.parquet(paths["box_stats"])
