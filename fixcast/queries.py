@@ -8,11 +8,15 @@ folder, see ``fixcast.session``) and then return what they wrote, read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fixcast import session
 from fixcast.functions import encoders
-from fixcast.plans import diagnostics, evaluation, features, profile
+from fixcast.plans import diagnostics, evaluation, features, jobs, models, profile
+from fixcast.sources import sinks
 from fixcast.plans.features import FeaturePlan
 from fixcast.plans.warehouse import Warehouse
 from fixcast.sources.staging import scanned_logs, stage_tracker
@@ -262,3 +266,150 @@ def profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix = features.materialize(_features(spark, data_dir).matrix, f"{out}/feature_matrix")
     paths = profile.profile_run(matrix, out)
     return spark.read.parquet(paths["box_stats"])
+
+
+# -- warehouse jobs ---------------------------------------------------------------------------
+def _built_warehouse(spark: SparkSession, data_dir: str) -> str:
+    root = session.run_dir(spark, "warehouse")
+    jobs.build_warehouse(_warehouse(spark, data_dir), root)
+    return root
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate and publish bugs, reporters and assignees; return bugs read back."""
+    return sinks.read_table(spark, _built_warehouse(spark, data_dir), "bugs")
+
+
+def table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three typed curated tables; return their row counts read back."""
+    return jobs.table_sink(spark, _built_warehouse(spark, data_dir))
+
+
+def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key, not-null and foreign-key violations of the curated tables."""
+    return jobs.constraint_check(_warehouse(spark, data_dir))
+
+
+def sql_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star join of the stored curated tables, run as SQL."""
+    return jobs.sql_source(spark, _built_warehouse(spark, data_dir))
+
+
+# -- models ----------------------------------------------------------------------------------------
+def _model_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, models.ModelStore]:
+    frame = training_frame(spark, data_dir)
+    return frame, models.ModelStore(spark, f"{session.shared_root(spark)}/fixcast/models")
+
+
+def _test_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    frame, store = _model_inputs(spark, data_dir)
+    fitted = models.fit(name, frame, store=store)
+    return fitted.score(frame.where(F.col("split") == "test"))
+
+
+def naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian naive Bayes scores of the test bugs."""
+    return _test_scores(spark, data_dir, "naive_bayes").select("bug_id", "label", "score", "prediction")
+
+
+def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """L2 logistic-regression scores of the test bugs."""
+    return _test_scores(spark, data_dir, "logistic_regression").select("bug_id", "label", "score", "prediction")
+
+
+def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-forest scores of the test bugs."""
+    return _test_scores(spark, data_dir, "random_forest").select("bug_id", "label", "score", "prediction")
+
+
+def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gradient-boosted-trees scores of the test bugs."""
+    return _test_scores(spark, data_dir, "gradient_boosting").select("bug_id", "label", "score", "prediction")
+
+
+def rbf_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kernel-SVM margins and classes of the test bugs."""
+    return _test_scores(spark, data_dir, "rbf_svm").select("bug_id", "label", "margin", "prediction")
+
+
+def platt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kernel-SVM margins with their calibrated probabilities."""
+    return _test_scores(spark, data_dir, "rbf_svm").select("bug_id", "label", "margin", "score", "prediction")
+
+
+def neural_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense-network scores of the test bugs."""
+    return _test_scores(spark, data_dir, "neural_network").select("bug_id", "label", "score", "prediction")
+
+
+# -- evaluation --------------------------------------------------------------------------------------
+def _naive_bayes_predictions(spark: SparkSession, data_dir: str, splits: tuple[str, ...]) -> DataFrame:
+    frame, store = _model_inputs(spark, data_dir)
+    fitted = models.fit("naive_bayes", frame, store=store)
+    return evaluation.predictions({"naive_bayes": fitted.score(frame.where(F.col("split").isin(*splits)))})
+
+
+def predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation and test scores of all six models."""
+    frame, store = _model_inputs(spark, data_dir)
+    fitted = jobs.fit_all(frame, models.Settings(), store)
+    rows = frame.where(F.col("split").isin("validation", "test"))
+    return jobs.score_all(fitted, rows).select("model", "bug_id", "split", "label", "score", "prediction")
+
+
+def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes accuracy on the validation and test splits."""
+    preds = _naive_bayes_predictions(spark, data_dir, ("validation", "test"))
+    return evaluation.accuracy(preds)
+
+
+def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC points of the naive Bayes test scores."""
+    return evaluation.roc_curve(_naive_bayes_predictions(spark, data_dir, ("test",)))
+
+
+def auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the naive Bayes ROC curve."""
+    return evaluation.auc(_naive_bayes_predictions(spark, data_dir, ("test",)))
+
+
+def auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the naive Bayes ROC curve from at most 1000 score bins."""
+    return evaluation.auc_binned(_naive_bayes_predictions(spark, data_dir, ("test",)), "naive_bayes")
+
+
+def prediction_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each model's test predictions with its accuracy; return them read back."""
+    out = session.run_dir(spark, "test_run")
+    frame, store = _model_inputs(spark, data_dir)
+    jobs.test_run(frame, out, store=store)
+    parts = []
+    for name in models.MODEL_NAMES:
+        rows, _ = sinks.read_predictions(spark, f"{out}/predictions", name)
+        parts.append(rows.select(F.lit(name).alias("model"), "bug_id", "prediction"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def calibration_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation accuracy of the six models."""
+    frame, store = _model_inputs(spark, data_dir)
+    return jobs.calibration_run(frame, store=store)
+
+
+def test_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test accuracy and AUC of the six models; predictions and ROC points saved."""
+    frame, store = _model_inputs(spark, data_dir)
+    return jobs.test_run(frame, session.run_dir(spark, "test_run"), store=store)
+
+
+def leak_free_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test job over model input fitted on training rows only."""
+    frame = leak_free_features(spark, data_dir)
+    store = models.ModelStore(spark, f"{session.shared_root(spark)}/fixcast/models")
+    return jobs.test_run(frame, session.run_dir(spark, "leak_free_run"), store=store)
+
+
+def calibration_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most accurate of several settings per model, on the validation split."""
+    frame, store = _model_inputs(spark, data_dir)
+    return jobs.calibration_sweep(frame, store=store)
