@@ -215,3 +215,11 @@ SELECT c."table", c.rows, c.rows - u.distinct_rows AS repeated_rows, c.null_what
 FROM counts c JOIN uniq u ON u."table" = c."table"
 """
 )
+
+STREAM_LAST_RESOLUTION_SQL = LAST_RESOLUTION_SQL
+STREAM_LATEST_COMPONENT_SQL = LATEST_COMPONENT_SQL
+STREAM_ACTIVITY_COUNTS_SQL = _with(
+    """SELECT coalesce(a.bug_id, c.bug_id) AS bug_id, coalesce(a.assignments, 0) AS assignments,
+       coalesce(c.cc + 1, 0) AS cc_rows
+FROM assignment_count a FULL OUTER JOIN cc_count c ON c.bug_id = a.bug_id"""
+)

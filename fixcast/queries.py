@@ -17,6 +17,7 @@ from fixcast import session
 from fixcast.functions import encoders
 from fixcast.plans import diagnostics, evaluation, features, jobs, models, profile
 from fixcast.sources import sinks
+from fixcast.streaming import state as stream_state
 from fixcast.plans.features import FeaturePlan
 from fixcast.plans.warehouse import Warehouse
 from fixcast.sources.staging import scanned_logs, stage_tracker
@@ -413,3 +414,28 @@ def calibration_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most accurate of several settings per model, on the validation split."""
     frame, store = _model_inputs(spark, data_dir)
     return jobs.calibration_sweep(frame, store=store)
+
+
+# -- streams ---------------------------------------------------------------------------------------------
+def stream_last_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest resolution per bug, maintained by a stream over the resolution log."""
+    run = session.run_dir(spark, "stream_last_resolution")
+    return stream_state.latest_resolution(
+        spark, f"{data_dir}/resolution.parquet", f"{run}/state", f"{run}/checkpoint"
+    )
+
+
+def stream_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct assignment and CC rows per bug, maintained by a stream over both logs."""
+    run = session.run_dir(spark, "stream_activity_counts")
+    return stream_state.activity_counts(
+        spark, f"{data_dir}/assigned_to.parquet", f"{data_dir}/cc.parquet", f"{run}/state", f"{run}/checkpoint"
+    )
+
+
+def stream_latest_component(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current component per bug, maintained by a stream over the component log."""
+    run = session.run_dir(spark, "stream_latest_component")
+    return stream_state.latest_component(
+        spark, f"{data_dir}/component.parquet", f"{run}/state", f"{run}/checkpoint"
+    )
