@@ -90,8 +90,8 @@ def roc_curve(preds: DataFrame) -> DataFrame:
     curve = kept.select(
         "model",
         F.col("threshold").cast("double"),
-        (F.col("fps") / F.col("negatives")).alias("fpr"),
-        (F.col("tps") / F.col("positives")).alias("tpr"),
+        F.try_divide(F.col("fps").cast("double"), F.col("negatives")).alias("fpr"),
+        F.try_divide(F.col("tps").cast("double"), F.col("positives")).alias("tpr"),
     )
     origin = points.select("model").distinct().select(
         "model",
@@ -106,8 +106,8 @@ def auc(preds: DataFrame) -> DataFrame:
     """Trapezoid area under the ROC curve per model; null with only one class."""
     points = _rate_points(preds)
     order = Window.partitionBy("model").orderBy(F.col("threshold").desc())
-    fpr = F.col("fps") / F.col("negatives")
-    tpr = F.col("tps") / F.col("positives")
+    fpr = F.try_divide(F.col("fps").cast("double"), F.col("negatives"))
+    tpr = F.try_divide(F.col("tps").cast("double"), F.col("positives"))
     steps = points.select(
         "model",
         "threshold",

@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -120,6 +121,11 @@ def split_digest(key: str = "bug_id", seed: int = SPLIT_SEED) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
 
 
+def split_digest_text(bug_id: int, seed: int = SPLIT_SEED) -> str:
+    """The digest of ``split_digest`` for one id, computed locally."""
+    return hashlib.md5(f"{seed}:{bug_id}".encode()).hexdigest()
+
+
 def split_sizes(n: int) -> tuple[int, int, int]:
     """Train, validation and test sizes: the held-out half and its test half round up."""
     held = math.ceil(n / 2)
