@@ -49,6 +49,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from fixcast.plans import network
+from fixcast.session import ensure_checkpoint_dir
 from fixcast.schemas import FEATURES
 
 MODEL_NAMES = (
@@ -304,7 +305,9 @@ def _pipeline_estimator(name: str, settings: dict, n: int):
             lossType="logistic",
             maxBins=settings["max_bins"],
             seed=settings["seed"],
-            checkpointInterval=-1,
+            # Boosting chains one prediction update per stage; checkpointing every
+            # ten stages into the shared folder keeps the lineage short.
+            checkpointInterval=10,
         )
     raise ValueError(name)
 
@@ -428,6 +431,8 @@ def fit(
 
     if store and store.exists(path):
         return PipelineClassifier(name, PipelineModel.load(path))
+    if name == "gradient_boosting":
+        ensure_checkpoint_dir(spark)
     data = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = data.count()
