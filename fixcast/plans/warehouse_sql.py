@@ -223,3 +223,59 @@ STREAM_ACTIVITY_COUNTS_SQL = _with(
        coalesce(c.cc + 1, 0) AS cc_rows
 FROM assignment_count a FULL OUTER JOIN cc_count c ON c.bug_id = a.bug_id"""
 )
+
+_BUGS_COLUMNS = (
+    "bug_id",
+    "outcome",
+    "opening",
+    "closing",
+    "reporter_id",
+    "assignee_id",
+    "assignments",
+    "cc",
+    "product",
+    "os",
+    "component",
+    "social",
+)
+
+
+def _pk(table: str, source: str, key: str) -> str:
+    return (
+        f"SELECT '{table}' AS \"table\", 'primary_key' AS rule, '{key}' AS \"column\", "
+        f"CAST(coalesce(sum(n), 0) AS BIGINT) AS violations "
+        f"FROM (SELECT {key}, count(*) AS n FROM {source} GROUP BY {key} HAVING count(*) > 1)"
+    )
+
+
+def _nn(table: str, source: str, column: str) -> str:
+    return (
+        f"SELECT '{table}', 'not_null', '{column}', CAST(count(*) FILTER (WHERE {column} IS NULL) AS BIGINT) "
+        f"FROM {source}"
+    )
+
+
+def _fk(column: str, parent: str) -> str:
+    return (
+        f"SELECT 'bugs', 'foreign_key', '{column}', CAST(count(*) AS BIGINT) FROM bugs b "
+        f"WHERE b.{column} NOT IN (SELECT {column} FROM {parent})"
+    )
+
+
+CONSTRAINT_CHECK_SQL = _with(
+    "\nUNION ALL\n".join(
+        [_pk("opening_attributes", "os_at_opening", "bug_id"), _pk("bugs", "bugs", "bug_id")]
+        + [_nn("bugs", "bugs", c) for c in _BUGS_COLUMNS]
+        + [_fk("assignee_id", "assignee_success"), _fk("reporter_id", "reporter_success")]
+        + [_pk("reporters", "reporter_success", "reporter_id")]
+        + [_nn("reporters", "reporter_success", c) for c in ("reporter_id", "success_reporter")]
+        + [_pk("assignees", "assignee_success", "assignee_id")]
+        + [_nn("assignees", "assignee_success", c) for c in ("assignee_id", "success_assignee")]
+    )
+)
+
+TABLE_SINK_SQL = _with(
+    """SELECT 'bugs' AS "table", count(*) AS rows FROM bugs
+UNION ALL SELECT 'reporters', count(*) FROM reporter_success
+UNION ALL SELECT 'assignees', count(*) FROM assignee_success"""
+)

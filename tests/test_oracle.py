@@ -36,6 +36,8 @@ CHECKED = {
     "cohort_attrition": warehouse_sql.COHORT_ATTRITION_SQL,
     "log_quality_report": warehouse_sql.LOG_QUALITY_REPORT_SQL,
     "csv_scan": warehouse_sql.CSV_SCAN_SQL,
+    "constraint_check": warehouse_sql.CONSTRAINT_CHECK_SQL,
+    "table_sink": warehouse_sql.TABLE_SINK_SQL,
     "category_dictionary": features_sql.CATEGORY_DICTIONARY_SQL,
     "encode_fuzzy": features_sql.ENCODE_FUZZY_SQL,
     "encode_exhaustive": features_sql.ENCODE_EXHAUSTIVE_SQL,
@@ -58,7 +60,16 @@ def test_query_matches_its_statement(spark, small_dir, name):
     oracle.assert_same(getattr(queries, name)(spark, small_dir), small_dir, CHECKED[name])
 
 
-ODD = ["cohort", "bugs", "bugs_all_bugs", "cohort_attrition", "log_quality_report", "feature_matrix", "box_stats"]
+ODD = [
+    "cohort",
+    "bugs",
+    "bugs_all_bugs",
+    "cohort_attrition",
+    "log_quality_report",
+    "feature_matrix",
+    "box_stats",
+    "constraint_check",
+]
 
 
 @pytest.mark.parametrize("name", ODD)
