@@ -175,9 +175,9 @@ def test_run(
 
 # Alternative settings tried per model by the calibration sweep.
 SWEEP = {
-    "logistic_regression": [{"C": c} for c in (0.01, 0.1, 1.0, 10.0)],
-    "random_forest": [{"trees": t, "max_depth": d} for t in (100, 300) for d in (8, 15)],
-    "gradient_boosting": [{"stages": s, "max_depth": d} for s in (100, 300) for d in (3, 6)],
+    "logistic_regression": [{"C": c} for c in (0.1, 1.0, 10.0)],
+    "random_forest": [{"trees": 100, "max_depth": d} for d in (8, 15)],
+    "gradient_boosting": [{"stages": 100, "max_depth": d} for d in (3, 6)],
     "rbf_svm": [{"C": c} for c in (0.2, 0.8, 3.2)],
     "neural_network": [{"epochs": e} for e in (10, 50)],
 }

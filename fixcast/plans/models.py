@@ -152,8 +152,13 @@ class ModelStore:
         fs.rename(src, dst)
 
     def key(self, name: str, settings: dict, train: DataFrame) -> str:
-        """Model path from the settings and an order-independent digest of the rows."""
-        cols = ["bug_id", "label", *FEATURES]
+        """Model path from the settings and an order-independent digest of the rows.
+
+        Features enter the digest rounded to nine decimals: the scaler's statistics
+        may differ in the last bits between runs (floating-point sums merged in a
+        different order), which must not count as different training rows.
+        """
+        cols = [F.col("bug_id"), F.col("label")] + [F.round(F.col(f), 9) for f in FEATURES]
         digest = train.agg(
             F.count(F.lit(1)).alias("n"),
             F.sum(F.pmod(F.xxhash64(*cols), F.lit(2147483647))).alias("h1"),
@@ -342,7 +347,7 @@ def _fit_platt(margins: DataFrame) -> tuple[float, float]:
 def _fit_network(train: DataFrame, settings: network.NetworkSettings) -> np.ndarray:
     spark = train.sparkSession
     n = train.count()
-    parts = max(1, math.ceil(n / settings.rows_per_partition))
+    parts = min(settings.max_partitions, max(1, math.ceil(n / settings.rows_per_partition)))
     rows = (
         train.select(
             "bug_id",
@@ -350,6 +355,7 @@ def _fit_network(train: DataFrame, settings: network.NetworkSettings) -> np.ndar
             F.array(*[F.col(f).cast("double") for f in FEATURES]).alias("features"),
         )
         .repartition(parts, "bug_id")
+        .sortWithinPartitions("bug_id")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     params = network.init_params(len(FEATURES), settings)

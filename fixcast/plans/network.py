@@ -38,7 +38,10 @@ class NetworkSettings:
     rho: float = 0.9
     epsilon: float = 1e-7
     seed: int = 29
+    # Rows per training partition, and at most this many partitions: each epoch ends
+    # with one averaging step over the partitions.
     rows_per_partition: int = 2048
+    max_partitions: int = 256
 
 
 def layer_shapes(n_in: int, hidden: tuple[int, ...]) -> list[tuple[int, int]]:
@@ -119,21 +122,29 @@ def train_rows(
 
 
 def epoch_function(packed, n_in: int, settings: NetworkSettings, epoch: int):
-    """The ``mapInPandas`` function of one epoch; ``packed`` broadcasts params and state."""
+    """The ``mapInPandas`` function of one epoch; ``packed`` broadcasts params and state.
+
+    The partition is consumed one Arrow batch at a time (each shuffled with a seed
+    from the epoch and its first bug id), so a task holds one batch of rows in memory
+    however large its partition is.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames).sort_values("bug_id")
-        x = np.stack(rows["features"].to_numpy()).astype(np.float64)
-        y = rows["label"].to_numpy(dtype=np.float64)
         both = packed.value
         half = len(both) // 2
-        first = int(rows["bug_id"].iloc[0])
-        seed = (settings.seed * 1000003 + epoch * 7919 + first) % (2**31 - 1)
-        params, state = train_rows(both[:half], both[half:], x, y, n_in, settings, seed)
-        yield pd.DataFrame({"rows": [float(len(y))], "packed": [np.concatenate([params, state]).tolist()]})
+        params, state = both[:half], both[half:]
+        seen = 0
+        for b in batches:
+            if not len(b):
+                continue
+            x = np.stack(b["features"].to_numpy()).astype(np.float64)
+            y = b["label"].to_numpy(dtype=np.float64)
+            first = int(b["bug_id"].iloc[0])
+            seed = (settings.seed * 1000003 + epoch * 7919 + first) % (2**31 - 1)
+            params, state = train_rows(params, state, x, y, n_in, settings, seed)
+            seen += len(y)
+        if seen:
+            yield pd.DataFrame({"rows": [float(seen)], "packed": [np.concatenate([params, state]).tolist()]})
 
     return run
 
