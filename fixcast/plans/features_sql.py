@@ -43,7 +43,7 @@ dictionary AS (
   FROM (SELECT component AS value, min(bug_id) AS first_bug FROM bugs_with_rates GROUP BY component)),
 feature_matrix AS (
   SELECT b.bug_id,
-    CASE WHEN b.outcome = 'FIXED' THEN 1.0 ELSE 0.0 END AS label,
+    CAST(CASE WHEN b.outcome = 'FIXED' THEN 1 ELSE 0 END AS DOUBLE) AS label,
     CAST(b.closing - b.opening AS DOUBLE) AS open_time,
     CAST(b.assignments AS DOUBLE) AS assignments,
     CAST(b.cc AS DOUBLE) AS cc,
@@ -52,7 +52,7 @@ feature_matrix AS (
     b.success_assignee, b.success_reporter,
     CAST(c.code AS DOUBLE) AS component_code,
     CAST(b.social AS DOUBLE) AS social,
-    CASE WHEN b.reporter_id = b.assignee_id THEN 1.0 ELSE 0.0 END AS equal
+    CAST(CASE WHEN b.reporter_id = b.assignee_id THEN 1 ELSE 0 END AS DOUBLE) AS equal
   FROM bugs_with_rates b
   LEFT JOIN dictionary p ON p."column" = 'product' AND p.value = b.product
   LEFT JOIN dictionary c ON c."column" = 'component' AND c.value = b.component),
