@@ -85,7 +85,9 @@ training_frame AS (
 
 
 def _with(select: str) -> str:
-    return f"WITH {FEATURE_CTES}\n{select}"
+    """A complete statement; ``select`` may start with more CTEs (``, name AS (...)``)."""
+    joiner = "" if select.startswith(",") else "\n"
+    return f"WITH {FEATURE_CTES}{joiner}{select}"
 
 
 CATEGORY_DICTIONARY_SQL = _with("SELECT * FROM dictionary")
@@ -112,3 +114,49 @@ MAJORITY_BASELINE_SQL = _with(
        greatest(avg(label), 1 - avg(label)) AS majority_accuracy
 FROM split GROUP BY split"""
 )
+
+_FIXED = "CASE WHEN outcome = 'FIXED' THEN 1.0 ELSE 0.0 END"
+
+LEAK_FREE_FEATURES_SQL = _with(
+    f""", lf_base AS (
+  SELECT b.*, s.split FROM bugs_with_rates b JOIN split s ON s.bug_id = b.bug_id),
+lf_train AS (SELECT * FROM lf_base WHERE split = 'train'),
+lf_overall AS (SELECT avg({_FIXED}) AS share FROM lf_train),
+lf_assignee AS (SELECT assignee_id, avg({_FIXED}) AS rate FROM lf_train GROUP BY assignee_id),
+lf_reporter AS (SELECT reporter_id, avg({_FIXED}) AS rate FROM lf_train GROUP BY reporter_id),
+lf_dictionary AS (
+  SELECT 'product' AS "column", value, row_number() OVER (ORDER BY first_bug, value) - 1 AS code
+  FROM (SELECT product AS value, min(bug_id) AS first_bug FROM lf_train GROUP BY product)
+  UNION ALL
+  SELECT 'component', value, row_number() OVER (ORDER BY first_bug, value) - 1
+  FROM (SELECT component AS value, min(bug_id) AS first_bug FROM lf_train GROUP BY component)),
+lf_unseen AS (SELECT "column", count(*) AS n FROM lf_dictionary GROUP BY "column"),
+lf_matrix AS (
+  SELECT b.bug_id, b.split,
+    CAST(CASE WHEN b.outcome = 'FIXED' THEN 1 ELSE 0 END AS DOUBLE) AS label,
+    CAST(b.closing - b.opening AS DOUBLE) AS open_time,
+    CAST(b.assignments AS DOUBLE) AS assignments,
+    CAST(b.cc AS DOUBLE) AS cc,
+    CAST(coalesce(p.code, (SELECT n FROM lf_unseen WHERE "column" = 'product')) AS DOUBLE) AS product_code,
+    CAST({_os_code('b.os')} AS DOUBLE) AS os_code,
+    CAST(coalesce(a.rate, (SELECT share FROM lf_overall)) AS DOUBLE) AS success_assignee,
+    CAST(coalesce(r.rate, (SELECT share FROM lf_overall)) AS DOUBLE) AS success_reporter,
+    CAST(coalesce(c.code, (SELECT n FROM lf_unseen WHERE "column" = 'component')) AS DOUBLE) AS component_code,
+    CAST(b.social AS DOUBLE) AS social,
+    CAST(CASE WHEN b.reporter_id = b.assignee_id THEN 1 ELSE 0 END AS DOUBLE) AS equal
+  FROM lf_base b
+  LEFT JOIN lf_assignee a ON a.assignee_id = b.assignee_id
+  LEFT JOIN lf_reporter r ON r.reporter_id = b.reporter_id
+  LEFT JOIN lf_dictionary p ON p."column" = 'product' AND p.value = b.product
+  LEFT JOIN lf_dictionary c ON c."column" = 'component' AND c.value = b.component),
+lf_stats AS (
+  SELECT """
+    + ", ".join(f"avg({f}) AS m_{f}, stddev_pop({f}) AS s_{f}" for f in FEATURE_NAMES)
+    + """ FROM lf_matrix WHERE split = 'train')
+SELECT x.bug_id, x.split, x.label, """
+    + ",\n  ".join(
+        f"CASE WHEN s.s_{f} = 0 THEN 0.0 ELSE (x.{f} - s.m_{f}) / s.s_{f} END AS {f}" for f in FEATURE_NAMES
+    )
+    + """
+FROM lf_matrix x, lf_stats s"""
+)

@@ -44,6 +44,7 @@ CHECKED = {
     "feature_matrix": features_sql.FEATURE_MATRIX_SQL,
     "split": features_sql.SPLIT_SQL,
     "training_frame": features_sql.TRAINING_FRAME_SQL,
+    "leak_free_features": features_sql.LEAK_FREE_FEATURES_SQL,
     "majority_baseline": features_sql.MAJORITY_BASELINE_SQL,
     "box_stats": profile_sql.BOX_STATS_SQL,
     "box_outliers": profile_sql.BOX_OUTLIERS_SQL,
