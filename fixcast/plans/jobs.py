@@ -184,16 +184,24 @@ SWEEP = {
 
 
 def calibration_sweep(
-    frame: DataFrame, store: models.ModelStore | None = None, grid: dict[str, list[dict]] | None = None
+    frame: DataFrame,
+    store: models.ModelStore | None = None,
+    grid: dict[str, list[dict]] | None = None,
+    base: models.Settings | None = None,
 ) -> DataFrame:
-    """Per model, the tried settings with the best validation accuracy."""
+    """Per model, the tried settings with the best validation accuracy.
+
+    Each entry of ``grid`` overrides some fields of ``base`` for one model; a model
+    without entries is fitted once with ``base``.
+    """
     spark = frame.sparkSession
     grid = SWEEP if grid is None else grid
+    base = base or models.Settings()
     validation = frame.where(F.col("split") == "validation")
     rows = []
     for name in models.MODEL_NAMES:
         for overrides in grid.get(name, [{}]):
-            settings = models.with_overrides(models.Settings(), {name: overrides} if overrides else {})
+            settings = models.with_overrides(base, {name: overrides} if overrides else {})
             fitted = models.fit(name, frame, settings, store)
             preds = evaluation.predictions({name: fitted.score(validation)})
             acc = evaluation.accuracy(preds).first()["accuracy"]
