@@ -38,6 +38,7 @@ def test_csv_input_reads_by_column_name(spark, tmp_path):
 
     folder = tmp_path / "raw"
     folder.mkdir()
+    # A made-up export with the columns in another order and an empty field.
     (folder / "reports.csv").write_text(
         "current_resolution,id,opening,current_status,reporter\nFIXED,1,100,RESOLVED,7\n,2,200,NEW,\n"
     )

@@ -41,6 +41,7 @@ def test_latest_resolution_survives_a_restart_and_ignores_late_rows(spark, tmp_p
 
 
 def test_activity_counts_count_a_far_repeat_once(spark, tmp_path):
+    # The CC values (mail addresses) and ids are made up for the test.
     a_src, c_src = tmp_path / "assigned_to", tmp_path / "cc"
     sink, ck = str(tmp_path / "state"), str(tmp_path / "checkpoint")
     _drop(a_src, "a", [(1, "x", 10, 1), (1, "x", 20, 1)])
