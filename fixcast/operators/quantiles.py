@@ -88,20 +88,20 @@ def exact_quantiles(
         high = counts[f"max_{i}"] if b == 1.0 else values[ps.index(b)]
         bounds[(i, k)] = (float(low), float(high))
 
-    keys = sorted(bounds)
+    # Targets of one column often share a bracket (few distinct values): count each
+    # (column, bracket) once.
+    brackets = sorted({(i, lo, hi) for (i, _), (lo, hi) in bounds.items()})
+    bracket_of = {key: brackets.index((key[0], *bounds[key])) for key in bounds}
     below = df.agg(
-        *[
-            F.count_if(F.col(columns[i]) < F.lit(bounds[(i, k)][0])).alias(f"b_{j}")
-            for j, (i, k) in enumerate(keys)
-        ]
+        *[F.count_if(F.col(columns[i]) < F.lit(lo)).alias(f"b_{j}") for j, (i, lo, _) in enumerate(brackets)]
     ).first()
     inside = F.array(
         *[
             F.when(
-                F.col(columns[i]).between(F.lit(bounds[(i, k)][0]), F.lit(bounds[(i, k)][1])),
+                F.col(columns[i]).between(F.lit(lo), F.lit(hi)),
                 F.struct(F.lit(j).alias("target"), F.col(columns[i]).cast("double").alias("value")),
             )
-            for j, (i, k) in enumerate(keys)
+            for j, (i, lo, hi) in enumerate(brackets)
         ]
     )
     per_value = (
@@ -111,13 +111,20 @@ def exact_quantiles(
     )
     order = Window.partitionBy("target").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
     cumulative = per_value.withColumn("before", F.coalesce(F.sum("rows").over(order), F.lit(0)))
-    wanted = {j: k - below[f"b_{j}"] for j, (i, k) in enumerate(keys)}
+    keys = sorted(bounds)
+    # Per target rank: its bracket and its rank among the bracket's values.
+    wanted = {key: (bracket_of[key], key[1] - below[f"b_{bracket_of[key]}"]) for key in keys}
     conditions = None
-    for j, offset in wanted.items():
+    for j, offset in set(wanted.values()):
         cond = (F.col("target") == j) & (F.col("before") <= offset) & (F.col("before") + F.col("rows") > offset)
         conditions = cond if conditions is None else conditions | cond
-    found = {r["target"]: r["value"] for r in cumulative.where(conditions).select("target", "value").collect()}
-    missing = [keys[j] for j in wanted if j not in found]
+    hits = cumulative.where(conditions).select("target", "before", "rows", "value").collect()
+    found = {}
+    for key, (j, offset) in wanted.items():
+        for r in hits:
+            if r["target"] == j and r["before"] <= offset < r["before"] + r["rows"]:
+                found[key] = r["value"]
+    missing = [key for key in keys if key not in found]
     if missing:
         raise RuntimeError(f"quantile brackets missed their targets: {missing}")
 
@@ -130,7 +137,7 @@ def exact_quantiles(
         vals = []
         for p in probs:
             lo, hi, frac = _interpolation_ranks(n, p)
-            v_lo, v_hi = found[keys.index((i, lo))], found[keys.index((i, hi))]
+            v_lo, v_hi = found[(i, lo)], found[(i, hi)]
             vals.append(v_lo + (v_hi - v_lo) * frac)
         out[c] = vals
     return out

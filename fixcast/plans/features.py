@@ -200,8 +200,6 @@ class FeaturePlan:
     def leak_free_features(self, store: str | None = None) -> DataFrame:
         """Model input whose rates, codes and scaler come from training rows only."""
         rows = self.rows
-        if store:
-            rows = materialize(rows, f"{store}/bugs_with_rates")
         tagged = seeded_split(
             rows.withColumn("os_code", encoders.os_code("os").cast("double")),
             tiebreak=("os_code", "product", "component"),

@@ -15,6 +15,8 @@ few such passes, see ``fixcast.operators.quantiles``); nothing is gathered per r
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,39 +80,33 @@ def box_outliers(
 
 
 def correlation_matrix(matrix: DataFrame, variables: tuple[str, ...] = VARIABLES) -> DataFrame:
-    """All ordered pairs, from one aggregate row of covariances and deviations.
+    """All ordered pairs of ``variables``: Pearson correlation, null for a constant column.
 
-    The aggregate row is exploded into the 121 pairs without leaving Spark.
+    Two passes of plain sums: the means, then the centred cross-products of every
+    pair. Centring first keeps the sums accurate for columns with large values (open
+    time in seconds), and plain sums keep the aggregate small. Only the sums reach
+    the driver, which assembles the pairs.
     """
     n = len(variables)
-    aggs = [F.stddev_pop(v).alias(f"sd_{i}") for i, v in enumerate(variables)]
+    means_row = matrix.agg(*[F.avg(v).alias(f"m{i}") for i, v in enumerate(variables)]).first()
+    means = [means_row[f"m{i}"] for i in range(n)]
+    centred = [F.col(v).cast("double") - F.lit(means[i] or 0.0) for i, v in enumerate(variables)]
+    sums = matrix.agg(
+        *[F.sum(centred[i] * centred[j]).alias(f"s{i}_{j}") for i in range(n) for j in range(i, n)]
+    ).first()
+    rows = []
     for i in range(n):
-        for j in range(i + 1, n):
-            aggs.append(F.covar_pop(variables[i], variables[j]).alias(f"cov_{i}_{j}"))
-    summary = matrix.agg(*aggs)
-
-    def corr(i: int, j: int):
-        sd_i, sd_j = F.col(f"sd_{i}"), F.col(f"sd_{j}")
-        defined = (sd_i > 0) & (sd_j > 0)
-        if i == j:
-            value = F.lit(1.0)
-        else:
+        for j in range(n):
             a, b = min(i, j), max(i, j)
-            value = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"cov_{a}_{b}") / (sd_i * sd_j)))
-        return F.when(defined, value)
-
-    pairs = F.array(
-        *[
-            F.struct(
-                F.lit(variables[i]).alias("feature_a"),
-                F.lit(variables[j]).alias("feature_b"),
-                corr(i, j).cast("double").alias("corr"),
-            )
-            for i in range(n)
-            for j in range(n)
-        ]
-    )
-    return summary.select(F.explode(pairs).alias("p")).select("p.*")
+            var_i, var_j = sums[f"s{i}_{i}"] or 0.0, sums[f"s{j}_{j}"] or 0.0
+            if var_i <= 0.0 or var_j <= 0.0:
+                corr = None
+            elif i == j:
+                corr = 1.0
+            else:
+                corr = max(-1.0, min(1.0, sums[f"s{a}_{b}"] / math.sqrt(var_i * var_j)))
+            rows.append((variables[i], variables[j], corr))
+    return _stats_frame(matrix.sparkSession, rows, "feature_a string, feature_b string, corr double")
 
 
 def label_correlation(matrix: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:

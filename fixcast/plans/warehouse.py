@@ -99,10 +99,18 @@ def success_rates(bugs: DataFrame, person: str, alias: str) -> DataFrame:
 
 
 class Warehouse:
-    """Lazily built warehouse stages over one tracker export."""
+    """Lazily built warehouse stages over one tracker export.
 
-    def __init__(self, tracker: Tracker):
+    With ``stage_dir`` the fact table of each grain is written there the first time
+    it is needed and read back afterwards: the rates, the category codes and every
+    feature then read stored rows instead of re-running the change-log aggregates
+    once per use.
+    """
+
+    def __init__(self, tracker: Tracker, stage_dir: str | None = None):
         self.tracker = tracker
+        self.stage_dir = stage_dir
+        self._staged: dict[str, DataFrame] = {}
 
     # -- reports ---------------------------------------------------------------
     @cached_property
@@ -226,6 +234,16 @@ class Warehouse:
     # -- stage 5: the fact table -------------------------------------------------
     def bugs(self, grain: str = "pair") -> DataFrame:
         """The twelve-column fact table at ``'pair'`` or ``'bug'`` grain."""
+        if self.stage_dir is None:
+            return self.bugs_plan(grain)
+        if grain not in self._staged:
+            path = f"{self.stage_dir}/bugs_{grain}"
+            self.bugs_plan(grain).write.mode("errorifexists").parquet(path)
+            self._staged[grain] = self.tracker.spark.read.parquet(path)
+        return self._staged[grain]
+
+    def bugs_plan(self, grain: str = "pair") -> DataFrame:
+        """The fact table as one lazy plan over the raw tables."""
         if grain == "pair":
             attached = self.pair_representative.select("bug_id", "component", "social")
         elif grain == "bug":

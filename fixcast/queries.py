@@ -24,8 +24,14 @@ from fixcast.sources.staging import scanned_logs, stage_tracker
 from fixcast.sources.tracker import Tracker
 
 
-def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    return Warehouse(Tracker(spark, data_dir))
+def _warehouse(spark: SparkSession, data_dir: str, staged: bool = False) -> Warehouse:
+    """The warehouse plans over ``data_dir``.
+
+    ``staged`` writes the fact table once for plans that read it several times
+    (features, rates, profiles, models); single-use plans stay one lazy plan.
+    """
+    stage = session.run_dir(spark, "stage") if staged else None
+    return Warehouse(Tracker(spark, data_dir), stage_dir=stage)
 
 
 # -- reports ---------------------------------------------------------------------
@@ -128,12 +134,12 @@ def reporter_success(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def success_rates_all_bugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per person and role, fix rates over every qualifying bug."""
-    return _warehouse(spark, data_dir).success_rates_by_role("bug")
+    return _warehouse(spark, data_dir, staged=True).success_rates_by_role("bug")
 
 
 def bugs_with_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bugs joined with both success rates."""
-    return _warehouse(spark, data_dir).bugs_with_rates("pair")
+    return _warehouse(spark, data_dir, staged=True).bugs_with_rates("pair")
 
 
 # -- input staging -------------------------------------------------------------------
@@ -162,7 +168,7 @@ def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- features ------------------------------------------------------------------------------
 def _features(spark: SparkSession, data_dir: str) -> FeaturePlan:
-    return FeaturePlan(_warehouse(spark, data_dir))
+    return FeaturePlan(_warehouse(spark, data_dir, staged=True))
 
 
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,7 +294,7 @@ def table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, not-null and foreign-key violations of the curated tables."""
-    return jobs.constraint_check(_warehouse(spark, data_dir))
+    return jobs.constraint_check(_warehouse(spark, data_dir, staged=True))
 
 
 def sql_source(spark: SparkSession, data_dir: str) -> DataFrame:

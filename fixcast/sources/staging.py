@@ -9,22 +9,32 @@ typed and prunable.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixcast import schemas
 from fixcast.sources.tracker import Tracker
 
+PARALLEL_WRITES = 4
+
 
 def stage_tracker(
     tracker: Tracker, out_dir: str, logs: tuple[str, ...] = schemas.LOG_TABLES
 ) -> Tracker:
     """Write ``reports``, each log and ``quarantine`` below ``out_dir``; return a reader."""
     out = out_dir.rstrip("/")
-    tracker.reports.write.mode("errorifexists").parquet(f"{out}/reports.parquet")
-    for name in logs:
-        tracker.log(name).write.mode("errorifexists").parquet(f"{out}/{name}.parquet")
-    tracker.quarantine(logs).write.mode("errorifexists").parquet(f"{out}/quarantine.parquet")
+    tables = {"reports": tracker.reports, "quarantine": tracker.quarantine(logs)}
+    tables.update({name: tracker.log(name) for name in logs})
+
+    def write(name: str) -> None:
+        tables[name].write.mode("errorifexists").parquet(f"{out}/{name}.parquet")
+
+    # The tables are independent, so their write jobs run side by side.
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        for done in [pool.submit(write, name) for name in tables]:
+            done.result()
     return Tracker(tracker.spark, out)
 
 
