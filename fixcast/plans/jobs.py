@@ -15,7 +15,6 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -209,7 +208,3 @@ def calibration_sweep(
     tried = spark.createDataFrame(rows, "model string, settings string, accuracy double")
     best = tried.groupBy("model").agg(F.max(F.struct("accuracy", "settings")).alias("b"))
     return best.select("model", F.col("b.settings").alias("settings"), F.col("b.accuracy").alias("accuracy"))
-
-
-def settings_json(settings: models.Settings) -> str:
-    return json.dumps(asdict(settings), sort_keys=True)

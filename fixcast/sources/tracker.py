@@ -95,13 +95,6 @@ class Tracker:
     def quarantine(self, logs: tuple[str, ...] = schemas.LOG_TABLES) -> DataFrame:
         return reduce(DataFrame.unionByName, [quarantined_log(self.raw(n), n) for n in logs])
 
-    def scanned_logs(self, logs: tuple[str, ...] = schemas.LOG_TABLES) -> DataFrame:
-        """All valid rows of the given logs in one frame, with the log's name."""
-        return reduce(
-            DataFrame.unionByName,
-            [self.log(n).select(F.lit(n).alias("log"), "id", "what", "when", "who") for n in logs],
-        )
-
 
 def tracker_from_frames(spark: SparkSession, frames: dict[str, DataFrame]) -> Tracker:
     """A tracker over in-memory frames (raw, unnormalised), e.g. one batch of rows."""
