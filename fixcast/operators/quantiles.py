@@ -11,7 +11,7 @@ not survive a large table. ``exact_quantiles`` instead:
 3. walks the cumulative counts of the few distinct values inside each bracket to
    the target rank.
 
-The only data reaching the driver are the bracket values and per-bracket counts:
+The only data reaching the Spark driver are the bracket values and per-bracket counts:
 a few numbers per column and target.
 """
 

@@ -8,7 +8,7 @@ Training is iterative parameter mixing: every epoch the current weights and opti
 state are broadcast, each partition of the (fixed, persisted) training rows runs one
 pass of mini-batch RMSprop over its own rows, and the resulting weights and state are
 averaged, weighted by the partition's row count. Only parameters travel through the
-driver; rows never leave their partition.
+Spark driver; rows never leave their partition.
 
 The per-partition code below uses NumPy only and is shipped to the Python workers by
 value, so workers need nothing but NumPy and pandas installed.

@@ -85,7 +85,7 @@ def correlation_matrix(matrix: DataFrame, variables: tuple[str, ...] = VARIABLES
     Two passes of plain sums: the means, then the centred cross-products of every
     pair. Centring first keeps the sums accurate for columns with large values (open
     time in seconds), and plain sums keep the aggregate small. Only the sums reach
-    the driver, which assembles the pairs.
+    the Spark driver, which assembles the pairs.
     """
     n = len(variables)
     means_row = matrix.agg(*[F.avg(v).alias(f"m{i}") for i, v in enumerate(variables)]).first()
