@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,7 +133,14 @@ def sql_source(spark: SparkSession, out_root: str, query: str = STAR_JOIN_SQL) -
 
 # -- model jobs ----------------------------------------------------------------------------
 def fit_all(frame: DataFrame, settings: models.Settings, store: models.ModelStore | None) -> dict:
-    return {name: models.fit(name, frame, settings, store) for name in models.MODEL_NAMES}
+    """Fit (or load) the six models.
+
+    The fits are independent Spark jobs submitted side by side: boosting runs
+    hundreds of small jobs in a row, and the other fits use the cores it leaves idle.
+    """
+    with ThreadPoolExecutor(max_workers=len(models.MODEL_NAMES)) as pool:
+        futures = {name: pool.submit(models.fit, name, frame, settings, store) for name in models.MODEL_NAMES}
+        return {name: futures[name].result() for name in models.MODEL_NAMES}
 
 
 def score_all(fitted: dict, rows: DataFrame) -> DataFrame:
