@@ -5,6 +5,8 @@
 - ``cohort_attrition``: why reports are missing from the bugs table, counted by the
   first rule that drops each of them.
 - ``log_quality_report``: the dirt in each raw change log.
+- ``person_activity``: reports filed, bugs resolved, CC rows and assignment events
+  per person.
 """
 
 from __future__ import annotations
@@ -152,3 +154,30 @@ def log_quality_report(tracker, logs: tuple[str, ...] = schemas.LOG_TABLES) -> D
         F.col("orphan_rows").cast("bigint"),
         F.col("early_rows").cast("bigint"),
     )
+
+
+def person_activity(wh: Warehouse) -> DataFrame:
+    """Per person: reports filed, cohort bugs resolved, CC rows and assignment events.
+
+    The raw activity behind the success rates, and a view of the skew: triage
+    accounts and heavy reporters stand out. Each source is counted per person with
+    map-side partial aggregation and the four counts meet in one union and one
+    aggregate, so no join ever uses a (possibly very hot) person as its key.
+    """
+    t = wh.tracker
+    sources = [
+        wh.reports.select(F.col("reporter").alias("person_id"), F.lit(1).alias("reports_filed")),
+        wh.cohort.select(F.col("assignee_id").alias("person_id"), F.lit(1).alias("bugs_resolved")),
+        t.log("cc").distinct().select(F.col("who").alias("person_id"), F.lit(1).alias("cc_rows")),
+        t.log("assigned_to").distinct().select(F.col("who").alias("person_id"), F.lit(1).alias("assignment_events")),
+    ]
+    columns = ["reports_filed", "bugs_resolved", "cc_rows", "assignment_events"]
+    tagged = [
+        s.where(F.col("person_id").isNotNull()).select(
+            "person_id", *[(F.col(c) if c in s.columns else F.lit(0)).alias(c) for c in columns]
+        )
+        for s in sources
+    ]
+    return reduce(DataFrame.unionByName, tagged).groupBy("person_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in columns]
+    )

@@ -279,3 +279,14 @@ TABLE_SINK_SQL = _with(
 UNION ALL SELECT 'reporters', count(*) FROM reporter_success
 UNION ALL SELECT 'assignees', count(*) FROM assignee_success"""
 )
+
+PERSON_ACTIVITY_SQL = _with(
+    """SELECT person_id, CAST(sum(f) AS BIGINT) AS reports_filed, CAST(sum(r) AS BIGINT) AS bugs_resolved,
+       CAST(sum(c) AS BIGINT) AS cc_rows, CAST(sum(a) AS BIGINT) AS assignment_events
+FROM (
+  SELECT reporter AS person_id, 1 AS f, 0 AS r, 0 AS c, 0 AS a FROM reports_n WHERE reporter IS NOT NULL
+  UNION ALL SELECT assignee_id, 0, 1, 0, 0 FROM cohort
+  UNION ALL SELECT who, 0, 0, 1, 0 FROM (SELECT DISTINCT * FROM cc_n) WHERE who IS NOT NULL
+  UNION ALL SELECT who, 0, 0, 0, 1 FROM (SELECT DISTINCT * FROM assigned_to_n) WHERE who IS NOT NULL)
+GROUP BY person_id"""
+)

@@ -445,3 +445,8 @@ def stream_latest_component(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_state.latest_component(
         spark, f"{data_dir}/component.parquet", f"{run}/state", f"{run}/checkpoint"
     )
+
+
+def person_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports filed, bugs resolved, CC rows and assignment events per person."""
+    return diagnostics.person_activity(_warehouse(spark, data_dir))

@@ -53,6 +53,7 @@ CHECKED = {
     "roc_curve": evaluation_sql.ROC_CURVE_SQL,
     "auc": evaluation_sql.AUC_SQL,
     "stream_activity_counts": warehouse_sql.STREAM_ACTIVITY_COUNTS_SQL,
+    "person_activity": warehouse_sql.PERSON_ACTIVITY_SQL,
 }
 
 
@@ -70,6 +71,7 @@ ODD = [
     "feature_matrix",
     "box_stats",
     "constraint_check",
+    "person_activity",
 ]
 
 
