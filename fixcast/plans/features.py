@@ -204,6 +204,9 @@ class FeaturePlan:
             rows.withColumn("os_code", encoders.os_code("os").cast("double")),
             tiebreak=("os_code", "product", "component"),
         ).drop("os_code")
+        if store:
+            # The fits below make several passes over these rows; rank them once.
+            tagged = materialize(tagged, f"{store}/split_rows")
         frame = leak_free_frame(tagged)
         return materialize(frame, f"{store}/leak_free_features") if store else frame
 
