@@ -69,8 +69,9 @@ def cohort_attrition(wh: Warehouse) -> DataFrame:
         F.col("id").alias("bug_id"), "reporter", "current_status", "current_resolution"
     ).dropDuplicates(["bug_id"])
 
-    def flag(keys: DataFrame, name: str) -> DataFrame:
-        return keys.select("bug_id").distinct().withColumn(name, F.lit(True))
+    def flag(keys: DataFrame, name: str, unique: bool = True) -> DataFrame:
+        ids = keys.select("bug_id")
+        return (ids if unique else ids.distinct()).withColumn(name, F.lit(True))
 
     closed = wh.last_resolution.where(F.col("assignee_id").isNotNull())
     members = wh.cohort_component.join(
@@ -82,9 +83,10 @@ def cohort_attrition(wh: Warehouse) -> DataFrame:
         flag(wh.latest_component, "has_component"),
         flag(wh.assignment_count, "has_assignment"),
         flag(wh.cc_count, "has_cc"),
-        flag(wh.os_at_opening, "has_opening_edit"),
+        # A bug may match several opening edits and so appear in bugs more than once.
+        flag(wh.os_at_opening, "has_opening_edit", unique=False),
         members,
-        flag(kept, "is_kept"),
+        flag(kept, "is_kept", unique=False),
     ]
     joined = reduce(lambda acc, f: acc.join(f, "bug_id", "left"), flags, reports)
 
