@@ -44,3 +44,20 @@ def test_csv_input_reads_by_column_name(spark, tmp_path):
     )
     reports = Tracker(spark, str(folder), fmt="csv").reports.orderBy("id").collect()
     assert [tuple(r) for r in reports] == [(1, 100, 7, "RESOLVED", "FIXED"), (2, 200, None, "NEW", "")]
+
+
+def test_staging_quarantines_rows_without_id_or_time(spark, tmp_path):
+    import fixture
+    from fixcast.sources.staging import scanned_logs, stage_tracker
+
+    # Made-up broken log rows: one without an id, one without a time.
+    extra = {"cc": [(None, "x@y", 5, 1), (3, "z", None, 2)]}
+    staged_dir = str(tmp_path / "staged")
+    stage_tracker(fixture.tracker(spark, extra), staged_dir)
+    logs = scanned_logs(spark, staged_dir)
+    assert logs.where("id IS NULL OR `when` IS NULL").count() == 0
+    assert logs.where("log = 'cc'").count() == len(fixture.LOGS["cc"])
+    quarantine = spark.read.parquet(f"{staged_dir}/quarantine.parquet").collect()
+    got = sorted(((r.log, r.id, r.when) for r in quarantine), key=str)
+    assert got == sorted([("cc", None, 5), ("cc", 3, None)], key=str)
+    assert logs.where("log = 'resolution' AND what = ''").count() == 3
