@@ -8,6 +8,7 @@ the correlation chart.
   when either is constant.
 - ``label_correlation``: each feature against the label.
 - ``box_stats_approx``: quartiles from a rank-bounded sketch, for very large inputs.
+- ``split_profile``: rows, mean and quartiles of every variable per split.
 
 Every statistic is a one-pass aggregate over the wide feature rows (quartiles take a
 few such passes, see ``fixcast.operators.quantiles``); nothing is gathered per row.
@@ -150,3 +151,33 @@ def profile_run(matrix: DataFrame, out_dir: str) -> dict[str, str]:
         df.write.mode("errorifexists").parquet(path)
         paths[name] = path
     return paths
+
+
+SPLITS = ("train", "validation", "test")
+
+
+def split_profile(rows: DataFrame, variables: tuple[str, ...] = VARIABLES) -> DataFrame:
+    """Per split and variable: rows, mean and exact quartiles, to compare the splits.
+
+    ``rows`` carries a ``split`` column. Each split's quartiles come from the same
+    bracketed counting as ``box_stats``; the means from one grouped aggregate.
+    """
+    means = {
+        r["split"]: r
+        for r in rows.groupBy("split")
+        .agg(F.count(F.lit(1)).alias("_rows"), *[F.avg(v).alias(v) for v in variables])
+        .collect()
+    }
+    out = []
+    for split in SPLITS:
+        if split not in means:
+            continue
+        quartiles = exact_quantiles(rows.where(F.col("split") == split), variables, QUARTILES)
+        for v in variables:
+            q1, med, q3 = quartiles[v]
+            out.append((split, v, int(means[split]["_rows"]), means[split][v], q1, med, q3))
+    return _stats_frame(
+        rows.sparkSession,
+        out,
+        "split string, feature string, rows bigint, mean double, q1 double, median double, q3 double",
+    )

@@ -55,3 +55,14 @@ CORRELATION_MATRIX_SQL = _with("SELECT * FROM correlation_matrix")
 LABEL_CORRELATION_SQL = _with(
     "SELECT feature_a AS feature, corr FROM correlation_matrix WHERE feature_b = 'label' AND feature_a <> 'label'"
 )
+
+_LONG_SPLIT = "\nUNION ALL\n".join(
+    f"SELECT split, '{v}' AS feature, CAST({v} AS DOUBLE) AS value FROM split" for v in VARIABLE_NAMES
+)
+
+FEATURE_DRIFT_SQL = _with(
+    f"""SELECT split, feature, count(*) AS rows, avg(value) AS mean,
+       quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+       quantile_cont(value, 0.75) AS q3
+FROM ({_LONG_SPLIT}) GROUP BY split, feature"""
+)

@@ -20,6 +20,7 @@ from fixcast.sources import sinks
 from fixcast.streaming import state as stream_state
 from fixcast.plans.features import FeaturePlan
 from fixcast.plans.warehouse import Warehouse
+from fixcast.schemas import FEATURES
 from fixcast.sources.staging import scanned_logs, stage_tracker
 from fixcast.sources.tracker import Tracker
 
@@ -450,3 +451,11 @@ def stream_latest_component(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports filed, bugs resolved, CC rows and assignment events per person."""
     return diagnostics.person_activity(_warehouse(spark, data_dir))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, mean and quartiles of the label and each feature per split."""
+    out = session.run_dir(spark, "feature_drift")
+    matrix = features.materialize(_features(spark, data_dir).matrix, f"{out}/feature_matrix")
+    split_rows = features.materialize(features.seeded_split(matrix, tiebreak=FEATURES), f"{out}/split_rows")
+    return profile.split_profile(split_rows)

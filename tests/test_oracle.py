@@ -54,6 +54,7 @@ CHECKED = {
     "auc": evaluation_sql.AUC_SQL,
     "stream_activity_counts": warehouse_sql.STREAM_ACTIVITY_COUNTS_SQL,
     "person_activity": warehouse_sql.PERSON_ACTIVITY_SQL,
+    "feature_drift": profile_sql.FEATURE_DRIFT_SQL,
 }
 
 
