@@ -8,6 +8,7 @@
   without the interior points that lie on a straight line with their neighbours.
 - ``auc``: trapezoid area under that curve; ``auc_binned`` the area from at most
   1000 score bins, for very large scored sets.
+- ``scores_by_group``: accuracy and AUC per model and group (such as product).
 
 The ROC windows run per model over distinct scores rounded to six decimals, so each
 model's window holds at most 1,000,001 rows however many bugs are scored.
@@ -143,3 +144,19 @@ def auc_binned(preds: DataFrame, model: str, bins: int = 1000) -> DataFrame:
         )
         value = float(evaluator.evaluate(rows))
     return preds.sparkSession.createDataFrame([(model, value)], "model string, auc double")
+
+
+def scores_by_group(preds: DataFrame, group: str) -> DataFrame:
+    """Per model and value of ``group``: rows, accuracy and AUC.
+
+    ``preds`` holds predictions with a ``group`` column (for example the bug's
+    product). The AUC reuses ``auc`` with the model keyed by (model, group), so each
+    group's ROC windows stay bounded by its distinct rounded scores.
+    """
+    acc = preds.groupBy("model", group).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+    )
+    keyed = preds.withColumn("model", F.struct(F.col("model").alias("m"), F.col(group).alias("g")))
+    areas = auc(keyed).select(F.col("model.m").alias("model"), F.col("model.g").alias(group), "auc")
+    return acc.join(areas, ["model", group]).select("model", group, "rows", "accuracy", "auc")

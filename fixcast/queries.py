@@ -459,3 +459,14 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix = features.materialize(_features(spark, data_dir).matrix, f"{out}/feature_matrix")
     split_rows = features.materialize(features.seeded_split(matrix, tiebreak=FEATURES), f"{out}/split_rows")
     return profile.split_profile(split_rows)
+
+
+def model_scores_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test accuracy and AUC of each model per product."""
+    plan = _features(spark, data_dir)
+    frame = plan.training_frame(store=session.run_dir(spark, "features"))
+    store = models.ModelStore(spark, f"{session.shared_root(spark)}/fixcast/models")
+    fitted = jobs.fit_all(frame, models.Settings(), store)
+    preds = jobs.score_all(fitted, frame.where(F.col("split") == "test"))
+    products = plan.rows.select("bug_id", "product").distinct()
+    return evaluation.scores_by_group(preds.join(products, "bug_id"), "product")

@@ -153,3 +153,21 @@ def test_auc_is_null_with_one_class(spark):
     assert evaluation.auc(preds).first().auc is None
     points = evaluation.roc_curve(preds).collect()
     assert len(points) == 3 and all(math.isclose(p.tpr, 1.0) or p.threshold is None for p in points[1:] if p.threshold == 0.4)
+
+
+def test_scores_by_group_agree_with_each_group_alone(spark):
+    rng = np.random.RandomState(21)
+    rows = []
+    for i in range(300):
+        y = int(rng.randint(0, 2))
+        s = float(np.round(rng.uniform() * 0.7 + 0.3 * y, 3))
+        rows.append(("m", i, "test", y, s, int(s > 0.5), "P" + str(i % 3)))
+    preds = spark.createDataFrame(
+        rows, "model string, bug_id long, split string, label int, score double, prediction int, product string"
+    )
+    out = {r.product: r for r in evaluation.scores_by_group(preds, "product").collect()}
+    assert set(out) == {"P0", "P1", "P2"} and sum(r.rows for r in out.values()) == 300
+    for p, r in out.items():
+        alone = preds.where(F.col("product") == p)
+        assert r.auc == pytest.approx(evaluation.auc(alone).first().auc, abs=1e-12)
+        assert r.accuracy == pytest.approx(evaluation.accuracy(alone).first().accuracy, abs=1e-12)
