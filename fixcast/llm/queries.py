@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixcast.llm import line_dedup as lines
+from fixcast.llm import simhash
+from fixcast.llm import toxicity as toxic
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,3 +19,22 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     done = lines.apply_bitmaps(docs, lines.drop_bitmaps(docs))
     return done.select("doc_id", "_lines.n_lines", "_lines.n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint and its group of near duplicates."""
+    found = simhash.near_duplicates(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select(F.col("doc").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def may_train(doc_id: Column) -> Column:
+    """False for the fifth of the documents that is held out of all training."""
+    return F.crc32(doc_id.cast("string")) % 5 != 0
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the held-out labels."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxic.fit(docs, _table(spark, data_dir, "labels").where(may_train(F.col("doc_id"))))
+    scored = docs.select("doc_id", (~may_train(F.col("doc_id"))).alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
