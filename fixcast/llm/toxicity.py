@@ -32,9 +32,13 @@ INSULTS = frozenset(
 )
 #: Terms are whole words and word beginnings of these lengths.
 STEMS = (4, 5, 6, 7)
-MAX_TERMS, TERM_VOTERS = 400, 12
+MAX_TERMS, TERM_VOTERS = 250, 12
 WORD = re.compile(r"[^\W\d_]+")
 PATTERNS = 3
+#: How often a given label is right, as one more voter of its text.
+LABEL_ACCURACY = 0.98
+#: A voter fires from about one term in 300 words; rarer ones may be chance.
+OFTEN = 0.25
 VOTERS = TERM_VOTERS + 1 + PATTERNS
 
 
@@ -44,7 +48,7 @@ class ToxicityModel:
     weights: np.ndarray | None = None
 
     def features(self, text: str | None) -> np.ndarray:
-        """Term counts (log), the insult count (log), and typing patterns."""
+        """Terms and insults per hundred words (log), and typing patterns."""
         text = text or ""
         words = WORD.findall(text.lower())
         x = np.zeros(len(self.terms) + 1 + PATTERNS)
@@ -55,7 +59,7 @@ class ToxicityModel:
             found = {get(word)} | {get(word[:k]) for k in STEMS if len(word) > k}
             for at in found - {None}:
                 x[at] += n
-        np.log1p(x, out=x)
+        x = np.log1p(x * 100 / (len(words) + 20))
         size = max(1, len(text))
         x[-3] = sum(map(str.isupper, text)) > 0.5 * size
         x[-2] = text.count("!") > 0.05 * size
@@ -65,7 +69,10 @@ class ToxicityModel:
     def votes(self, text: str | None) -> int:
         """One bit for each voter that calls ``text`` toxic."""
         x = self.features(text)
-        fired = np.r_[x[: min(TERM_VOTERS, len(self.terms))] > 0, x[len(self.terms) :] > 0]
+        fired = np.zeros(VOTERS, bool)
+        terms = x[: min(TERM_VOTERS, len(self.terms))]
+        fired[: len(terms)] = terms > OFTEN
+        fired[TERM_VOTERS:] = x[len(self.terms) :] > OFTEN
         return int((1 << np.flatnonzero(fired)).sum())
 
     def score(self, text: Column) -> Column:
@@ -92,18 +99,21 @@ def mine_terms(labelled: DataFrame) -> dict[str, int]:
     # near copies mostly share the least of their words' hashes
     sketch = F.array_min(F.transform("words", lambda w: F.xxhash64(w)))
     words = words.groupBy(sketch.alias("sketch"), "toxic").agg(F.max_by("words", F.size("words")).alias("words"))
-    total = words.groupBy("toxic").count().toPandas().set_index("toxic")["count"]
+    total = words.groupBy("toxic").agg(F.sum(F.size("words")).alias("n")).toPandas().set_index("toxic")["n"]
     toxic, clean = int(total.get(1, 0)), int(total.get(0, 0))
     if not toxic or not clean:
         return {}
     stems = F.filter(F.array(F.col("word"), *[F.when(F.length("word") > k, F.substring("word", 1, k)) for k in STEMS]), F.isnotnull)
     found = (
-        words.select("toxic", F.explode("words").alias("word"))
-        .select("toxic", F.explode(stems).alias("term"), "word")
-        .groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"), F.count("*").alias("n"))
-        .where(F.col("bad") >= max(3, toxic // 500))
-        .withColumn("odds", (F.col("bad") + 0.1) / (toxic + 0.2) / ((F.col("good") + 0.1) / (clean + 0.2)))
-        .where(F.col("odds") > 20)
+        words.select("toxic", "sketch", F.explode("words").alias("word"))
+        .select("toxic", "sketch", F.explode(stems).alias("term"))
+        .groupBy("term", "toxic", "sketch").agg(F.count("*").alias("n"))
+        .groupBy("term").agg(
+            F.sum(F.col("n") * F.col("toxic")).alias("bad"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("good"), F.sum("toxic").alias("texts")
+        )
+        .where(F.col("texts") >= 3)
+        .withColumn("odds", (F.col("bad") + 0.1) / toxic / ((F.col("good") + 1) / clean))
+        .where(F.col("odds") > 10)
         .orderBy(F.desc(F.col("bad") * F.log("odds")), "term").limit(MAX_TERMS)
     )
     terms = [r["term"] for r in found.collect()]
@@ -121,8 +131,8 @@ def label_model(masks: np.ndarray, counts: np.ndarray, anchors: np.ndarray, roun
     clean and toxic ones, which start the estimate and keep the two labels apart.
     """
     fired = (masks[:, None] >> np.arange(VOTERS) & 1).astype(float)
-    posterior = (anchors[:, 1] + 0.1 * (fired.sum(axis=1) > 0)) / (anchors.sum(axis=1) + 0.1)
-    share = np.ones(VOTERS)
+    fired = np.c_[fired, masks == 0]  # a voter that does not fire abstains; only when all do, that is evidence
+    posterior = (anchors[:, 1] + 0.1 * (masks > 0)) / (anchors.sum(axis=1) + 0.1)
     for _ in range(rounds):
         rate, spread = [], []
         for label, p in ((0, 1 - posterior), (1, posterior)):
@@ -135,8 +145,7 @@ def label_model(masks: np.ndarray, counts: np.ndarray, anchors: np.ndarray, roun
         tied = np.clip(np.minimum(spread[0], spread[1]), 0, 1)
         share = 1 / np.maximum(1, tied.sum(axis=1))
         prior = (counts @ posterior + anchors[:, 1].sum() + 1) / (counts.sum() + anchors.sum() + 2)
-        evidence = fired * np.log(rate[1] / rate[0]) + (1 - fired) * np.log((1 - rate[1]) / (1 - rate[0]))
-        new = _sigmoid(np.log(prior / (1 - prior)) + evidence @ share)
+        new = _sigmoid(np.log(prior / (1 - prior)) + fired @ (np.log(rate[1] / rate[0]) * share))
         if np.abs(new - posterior).max() < 1e-6:
             break
         posterior = new
@@ -186,10 +195,17 @@ def fit(docs: DataFrame, labels: DataFrame, train_rows: int = 20_000, id_col: st
     by_votes = dict(zip(counted["votes"].tolist(), posterior.tolist(), strict=True))
 
     @F.pandas_udf("array<float>")
-    def example(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.r_[by_votes.get(model.votes(t), 0.0), model.features(t)].astype("float32") for t in texts])
-
-    rows = [r[0] for r in marked.where("_toxic is not null").select(example("text")).toLocalIterator()]
+    def example(texts: pd.Series, toxic: pd.Series) -> pd.Series:
+        sure = np.log(LABEL_ACCURACY / (1 - LABEL_ACCURACY))
+        believed = np.clip([by_votes.get(model.votes(t), 0.0) for t in texts], 1e-4, 1 - 1e-4)
+        given = toxic.map({0: -sure, 1: sure}).fillna(0)
+        soft = _sigmoid(np.log(believed / (1 - believed)) + given)
+        return pd.Series([np.r_[y, model.features(t)].astype("float32") for y, t in zip(soft, texts, strict=True)])
+
+    # beside the labelled rows, about a quarter as many others, which only the voters judge
+    total, labelled = int(counted["n"].sum()), int(counted[["clean", "toxic"]].to_numpy().sum())
+    other = F.pmod(F.xxhash64("_doc", F.lit("other")), F.lit(1_000_000)) < int(250_000 * labelled / max(1, total))
+    rows = [r[0] for r in marked.where(F.col("_toxic").isNotNull() | other).select(example("text", "_toxic")).toLocalIterator()]
     # two made-up rows keep the fit defined without labels: insults are toxic, plain text is not
     plain, insult = np.zeros(len(model.terms) + 2 + PATTERNS), np.zeros(len(model.terms) + 2 + PATTERNS)
     insult[0], insult[-1 - PATTERNS] = 1, 3
