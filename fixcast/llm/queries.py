@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixcast.llm import line_dedup as lines
-from fixcast.llm import simhash
+from fixcast.llm import packing, simhash
 from fixcast.llm import toxicity as toxic
 
 
@@ -38,3 +38,8 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxic.fit(docs, _table(spark, data_dir, "labels").where(may_train(F.col("doc_id"))))
     scored = docs.select("doc_id", (~may_train(F.col("doc_id"))).alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens."""
+    return packing.pack(_table(spark, data_dir, "documents").select("doc_id", "text"))
