@@ -2,24 +2,52 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame; ``run`` writes every
 stage's result and reads it again as the next stage's documents, so a lost executor
-never costs more than the stage at hand.
+never costs more than the stage at hand. All stages but the last return documents with
+the columns they came with.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fixcast.llm import line_dedup
+from fixcast.llm import line_dedup, mixing, packing, simhash, toxicity
+from fixcast.llm.queries import may_train
 from fixcast.session import run_dir
 
 
+def reject_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that are more likely toxic than not go."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(may_train(F.col("doc_id")))
+    return docs.where(toxicity.fit(docs, labels).score(F.col("text")) < 0.5)
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Lines that three or more documents share stay in one of them only."""
-    return line_dedup.dedup_lines(docs)
+    return line_dedup.dedup_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Of each group of near duplicates, the document with the smallest id stays."""
+    return simhash.drop_near_duplicates(docs)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """A sample in which large sources, languages and topics weigh less than before."""
+    return mixing.mix(docs)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Every document's pieces with their places in sequences of 2048 tokens."""
+    return packing.pack(docs)
 
 
 STAGES = [
+    ("toxicity", reject_toxic),
     ("line dedup", drop_repeated_lines),
+    ("near dedup", drop_near_duplicates),
+    ("mixing", mix_sources),
+    ("packing", pack_sequences),
 ]
 
 

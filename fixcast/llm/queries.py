@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixcast.llm import line_dedup as lines
-from fixcast.llm import packing, simhash
+from fixcast.llm import mixing, packing, simhash, sketches
 from fixcast.llm import toxicity as toxic
 
 
@@ -43,3 +43,14 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return packing.pack(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance to stay in the mixture, and whether it stays."""
+    plan = mixing.mixing_plan(_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang"))
+    return plan.select(F.col("doc").alias("doc_id"), "source", "lang", "topic", "tokens", "probability", "kept")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's sketch, and how well it recognises an edited copy."""
+    return sketches.compare_with_edits(_table(spark, data_dir, "documents")).withColumnRenamed("doc", "doc_id")

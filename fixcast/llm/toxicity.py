@@ -205,10 +205,10 @@ def fit(docs: DataFrame, labels: DataFrame, train_rows: int = 20_000, id_col: st
     # beside the labelled rows, about a quarter as many others, which only the voters judge
     total, labelled = int(counted["n"].sum()), int(counted[["clean", "toxic"]].to_numpy().sum())
     other = F.pmod(F.xxhash64("_doc", F.lit("other")), F.lit(1_000_000)) < int(250_000 * labelled / max(1, total))
-    rows = [r[0] for r in marked.where(F.col("_toxic").isNotNull() | other).select(example("text", "_toxic")).toLocalIterator()]
+    examples = marked.where(F.col("_toxic").isNotNull() | other).select(example("text", "_toxic")).toArrow()
     # two made-up rows keep the fit defined without labels: insults are toxic, plain text is not
     plain, insult = np.zeros(len(model.terms) + 2 + PATTERNS), np.zeros(len(model.terms) + 2 + PATTERNS)
     insult[0], insult[-1 - PATTERNS] = 1, 3
-    data = np.array([*rows, plain, insult], dtype=float)
+    data = np.vstack([examples.column(0).combine_chunks().flatten().to_numpy().reshape(-1, len(plain)), plain, insult])
     model.weights = _regression(data[:, 1:], data[:, 0])
     return model
