@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixcast.llm import line_dedup as lines
-from fixcast.llm import mixing, packing, simhash, sketches
+from fixcast.llm import extraction, mixing, packing, simhash, sketches
 from fixcast.llm import toxicity as toxic
 
 
@@ -54,3 +54,9 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's sketch, and how well it recognises an edited copy."""
     return sketches.compare_with_edits(_table(spark, data_dir, "documents")).withColumnRenamed("doc", "doc_id")
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", extraction.extract(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
