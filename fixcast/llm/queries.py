@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixcast.llm import line_dedup as lines
-from fixcast.llm import extraction, mixing, packing, simhash, sketches
+from fixcast.llm import extraction, mixing, packing, simhash, sketches, warc
 from fixcast.llm import toxicity as toxic
+from fixcast.llm import url_filter as urls
+from fixcast.session import shared_root
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +62,13 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url", extraction.extract(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on every page's address."""
+    return urls.judge(_table(spark, data_dir, "pages").select("page_id", "url")).withColumnRenamed("page", "page_id")
+
+
+def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to deduplicated archives, and what these hold."""
+    return warc.archive_and_read(_table(spark, data_dir, "pages"), shared_root(spark)).drop("url")
