@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixcast.llm import line_dedup as lines
-from fixcast.llm import extraction, mixing, packing, simhash, sketches, warc
+from fixcast.llm import extraction, mixing, packing, simhash, sketches, top_k, warc
 from fixcast.llm import toxicity as toxic
 from fixcast.llm import url_filter as urls
 from fixcast.session import shared_root
@@ -72,3 +72,8 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages written to deduplicated archives, and what these hold."""
     return warc.archive_and_read(_table(spark, data_dir, "pages"), shared_root(spark)).drop("url")
+
+
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches among all vectors for every hundredth one."""
+    return top_k.top_k(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
