@@ -135,12 +135,17 @@ def sql_source(spark: SparkSession, out_root: str, query: str = STAR_JOIN_SQL) -
 def fit_all(frame: DataFrame, settings: models.Settings, store: models.ModelStore | None) -> dict:
     """Fit (or load) the six models.
 
-    The fits are independent Spark jobs submitted side by side: boosting runs
-    hundreds of small jobs in a row, and the other fits use the cores it leaves idle.
+    The fits are independent Spark jobs submitted side by side: boosting grows in one
+    task, and the other fits use the cores it leaves idle. The rows are kept in memory
+    until the last fit is done.
     """
-    with ThreadPoolExecutor(max_workers=len(models.MODEL_NAMES)) as pool:
-        futures = {name: pool.submit(models.fit, name, frame, settings, store) for name in models.MODEL_NAMES}
-        return {name: futures[name].result() for name in models.MODEL_NAMES}
+    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        with ThreadPoolExecutor(max_workers=len(models.MODEL_NAMES)) as pool:
+            futures = {name: pool.submit(models.fit, name, frame, settings, store) for name in models.MODEL_NAMES}
+            return {name: futures[name].result() for name in models.MODEL_NAMES}
+    finally:
+        frame.unpersist()
 
 
 def score_all(fitted: dict, rows: DataFrame) -> DataFrame:
@@ -183,8 +188,8 @@ def test_run(
 # Alternative settings tried per model by the calibration sweep.
 SWEEP = {
     "logistic_regression": [{"C": c} for c in (0.1, 1.0, 10.0)],
-    "random_forest": [{"trees": 100, "max_depth": d} for d in (8, 15)],
-    "gradient_boosting": [{"stages": 100, "max_depth": d} for d in (3, 6)],
+    "random_forest": [{"max_depth": d} for d in (8, 15)],
+    "gradient_boosting": [{"max_depth": d} for d in (3, 6)],
     "rbf_svm": [{"C": c} for c in (0.2, 0.8, 3.2)],
     "neural_network": [{"epochs": e} for e in (10, 50)],
 }

@@ -9,10 +9,11 @@ prediction)``; the SVM adds its ``margin``.
 - ``logistic_regression``: L2 logistic regression, ``C = 1``: MLlib's objective
   (mean loss + regParam/2 |w|^2) with ``regParam = 1 / (C n)`` is the same problem.
 - ``random_forest``: 1000 bootstrapped Gini trees of depth at most 15, three
-  candidate features per split.
-- ``gradient_boosting``: 1000 log-loss stages of depth at most 6, rate 0.1.
+  candidate features per split; see ``fixcast.plans.trees``.
+- ``gradient_boosting``: 1000 log-loss stages of depth at most 6, rate 0.1, fitted on a
+  bounded sample of the training rows; see ``fixcast.plans.trees``.
 - ``rbf_svm``: a soft-margin SVM with kernel ``exp(-gamma |x - x'|^2)``, approximated
-  by random Fourier features (Rahimi and Recht, 2007) inside the Spark plan and a
+  by random Fourier features (Rahimi and Recht, 2007), one matrix product per batch, and a
   linear SVM on them, ``regParam = 1 / (C n)``. Its probability is Platt's sigmoid
   fitted on margins of training rows held out from a second SVM fit.
 - ``neural_network``: see ``fixcast.plans.network``.
@@ -27,18 +28,16 @@ from __future__ import annotations
 import hashlib
 import json
 import math
-import uuid
 from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
-    GBTClassifier,
     LinearSVC,
     LinearSVCModel,
     LogisticRegression,
     NaiveBayes,
-    RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -48,9 +47,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from fixcast.plans import network
-from fixcast.session import ensure_checkpoint_dir
+from fixcast.plans import network, trees
 from fixcast.schemas import FEATURES
+from fixcast.sources import sinks
 
 MODEL_NAMES = (
     "naive_bayes",
@@ -61,6 +60,8 @@ MODEL_NAMES = (
     "neural_network",
 )
 SEED = 29
+#: Part of a stored model's key; raise it when a fit changes, so that old models aren't reused.
+FIT_VERSION = 2
 
 
 @dataclass(frozen=True)
@@ -76,6 +77,9 @@ class ForestSettings:
     max_depth: int = 15
     features_per_split: int = 3
     max_bins: int = 32
+    # Groups of trees grown on their own draws of about this many training rows.
+    groups: int = 64
+    group_rows: int = 10_000
     seed: int = SEED
 
 
@@ -85,6 +89,7 @@ class BoostingSettings:
     max_depth: int = 6
     learning_rate: float = 0.1
     max_bins: int = 32
+    sample_rows: int = 50_000  # training rows drawn for the fit, about
     seed: int = SEED
 
 
@@ -135,21 +140,15 @@ class ModelStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+    def find(self, path: str) -> str | None:
+        """The finished model at ``path``, if there is one."""
+        return sinks.latest_committed(self.spark, path)
 
-    def exists(self, path: str) -> bool:
-        fs, p = self._fs(path)
-        return fs.exists(p)
-
-    def publish(self, tmp: str, final: str) -> None:
-        """Move a finished model folder into place; a concurrent writer may win."""
-        fs, src = self._fs(tmp)
-        _, dst = self._fs(final)
-        fs.mkdirs(dst.getParent())
-        fs.rename(src, dst)
+    def add(self, path: str, write) -> None:
+        """Let ``write(folder)`` fill a new folder, which counts only once it is whole."""
+        version = sinks.new_version(path)
+        write(version)
+        sinks.commit(self.spark, version)
 
     def key(self, name: str, settings: dict, train: DataFrame) -> str:
         """Model path from the settings and an order-independent digest of the rows.
@@ -164,12 +163,9 @@ class ModelStore:
             F.sum(F.pmod(F.xxhash64(*cols), F.lit(2147483647))).alias("h1"),
             F.sum(F.pmod(F.hash(*cols), F.lit(2147483647))).alias("h2"),
         ).first()
-        text = json.dumps({"settings": settings, "rows": list(digest)}, sort_keys=True, default=str)
+        text = json.dumps({"fit": FIT_VERSION, "settings": settings, "rows": list(digest)}, sort_keys=True, default=str)
         return f"{self.root}/{name}/{hashlib.sha256(text.encode()).hexdigest()[:24]}"
 
-    def temporary(self, final: str) -> str:
-        return f"{final}.tmp-{uuid.uuid4().hex}"
-
 
 # -- fitted models -----------------------------------------------------------------
 class FittedModel:
@@ -194,8 +190,7 @@ class FourierMap:
     """Random Fourier features ``z_j = sqrt(2/D) cos(w_j . x + b_j)`` of the ten features.
 
     With ``w ~ N(0, 2 gamma)`` and ``b ~ U(0, 2 pi)``, ``z(x) . z(x')`` approximates the
-    kernel ``exp(-gamma |x - x'|^2)``. The map is one array expression over a literal
-    weight matrix, evaluated inside the JVM.
+    kernel ``exp(-gamma |x - x'|^2)``. The map is one matrix product per Arrow batch.
     """
 
     weights: np.ndarray
@@ -210,24 +205,15 @@ class FourierMap:
         return cls(w, b)
 
     def column(self) -> Column:
-        d = len(self.offsets)
-        x = F.array(*[F.col(f).cast("double") for f in FEATURES])
-        rows = F.array(
-            *[
-                F.struct(
-                    F.array(*[F.lit(float(v)) for v in self.weights[j]]).alias("w"),
-                    F.lit(float(self.offsets[j])).alias("b"),
-                )
-                for j in range(d)
-            ]
-        )
-        scale = math.sqrt(2.0 / d)
+        weights, offsets = self.weights.T.copy(), self.offsets
+        scale = math.sqrt(2.0 / len(offsets))
 
-        def component(r):
-            dot = F.aggregate(F.zip_with(r["w"], x, lambda a, v: a * v), F.lit(0.0), lambda acc, v: acc + v)
-            return F.lit(scale) * F.cos(dot + r["b"])
+        @F.pandas_udf("array<double>")
+        def mapped(*features: pd.Series) -> pd.Series:
+            x = np.column_stack([f.to_numpy(float) for f in features])
+            return pd.Series(list(scale * np.cos(x @ weights + offsets)))
 
-        return array_to_vector(F.transform(rows, component))
+        return array_to_vector(mapped(*[F.col(f).cast("double") for f in FEATURES]))
 
     def apply(self, frame: DataFrame) -> DataFrame:
         return frame.withColumn("rff", self.column())
@@ -255,6 +241,19 @@ class KernelSvm(FittedModel):
         )
 
 
+@dataclass
+class TreeEnsemble(FittedModel):
+    name: str
+    nodes: list[bytes]
+
+    def score(self, frame: DataFrame) -> DataFrame:
+        packed = frame.sparkSession.sparkContext.broadcast(self.nodes)
+        rows = frame.select("bug_id", "split", F.col("label").cast("int").alias("label"), *[F.col(f).cast("float").alias(f) for f in FEATURES])
+        fn = trees.score_function(packed, boosted=self.name == "gradient_boosting")
+        scored = rows.mapInPandas(fn, "bug_id long, split string, label int, score double")
+        return scored.withColumn("prediction", (F.col("score") > 0.5).cast("int"))
+
+
 @dataclass
 class DenseNetwork(FittedModel):
     name: str
@@ -288,32 +287,6 @@ def _pipeline_estimator(name: str, settings: dict, n: int):
             tol=settings["tol"],
             maxIter=settings["max_iter"],
         )
-    if name == "random_forest":
-        return RandomForestClassifier(
-            featuresCol="features",
-            labelCol="label",
-            numTrees=settings["trees"],
-            maxDepth=settings["max_depth"],
-            featureSubsetStrategy=str(settings["features_per_split"]),
-            impurity="gini",
-            bootstrap=True,
-            maxBins=settings["max_bins"],
-            seed=settings["seed"],
-        )
-    if name == "gradient_boosting":
-        return GBTClassifier(
-            featuresCol="features",
-            labelCol="label",
-            maxIter=settings["stages"],
-            maxDepth=settings["max_depth"],
-            stepSize=settings["learning_rate"],
-            lossType="logistic",
-            maxBins=settings["max_bins"],
-            seed=settings["seed"],
-            # Boosting chains one prediction update per stage; checkpointing every
-            # ten stages into the shared folder keeps the lineage short.
-            checkpointInterval=10,
-        )
     raise ValueError(name)
 
 
@@ -346,15 +319,13 @@ def _fit_platt(margins: DataFrame) -> tuple[float, float]:
 
 def _fit_network(train: DataFrame, settings: network.NetworkSettings) -> np.ndarray:
     spark = train.sparkSession
-    n = train.count()
-    parts = min(settings.max_partitions, max(1, math.ceil(n / settings.rows_per_partition)))
     rows = (
         train.select(
             "bug_id",
             F.col("label").cast("double").alias("label"),
             F.array(*[F.col(f).cast("double") for f in FEATURES]).alias("features"),
         )
-        .repartition(parts, "bug_id")
+        .repartition(settings.workers, "bug_id")
         .sortWithinPartitions("bug_id")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
@@ -378,6 +349,13 @@ def _fit_network(train: DataFrame, settings: network.NetworkSettings) -> np.ndar
     return params
 
 
+def _write_svm(spark: SparkSession, folder: str, fourier: FourierMap, model: LinearSVCModel, slope: float, intercept: float) -> None:
+    model.write().save(f"{folder}/svm")
+    rows = [(j, fourier.weights[j].tolist(), float(fourier.offsets[j])) for j in range(len(fourier.offsets))]
+    spark.createDataFrame(rows, "j int, w array<double>, b double").write.parquet(f"{folder}/fourier")
+    spark.createDataFrame([(slope, intercept)], "slope double, intercept double").write.parquet(f"{folder}/platt")
+
+
 def fit(
     name: str,
     frame: DataFrame,
@@ -389,27 +367,37 @@ def fit(
     options = settings.of(name)
     train = frame.where(F.col("split") == "train")
     path = store.key(name, options, train) if store else None
+    found = store.find(path) if store else None
     spark = frame.sparkSession
 
+    if name in ("random_forest", "gradient_boosting"):
+        if found:
+            grown = spark.read.parquet(f"{found}/trees")
+        else:
+            grown = (trees.fit_forest if name == "random_forest" else trees.fit_boosting)(train, options)
+            if store:
+                store.add(path, lambda folder, fitted=grown: fitted.write.parquet(f"{folder}/trees"))
+                grown = spark.read.parquet(f"{store.find(path)}/trees")
+        return TreeEnsemble(name, [bytes(r["nodes"]) for r in grown.orderBy("tree").collect()])
+
     if name == "neural_network":
         net = settings.neural_network
-        if store and store.exists(path):
-            params = np.array(spark.read.parquet(path).first()["params"])
+        if found:
+            params = np.array(spark.read.parquet(f"{found}/network").first()["params"])
         else:
             params = _fit_network(train, net)
             if store:
-                tmp = store.temporary(path)
-                spark.createDataFrame([(params.tolist(),)], "params array<double>").write.parquet(tmp)
-                store.publish(tmp, path)
+                table = spark.createDataFrame([(params.tolist(),)], "params array<double>")
+                store.add(path, lambda folder: table.write.parquet(f"{folder}/network"))
         return DenseNetwork(name, params, net)
 
     if name == "rbf_svm":
         svm = settings.rbf_svm
-        if store and store.exists(path):
-            model = LinearSVCModel.load(f"{path}/svm")
-            w = spark.read.parquet(f"{path}/fourier").orderBy("j").collect()
+        if found:
+            model = LinearSVCModel.load(f"{found}/svm")
+            w = spark.read.parquet(f"{found}/fourier").orderBy("j").collect()
             fourier = FourierMap(np.array([r["w"] for r in w]), np.array([r["b"] for r in w]))
-            slope, intercept = spark.read.parquet(f"{path}/platt").first()
+            slope, intercept = spark.read.parquet(f"{found}/platt").first()
             return KernelSvm(name, fourier, model, float(slope), float(intercept))
         fourier = FourierMap.draw(svm, len(FEATURES))
         data = fourier.apply(train).select("bug_id", "label", "rff").persist(StorageLevel.MEMORY_AND_DISK)
@@ -423,38 +411,15 @@ def fit(
         finally:
             data.unpersist()
         if store:
-            tmp = store.temporary(path)
-            model.write().save(f"{tmp}/svm")
-            spark.createDataFrame(
-                [(j, fourier.weights[j].tolist(), float(fourier.offsets[j])) for j in range(len(fourier.offsets))],
-                "j int, w array<double>, b double",
-            ).write.parquet(f"{tmp}/fourier")
-            spark.createDataFrame([(slope, intercept)], "slope double, intercept double").write.parquet(
-                f"{tmp}/platt"
-            )
-            store.publish(tmp, path)
+            store.add(path, lambda folder: _write_svm(spark, folder, fourier, model, slope, intercept))
         return KernelSvm(name, fourier, model, slope, intercept)
 
-    if store and store.exists(path):
-        return PipelineClassifier(name, PipelineModel.load(path))
-    if name == "gradient_boosting":
-        ensure_checkpoint_dir(spark)
-    data = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n = data.count()
-        pipeline = Pipeline(
-            stages=[
-                VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-                _pipeline_estimator(name, options, n),
-            ]
-        )
-        model = pipeline.fit(data)
-    finally:
-        data.unpersist()
+    if found:
+        return PipelineClassifier(name, PipelineModel.load(f"{found}/pipeline"))
+    estimator = _pipeline_estimator(name, options, train.count())
+    model = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), estimator]).fit(train)
     if store:
-        tmp = store.temporary(path)
-        model.write().save(tmp)
-        store.publish(tmp, path)
+        store.add(path, lambda folder: model.write().save(f"{folder}/pipeline"))
     return PipelineClassifier(name, model)
 
 

@@ -38,10 +38,9 @@ class NetworkSettings:
     rho: float = 0.9
     epsilon: float = 1e-7
     seed: int = 29
-    # Rows per training partition, and at most this many partitions: each epoch ends
-    # with one averaging step over the partitions.
-    rows_per_partition: int = 2048
-    max_partitions: int = 256
+    # Partitions of the training rows, whatever their number: each epoch ends with one
+    # averaging step over them.
+    workers: int = 4
 
 
 def layer_shapes(n_in: int, hidden: tuple[int, ...]) -> list[tuple[int, int]]:

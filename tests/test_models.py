@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fixcast.plans import models, network
+from fixcast.plans import jobs, models, network, trees
 from fixcast.schemas import FEATURES
 
 
@@ -92,7 +92,7 @@ def test_kernel_svm_and_its_calibration_solve_xor(spark):
 def test_network_solves_xor_with_several_partitions(spark):
     x, y = _xor(2000)
     frame = _frame(spark, x, y)
-    settings = models.Settings(neural_network=network.NetworkSettings(rows_per_partition=400))
+    settings = models.Settings(neural_network=network.NetworkSettings(workers=4))
     fitted = models.fit("neural_network", frame, settings)
     assert _accuracy(fitted.score(frame.where(F.col("split") == "test"))) > 0.9
 
@@ -125,3 +125,38 @@ def test_fitted_models_are_reused_from_the_store(spark, tmp_path):
     b = sorted((r.bug_id, r.score) for r in second.score(frame).collect())
     assert a == b
     assert len(list((tmp_path / "models" / "naive_bayes").iterdir())) == 1
+
+
+def test_one_boosting_stage_matches_a_hand_worked_step():
+    # made-up rows: the only useful cut is between 1 and 2
+    x = np.zeros((4, len(FEATURES)), np.float32)
+    x[:, 0] = [0, 1, 2, 3]
+    y = np.array([0.0, 0.0, 1.0, 1.0])
+    settings = {"max_bins": 32, "seed": 1, "stages": 1, "max_depth": 1, "learning_rate": 0.1}
+    base, tree = trees.boost(x, y, settings)
+    # base odds 0; each side has slope sum -1 or 1, weight sum 1/2 and one unit of ridge
+    assert trees.values(base, x).tolist() == [0, 0, 0, 0]
+    np.testing.assert_allclose(trees.values(tree, x), np.array([-1, -1, 1, 1]) * 0.1 / 1.5, rtol=1e-6)
+
+
+def test_a_single_tree_separates_its_rows():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, len(FEATURES))).astype(np.float32)
+    y = (rng.random(300) < 0.5).astype(float)
+    tree = trees.grow(trees.Bins(x, 400), np.arange(300), y, np.ones(300), 40, len(FEATURES), rng)
+    assert (trees.values(tree, x) == y).all()
+
+
+def test_rows_stay_cached_until_the_last_fit(spark, monkeypatch):
+    x, y = _xor(200)
+    frame = _frame(spark, x, y)
+    cached = {}
+
+    def fit(name, rows, settings, store):
+        cached[name] = rows.storageLevel.useMemory
+        rows.count()
+        return name
+
+    monkeypatch.setattr(models, "fit", fit)
+    assert set(jobs.fit_all(frame, models.Settings(), None)) == set(models.MODEL_NAMES)
+    assert all(cached.values())
