@@ -118,17 +118,15 @@ def sql_source(spark: SparkSession, out_root: str, query: str = STAR_JOIN_SQL) -
     """Run ``query`` with the stored curated tables visible as bugs, assignees, reporters.
 
     Double-quoted names are read as identifiers (so ``"when"`` is a column, not a
-    string), as in standard SQL.
+    string), as in standard SQL. The query runs in a session of its own, so the caller's
+    settings and views stay as they are.
     """
-    for name, df in read_warehouse(spark, out_root).items():
+    own = spark.newSession()
+    own.conf.set("spark.sql.ansi.enabled", "true")
+    own.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
+    for name, df in read_warehouse(own, out_root).items():
         df.createOrReplaceTempView(name)
-    key = "spark.sql.ansi.doubleQuotedIdentifiers"
-    before = spark.conf.get(key, "false")
-    spark.conf.set(key, "true")
-    try:
-        return spark.sql(query)
-    finally:
-        spark.conf.set(key, before)
+    return own.sql(query)
 
 
 # -- model jobs ----------------------------------------------------------------------------

@@ -89,7 +89,10 @@ def correlation_matrix(matrix: DataFrame, variables: tuple[str, ...] = VARIABLES
     the Spark driver, which assembles the pairs.
     """
     n = len(variables)
-    means_row = matrix.agg(*[F.avg(v).alias(f"m{i}") for i, v in enumerate(variables)]).first()
+    means_row = matrix.agg(
+        *[F.avg(v).alias(f"m{i}") for i, v in enumerate(variables)],
+        *[(F.min(v) < F.max(v)).alias(f"varies{i}") for i, v in enumerate(variables)],
+    ).first()
     means = [means_row[f"m{i}"] for i in range(n)]
     centred = [F.col(v).cast("double") - F.lit(means[i] or 0.0) for i, v in enumerate(variables)]
     sums = matrix.agg(
@@ -99,8 +102,9 @@ def correlation_matrix(matrix: DataFrame, variables: tuple[str, ...] = VARIABLES
     for i in range(n):
         for j in range(n):
             a, b = min(i, j), max(i, j)
-            var_i, var_j = sums[f"s{i}_{i}"] or 0.0, sums[f"s{j}_{j}"] or 0.0
-            if var_i <= 0.0 or var_j <= 0.0:
+            var_i, var_j = sums[f"s{i}_{i}"], sums[f"s{j}_{j}"]
+            # rounding leaves a constant column a tiny variance, so its range decides
+            if not (means_row[f"varies{i}"] and means_row[f"varies{j}"] and var_i and var_j):
                 corr = None
             elif i == j:
                 corr = 1.0
@@ -110,10 +114,12 @@ def correlation_matrix(matrix: DataFrame, variables: tuple[str, ...] = VARIABLES
     return _stats_frame(matrix.sparkSession, rows, "feature_a string, feature_b string, corr double")
 
 
-def label_correlation(matrix: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:
-    """Each feature's correlation with the label."""
+def label_correlation(
+    matrix: DataFrame, features: tuple[str, ...] = FEATURES, correlations: DataFrame | None = None
+) -> DataFrame:
+    """Each feature's correlation with the label, from ``correlations`` if these are known."""
     return (
-        correlation_matrix(matrix, ("label",) + tuple(features))
+        (correlations or correlation_matrix(matrix, ("label",) + tuple(features)))
         .where((F.col("feature_a") != "label") & (F.col("feature_b") == "label"))
         .select(F.col("feature_a").alias("feature"), "corr")
     )
@@ -139,11 +145,12 @@ def profile_run(matrix: DataFrame, out_dir: str) -> dict[str, str]:
         [(v, *summary[v]) for v in VARIABLES],
         "feature string, q1 double, median double, q3 double, whisker_low double, whisker_high double",
     )
+    correlations = correlation_matrix(matrix)
     tables = {
         "box_stats": stats,
         "box_outliers": box_outliers(matrix, summary=summary),
-        "correlation_matrix": correlation_matrix(matrix),
-        "label_correlation": label_correlation(matrix),
+        "correlation_matrix": correlations,
+        "label_correlation": label_correlation(matrix, correlations=correlations),
     }
     paths = {}
     for name, df in tables.items():

@@ -154,7 +154,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- diagnostics -------------------------------------------------------------------------
 def resolution_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bugs whose latest resolution time has several actors."""
-    return diagnostics.resolution_ties(Tracker(spark, data_dir).log("resolution").distinct())
+    return diagnostics.resolution_ties(Tracker(spark, data_dir).log("resolution"))
 
 
 def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,12 +223,23 @@ def split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardized features, label and split, stored once for all model fits."""
-    return _features(spark, data_dir).training_frame(store=session.run_dir(spark, "features"))
+    return _stored_frame(spark, data_dir, "training_frame", lambda plan: plan.training_frame)
 
 
 def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model input with rates, codes and scaler fitted on training rows only."""
-    return _features(spark, data_dir).leak_free_features(store=session.run_dir(spark, "features"))
+    return _stored_frame(spark, data_dir, "leak_free_features", lambda plan: plan.leak_free_features)
+
+
+def _stored_frame(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+    """The model input ``name``, built anew only when the folder's files have changed."""
+    root = session.input_dir(spark, name, data_dir)
+    found = sinks.latest_committed(spark, root)
+    if found is None:
+        found = sinks.new_version(root)
+        build(_features(spark, data_dir))(store=found)
+        sinks.commit(spark, found)
+    return spark.read.parquet(f"{found}/{name}")
 
 
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +289,7 @@ def profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- warehouse jobs ---------------------------------------------------------------------------
 def _built_warehouse(spark: SparkSession, data_dir: str) -> str:
-    root = session.run_dir(spark, "warehouse")
+    root = session.job_dir(spark, "warehouse", data_dir)
     jobs.build_warehouse(_warehouse(spark, data_dir), root)
     return root
 
@@ -388,7 +399,7 @@ def auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each model's test predictions with its accuracy; return them read back."""
-    out = session.run_dir(spark, "test_run")
+    out = session.job_dir(spark, "test_run", data_dir)
     frame, store = _model_inputs(spark, data_dir)
     jobs.test_run(frame, out, store=store)
     parts = []
@@ -407,14 +418,14 @@ def calibration_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def test_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test accuracy and AUC of the six models; predictions and ROC points saved."""
     frame, store = _model_inputs(spark, data_dir)
-    return jobs.test_run(frame, session.run_dir(spark, "test_run"), store=store)
+    return jobs.test_run(frame, session.job_dir(spark, "test_run", data_dir), store=store)
 
 
 def leak_free_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test job over model input fitted on training rows only."""
     frame = leak_free_features(spark, data_dir)
     store = models.ModelStore(spark, f"{session.shared_root(spark)}/fixcast/models")
-    return jobs.test_run(frame, session.run_dir(spark, "leak_free_run"), store=store)
+    return jobs.test_run(frame, session.job_dir(spark, "leak_free_run", data_dir), store=store)
 
 
 def calibration_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -463,10 +474,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_scores_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test accuracy and AUC of each model per product."""
-    plan = _features(spark, data_dir)
-    frame = plan.training_frame(store=session.run_dir(spark, "features"))
-    store = models.ModelStore(spark, f"{session.shared_root(spark)}/fixcast/models")
+    frame, store = _model_inputs(spark, data_dir)
     fitted = jobs.fit_all(frame, models.Settings(), store)
     preds = jobs.score_all(fitted, frame.where(F.col("split") == "test"))
-    products = plan.rows.select("bug_id", "product").distinct()
+    products = _features(spark, data_dir).rows.select("bug_id", "product").distinct()
     return evaluation.scores_by_group(preds.join(products, "bug_id"), "product")

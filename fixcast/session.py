@@ -8,6 +8,7 @@ session without that setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -50,3 +51,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared root for one run of job ``name``."""
     return f"{shared_root(spark)}/fixcast/{name}/{uuid.uuid4().hex}"
+
+
+def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder of job ``name`` for the input folder ``data_dir``, the same in every run."""
+    return f"{shared_root(spark)}/fixcast/{name}/{_digest(data_dir.rstrip('/'))}"
+
+
+def input_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Like ``job_dir``, but another folder once the input's files change.
+
+    For results that later runs may reuse: file names, sizes and times of change tell
+    whether the input is still the same.
+    """
+    jvm = spark.sparkContext._jvm
+    top = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, folders = [], [top]
+    while folders:
+        for status in fs.listStatus(folders.pop()):
+            if status.isDirectory():
+                folders.append(status.getPath())
+            else:
+                found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return f"{job_dir(spark, name, data_dir)}/{_digest(' '.join(sorted(found)))}"
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:24]

@@ -12,6 +12,7 @@ from fixcast.functions import encoders
 from fixcast.operators.ordering import global_rank
 from fixcast.operators.quantiles import approx_quantiles, exact_quantiles
 from fixcast.plans import evaluation, features, profile
+from fixcast.schemas import FEATURES
 
 
 def test_encode_default_is_exact_and_misses_give_zero(spark):
@@ -122,6 +123,20 @@ def test_correlation_is_null_for_a_constant_column_and_symmetric(spark):
     assert out[("a", "b")] == pytest.approx(np.corrcoef([1, 2, 3, 4], [2, 4.1, 5.9, 8.2])[0, 1], abs=1e-12)
 
 
+def test_correlations_with_a_constant_that_has_no_exact_mean_are_null(spark, tmp_path):
+    rows = [(i, float(i % 2), *[0.1 if f == FEATURES[0] else float((i + 1) ** 2 * (j + 1) % 17) for j, f in enumerate(FEATURES)]) for i in range(10)]
+    df = spark.createDataFrame(rows, "bug_id long, label double, " + ", ".join(f"{f} double" for f in FEATURES))
+    constant = FEATURES[0]
+    out = {(r.feature_a, r.feature_b): r.corr for r in profile.correlation_matrix(df).collect()}
+    assert all((corr is None) == (constant in pair) for pair, corr in out.items())
+    by_label = {r.feature: r.corr for r in profile.label_correlation(df).collect()}
+    assert by_label[constant] is None and by_label[FEATURES[1]] == out[(FEATURES[1], "label")]
+    paths = profile.profile_run(df, str(tmp_path / "profile"))
+    for name in ("correlation_matrix", "label_correlation"):
+        stored = spark.read.parquet(paths[name])
+        assert stored.where(F.col(stored.columns[0]) == constant).where("corr is not null").count() == 0
+
+
 def _preds(spark, pairs):
     rows = [("m", i, "test", y, s, int(s > 0.5)) for i, (y, s) in enumerate(pairs)]
     return spark.createDataFrame(rows, "model string, bug_id long, split string, label int, score double, prediction int")

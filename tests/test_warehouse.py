@@ -95,6 +95,22 @@ def test_build_publishes_three_typed_tables_and_sql_reads_them(spark, tmp_path):
     assert [r[0] for r in quoted.collect()] == [3]
 
 
+def test_sql_over_stored_tables_leaves_the_session_as_it_was(spark, tmp_path):
+    root = str(tmp_path / "warehouse")
+    jobs.build_warehouse(Warehouse(fixture.tracker(spark)), root)
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.range(7).createOrReplaceTempView("bugs")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        outcomes = jobs.sql_source(spark, root, 'SELECT DISTINCT "outcome" FROM bugs')
+        assert "outcome" not in {r[0] for r in outcomes.collect()}
+        assert spark.conf.get("spark.sql.ansi.enabled") == "false"
+        assert spark.table("bugs").count() == 7
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+        spark.catalog.dropTempView("bugs")
+
+
 def test_attrition_counts_every_report_once(spark):
     wh = Warehouse(fixture.tracker(spark))
     got = {r.reason: r.bugs for r in cohort_attrition(wh).collect()}
