@@ -12,6 +12,8 @@ just the closing id. Repeated rows and rows without an id are packed like any ot
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -30,34 +32,70 @@ REMEMBERED = 1_000_000
 RANKED = 50_000
 
 
+#: Words that such tokenizers leave whole before merging: lower-case Latin letters.
+PLAIN = re.compile("[a-zß-öø-ÿ]+")
+#: A comma or full stop that ends a word, as a token of its own.
+WORD_END = re.compile(rb"(?<=[a-z])([.,])(?=[ \t-\r])")
+PROBES = ["The naïve reader,  paused.", "Où est-il, là. où?", "Straße an a I’m it's 42."]
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letters that stand for bytes in byte-level vocabularies: printable ones for
+    themselves, the others in order from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(256 + others.index(b)) for b in others}
+
+
 class WordTokenizer:
     """Token ids of texts, for tokenizers whose tokens never span white space.
 
-    Each distinct word is encoded once and remembered as little-endian 32-bit ids.
+    Each distinct word is encoded once and remembered as little-endian 32-bit ids. Where the
+    tokenizer lowers case and merges bytes of whole words, as the probes tell, plain words
+    go straight to its merges.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge, self.letters = self.tokenizer.model.tokenize, _byte_letters()
         self.known: dict[bytes, bytes] = {}
+        self.direct = True
+        wanted = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in PROBES]
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in self.encode([t.encode() for t in PROBES])]
+        if found != wanted:
+            self.direct = False
+            self.known.clear()
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         for text in texts:
+            if self.direct and b"<|" not in text:  # special tokens keep their case
+                text = WORD_END.sub(rb" \1", text.lower())
             words = text.split()
-            new = [w for w in set(words) if w not in self.known]
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-                new = list(set(words))
-            self._learn(new)
-            yield b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, words: list[bytes]) -> None:
-        if words:
-            found = self.tokenizer.encode([w.decode() for w in words], is_pretokenized=True, add_special_tokens=False)
-            ends = np.searchsorted(np.array(found.word_ids), np.arange(len(words)), side="right") * 4
+            ids = list(map(self.known.get, words))
+            if None in ids:
+                new = {w for w, i in zip(words, ids, strict=True) if i is None}
+                if len(self.known) + len(new) > REMEMBERED:
+                    self.known.clear()
+                    new = set(words)
+                self._learn(new)
+                ids = map(self.known.__getitem__, words)
+            yield b"".join(ids)
+
+    def _learn(self, new: set[bytes]) -> None:
+        rest = []
+        for word in new:
+            if self.direct and PLAIN.fullmatch(word.decode()):
+                tokens = self.merge(word.decode("latin-1").translate(self.letters))
+                self.known[word] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+            else:
+                rest.append(word)
+        if rest:
+            found = self.tokenizer.encode([w.decode() for w in rest], is_pretokenized=True, add_special_tokens=False)
+            ends = np.searchsorted(np.array(found.word_ids), np.arange(len(rest)), side="right") * 4
             ids = np.array(found.ids, "<u4").tobytes()
-            self.known.update((w, ids[a:b]) for w, a, b in zip(words, [0, *ends[:-1]], ends, strict=True))
+            self.known.update((w, ids[a:b]) for w, a, b in zip(rest, [0, *ends[:-1]], ends, strict=True))
 
 
 @lru_cache(maxsize=1)
