@@ -91,7 +91,7 @@ def mixing_plan(
     """One row per document: its strata, tokens, probability to stay, and whether it does.
 
     ``targets`` gives shares by value for ``source``, ``lang`` or ``topic``. Values without
-    a target get their present share, flattened by ``power``. ``keep`` is the
+    a target divide the rest by their present shares, flattened by ``power``. ``keep`` is the
     share of all tokens to keep.
     """
     rare, centres = fit_topics(docs, text_col)
@@ -130,8 +130,10 @@ def _drawn(rows: DataFrame, codes: dict, targets: dict, keep: float, power: floa
     shares = []
     for axis, name in enumerate(STRATA):
         share = flattened(tokens.sum(axis=tuple(a for a in range(len(sizes)) if a != axis)), power)
-        for value, wanted in targets.get(name, {}).items():
-            share[codes[name].get(value, len(codes[name]))] = wanted
+        given = {codes[name].get(value, len(codes[name])): wanted for value, wanted in targets.get(name, {}).items()}
+        share[list(given)] = 0
+        share *= max(0.0, 1 - sum(given.values())) / max(share.sum(), 1e-9)
+        share[list(given)] = list(given.values())
         shares.append(share / max(share.sum(), 1e-9))
     kept = rake(tokens, shares, keep)
     chance = np.divide(kept, tokens, out=np.zeros_like(kept), where=tokens > 0).ravel()

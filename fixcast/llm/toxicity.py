@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fixcast.llm.sketches import sketch
+
 #: Common English insults, one voter from the start.
 INSULTS = frozenset(
     "asshole bastard bitch clown crap cretin cunt damn dick disgusting dumb dumbass fool fuck fucking garbage idiot "
@@ -95,10 +97,15 @@ def _words(text: Column) -> Column:
 
 def mine_terms(labelled: DataFrame) -> dict[str, int]:
     """Terms of ``text, toxic`` rows that mark toxic texts, strongest voters first."""
-    words = labelled.select(F.col("toxic").cast("int").alias("toxic"), _words(F.col("text")).alias("words"))
-    # near copies mostly share the least of their words' hashes
-    sketch = F.array_min(F.transform("words", lambda w: F.xxhash64(w)))
-    words = words.groupBy(sketch.alias("sketch"), "toxic").agg(F.max_by("words", F.size("words")).alias("words"))
+
+    @F.pandas_udf("long")
+    def least_shingle(texts: pd.Series) -> pd.Series:
+        return pd.Series([int(s[0]) if len(s := sketch(t, 1)) else 0 for t in texts], dtype="int64")
+
+    # near copies mostly share the least of their shingles' hashes
+    text = F.col("text")
+    words = labelled.select(F.col("toxic").cast("int").alias("toxic"), least_shingle(text).alias("sketch"), _words(text).alias("words"))
+    words = words.groupBy("sketch", "toxic").agg(F.max_by("words", F.size("words")).alias("words"))
     total = words.groupBy("toxic").agg(F.sum(F.size("words")).alias("n")).toPandas().set_index("toxic")["n"]
     toxic, clean = int(total.get(1, 0)), int(total.get(0, 0))
     if not toxic or not clean:
@@ -118,8 +125,8 @@ def mine_terms(labelled: DataFrame) -> dict[str, int]:
     )
     terms = [r["term"] for r in found.collect()]
     voters: list[str] = []
-    for t in terms:  # a stem and the words made from it are one voter
-        if len(voters) < TERM_VOTERS and not any(t.startswith(v[:4]) for v in voters):
+    for t in terms:  # a stem and the words made from it are one voter, and so are the known insults
+        if len(voters) < TERM_VOTERS and not any(v.startswith(t[:4]) for v in (*voters, *INSULTS)):
             voters.append(t)
     return {t: i for i, t in enumerate(voters + [t for t in terms if t not in voters])}
 
@@ -152,7 +159,7 @@ def label_model(masks: np.ndarray, counts: np.ndarray, anchors: np.ndarray, roun
     return posterior
 
 
-def _regression(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+def _regression(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     """Logistic regression on soft labels by Newton steps."""
     x = np.c_[np.ones(len(x)), x]
     w, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], ridge)
