@@ -61,11 +61,10 @@ def value_at(
 
     An equality join on all the columns (not an as-of match): a row one second later
     or by another actor does not match. Hashing on every key column spreads a hot
-    entity across tasks.
+    entity across tasks. Repeats are dropped among the few matches, not in the whole log.
     """
-    events = distinct_events(log)
-    cond = [events[lc] == anchors[ac] for lc, ac in on]
-    return events.join(anchors, on=cond, how="inner")
+    cond = [log[lc] == anchors[ac] for lc, ac in on]
+    return log.join(anchors, on=cond, how="inner").distinct()
 
 
 def pair_count(df: DataFrame, pair: list[str], alias: str = "pairs") -> DataFrame:

@@ -64,6 +64,7 @@ def cohort_attrition(wh: Warehouse) -> DataFrame:
 
     Every membership test is a left join of per-bug key sets (one row per bug each),
     so the plan is a chain of key-unique joins followed by one small aggregate.
+    ``pair_lost`` is always 0: a pair's representative that passes all earlier rules is kept.
     """
     reports = wh.reports.select(
         F.col("id").alias("bug_id"), "reporter", "current_status", "current_resolution"
@@ -77,7 +78,6 @@ def cohort_attrition(wh: Warehouse) -> DataFrame:
     members = wh.cohort_component.join(
         wh.pair_representative.select(F.col("bug_id").alias("rep_id"), *PAIR), PAIR
     ).select("bug_id", (F.col("bug_id") == F.col("rep_id")).alias("is_rep"))
-    kept = wh.bugs("pair")
     flags = [
         flag(closed, "has_resolution"),
         flag(wh.latest_component, "has_component"),
@@ -86,7 +86,6 @@ def cohort_attrition(wh: Warehouse) -> DataFrame:
         # A bug may match several opening edits and so appear in bugs more than once.
         flag(wh.os_at_opening, "has_opening_edit", unique=False),
         members,
-        flag(kept, "is_kept", unique=False),
     ]
     joined = reduce(lambda acc, f: acc.join(f, "bug_id", "left"), flags, reports)
 
@@ -103,7 +102,6 @@ def cohort_attrition(wh: Warehouse) -> DataFrame:
         .when(missing("has_cc"), "no_cc")
         .when(missing("has_opening_edit"), "no_opening_edit")
         .when(~F.col("is_rep"), "pair_collapsed")
-        .when(missing("is_kept"), "pair_lost")
         .otherwise("kept")
     )
     counts = joined.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("bugs"))

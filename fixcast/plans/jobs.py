@@ -81,8 +81,8 @@ def build_warehouse(wh: Warehouse, out_root: str) -> str:
     nothing) if any rule is broken; returns the published version's path.
     """
     spark = wh.tracker.spark
+    opening = wh.os_at_opening.persist(StorageLevel.MEMORY_AND_DISK)  # first, so that bugs reads it
     bugs = wh.bugs("pair").persist(StorageLevel.MEMORY_AND_DISK)
-    opening = wh.os_at_opening.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         reporters = wh.reporter_success(bugs)
         assignees = wh.assignee_success(bugs)

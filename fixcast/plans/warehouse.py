@@ -163,10 +163,8 @@ class Warehouse:
 
     def cohort_events(self, log: str) -> DataFrame:
         """Distinct rows of one change log whose bug is in the cohort."""
-        events = changelog.distinct_events(self.tracker.log(log))
-        return events.join(
-            self.cohort.select(F.col("bug_id").alias("id")), "id", "left_semi"
-        ).select("id", "what", "when", "who")
+        members = self.cohort.select(F.col("bug_id").alias("id"))
+        return changelog.distinct_events(self.tracker.log(log).join(members, "id", "left_semi"))
 
     # -- stage 3: opening attributes -------------------------------------------
     @cached_property
