@@ -34,27 +34,33 @@ FOUND = "query_id long, version long, vec_id long, score long"
 @dataclass
 class Node:
     rows: np.ndarray
-    centre: np.ndarray
+    centre: int
     radius: float
-    children: list[Node] = field(default_factory=list)
-
-
-def cover_tree(x: np.ndarray, rows: np.ndarray | None = None, centre: int | None = None) -> Node:
-    """A tree over the points ``x[rows]``, around the point ``x[centre]``."""
-    rows = np.arange(len(x)) if rows is None else rows
-    centre = rows[0] if centre is None else centre
-    away = np.linalg.norm(x[rows] - x[centre], axis=1)
-    node = Node(rows, x[centre], float(away.max()))
-    if len(rows) <= LEAF or node.radius == 0:
-        return node
-    left, pick = rows, centre
-    while len(left):  # the next centre is the point farthest from the last one
-        away = np.linalg.norm(x[left] - x[pick], axis=1)
-        near = away <= node.radius / 2
-        node.children.append(cover_tree(x, left[near], pick))
-        left, away = left[~near], away[~near]
-        pick = left[away.argmax()] if len(left) else pick
-    return node
+    children: list[int] = field(default_factory=list)
+
+
+def cover_tree(x: np.ndarray) -> list[Node]:
+    """The nodes of a tree over the rows of ``x``, the root first."""
+    small = x.astype(np.float32)  # good enough to choose children; radii are exact
+    square = (small**2).sum(axis=1)
+    apart = np.sqrt(np.maximum(square[:, None] + square - 2 * small @ small.T, 0))
+    np.fill_diagonal(apart, 0)
+    nodes: list[Node] = []
+
+    def add(rows: np.ndarray, centre: int) -> int:
+        node = Node(rows, centre, float(np.linalg.norm(x[rows] - x[centre], axis=1).max()))
+        nodes.append(node)
+        number, left, pick = len(nodes) - 1, rows, centre
+        while len(rows) > LEAF and node.radius > 0 and len(left):
+            near = apart[pick, left] <= node.radius / 2
+            node.children.append(add(left[near], pick))
+            # the next centre is the point farthest from the last one
+            away, left = apart[pick, left][~near], left[~near]
+            pick = int(left[away.argmax()]) if len(left) else pick
+        return number
+
+    add(np.arange(len(x)), 0)
+    return nodes
 
 
 def _exact(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -70,29 +76,40 @@ class DualSearch:
         self.x, self.x_ids, self.y, self.y_ids, self.k = x, x_ids, y, y_ids, k
         self.worst = floor.astype(float)  # each query's kth score so far
         self.best = [(np.empty(0, np.int64), np.empty(0, np.int64)) for _ in x]
-        self._visit(cover_tree(x), [cover_tree(y)])
+        self.queries, self.nodes = cover_tree(x), cover_tree(y)
+        self.centres = y[[n.centre for n in self.nodes]]
+        self.radii, self.norms = np.array([n.radius for n in self.nodes]), np.linalg.norm(self.centres, axis=1)
+        self._visit(self.queries[0], np.zeros(1, int))
 
-    def _visit(self, queries: Node, nodes: list[Node]) -> None:
+    def _visit(self, queries: Node, nodes: np.ndarray) -> None:
         """Score ``queries`` against all ``nodes`` that can still matter, best bounds first."""
-        while nodes:
-            centres = np.array([n.centre for n in nodes])
-            radii, norms = np.array([n.radius for n in nodes]), np.linalg.norm(centres, axis=1)
-            size = np.linalg.norm(queries.centre)
-            bound = centres @ queries.centre + queries.radius * norms + size * radii + queries.radius * radii
+        centre = self.x[queries.centre]
+        size = np.linalg.norm(centre)
+        while len(nodes):
+            radii, norms = self.radii[nodes], self.norms[nodes]
+            bound = self.centres[nodes] @ centre + queries.radius * norms + size * radii + queries.radius * radii
             bound += 1e-9 * (size + queries.radius) * (norms + radii) + 1e-6  # rounding
-            order = [i for i in np.argsort(-bound) if bound[i] >= self.worst[queries.rows].min()]
-            if queries.children and order:
+            order = np.argsort(-bound)
+            order = nodes[order[bound[order] >= self.worst[queries.rows].min()]]
+            if queries.children and len(order):
                 for child in queries.children:
-                    self._visit(child, [nodes[i] for i in order])
+                    self._visit(self.queries[child], order)
                 return
-            leaves = [nodes[i].rows for i in order if not nodes[i].children]
-            while leaves:
-                taken, size = [], 0
-                while leaves and size < 8 * LEAF:
-                    taken.append(leaves.pop(0))
-                    size += len(taken[-1])
+            taken, size_taken = [], 0
+            inner = []
+            for n in order.tolist():
+                node = self.nodes[n]
+                if node.children:
+                    inner += node.children
+                    continue
+                taken.append(node.rows)
+                size_taken += len(node.rows)
+                if size_taken >= 8 * LEAF:
+                    self._score(queries.rows, np.concatenate(taken))
+                    taken, size_taken = [], 0
+            if taken:
                 self._score(queries.rows, np.concatenate(taken))
-            nodes = [c for i in order for c in nodes[i].children]
+            nodes = np.array(inner, int)
 
     def _score(self, queries: np.ndarray, rows: np.ndarray) -> None:
         scores = _exact(self.x[queries], self.y[rows])
