@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from fixcast.llm.joins import lookup
 
-#: Payload bytes in one archive, on average, before compression.
-ARCHIVE_BYTES = 64 << 20
+#: Records in one archive at most, so that each can be read by one task.
+ARCHIVE_RECORDS = 10_000
 SCHEMA = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
 EPOCH = "1970-01-01T00:00:00Z"
 
@@ -69,10 +69,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     payload = F.coalesce(F.col(f"`{payload_col}`"), F.lit(""))
     rows = pages.select(F.col(f"`{id_col}`").cast("long").alias("page_id"), F.col(f"`{url_col}`").alias("url"), payload.alias("payload"))
     rows = rows.where("page_id is not null")
-    total = rows.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
-    files = total // ARCHIVE_BYTES + 1
-    resolved = resolve_revisits(rows).select(record().alias("value"))
-    resolved.repartition(files).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(folder)
+    writer = resolve_revisits(rows).select(record().alias("value")).write.option("maxRecordsPerFile", ARCHIVE_RECORDS)
+    writer.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(folder)
 
 
 def _unpacked(content: bytes, size: int = 1 << 20) -> Iterator[bytes]:
