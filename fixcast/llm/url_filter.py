@@ -2,13 +2,16 @@
 
 Rules decide first: a rule fits its host, all subdomains, and the paths that start with its
 path; the longest rule wins. Addresses with a rule are the labelled examples for the rest.
-Per host, a tree of path templates is grown one segment at a time. Digits become ``#``,
-and a place where a host has more than ``WIDE`` different segments becomes ``*``.
-Templates below one branch whose labelled shares do not differ significantly are merged, and a
-template is rejected when its smoothed share of blocked examples is at least ``REJECT``.
+Per host, the tree of paths is generalised from its leaves up. Digits become ``#``. Sibling
+segments with alike subtrees become ``*`` if their labelled shares do not differ significantly.
+Blocked examples alone say nothing of other segments: without allowed ones beside them,
+segments with blocked examples keep their names.
+Templates of one branch are compared in the same way. Where their shares do not differ, the
+branch's share holds for all of them, with or without examples of their own. A template
+is rejected when its smoothed share of blocked examples is at least ``REJECT``.
 
 Defined results: a null address or one without ``://`` has an empty host and path. Such
-addresses, and templates without labelled examples, are allowed. Rows are never merged.
+addresses, and templates without labelled examples in their branch, are allowed. Rows are never merged.
 """
 
 from __future__ import annotations
@@ -18,10 +21,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fixcast.llm.joins import lookup
 from fixcast.llm.text import ascii_lower, stored
 
-WIDE = 50
 #: Depth of the tree; what lies deeper is one last segment.
 DEPTH = 6
 #: Made-up examples with the overall share of blocked ones, added to each template's own.
@@ -55,42 +56,70 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return ascii_lower(F.regexp_extract(url, pattern, 1)), F.regexp_extract(url, pattern, 2)
 
 
-def templates(urls: DataFrame) -> DataFrame:
-    """``urls (host, path, …)`` with ``template``, the generalised path, and ``branch``, its parent."""
-    shape = F.regexp_replace(F.regexp_replace("path", r"^/|/$", ""), r"\d+", "#")
-    rows = urls.withColumn("rest", F.split(shape, "/", DEPTH)).withColumn("branch", F.lit("")).withColumn("template", F.lit(""))
+def _pools(items: DataFrame, keys: list[str]) -> DataFrame:
+    """Examples of all ``items (…, n, blocked)`` with the same ``keys``, and whether they speak for every item.
+
+    They do if both verdicts occur and the items' shares of blocked examples differ no more than
+    by chance: their chi-square lies within two standard deviations of its mean.
+    """
+    sums = items.groupBy(*keys).agg(
+        F.count("*").alias("size"), F.sum("n").alias("all_n"), F.sum("blocked").alias("all_blocked"), F.count_if(F.col("n") > 0).alias("known"),
+        F.sum(F.when(F.col("n") > 0, F.col("blocked") * F.col("blocked") / F.col("n")).otherwise(0.0)).alias("squares"),
+    )
+    share, free = F.col("all_blocked") / F.col("all_n"), F.col("known") - 1
+    spread = F.col("squares") - F.col("all_blocked") * share
+    alike = spread <= share * (1 - share) * (free + 2 * F.sqrt(2 * free)) + 1e-9
+    mixed = (F.col("all_blocked") > 0) & (F.col("all_blocked") < F.col("all_n"))
+    return sums.select(*keys, "size", "all_n", "all_blocked", F.when(mixed, alike).otherwise(False).alias("shared"))
+
+
+def path_shape(path: Column) -> Column:
+    """The path with ``#`` for digits and without slashes around it."""
+    return F.regexp_replace(F.regexp_replace(path, r"^/|/$", ""), r"\d+", "#")
+
+
+def path_templates(urls: DataFrame, verdict_col: str | None = None) -> DataFrame:
+    """``host, shape, template, n, blocked``: each path shape once, with its labelled examples."""
+    verdict = F.col(verdict_col) if verdict_col else F.lit(None).cast("string")
+    shapes = urls.groupBy("host", path_shape(F.col("path")).alias("shape")).agg(
+        F.count(verdict).alias("n"), F.count_if(verdict == "block").alias("blocked")
+    )
+    rows = stored(shapes.withColumn("rest", F.split("shape", "/", DEPTH)).withColumn("template", F.lit("")))
     deepest = rows.agg(F.max(F.size("rest"))).first()[0] or 0
-    for level in range(deepest):
-        here = F.get("rest", F.lit(level))
-        wide = (
-            rows.where(here.isNotNull()).groupBy("host", "template", here.alias("segment")).count()
-            .groupBy("host", "template").count().where(F.col("count") > WIDE).select("host", "template", F.lit(True).alias("wide"))
+    for level in reversed(range(deepest)):
+        # the hash of the segments above stands for them
+        placed = rows.withColumn("above", F.xxhash64(F.slice("rest", 1, level))).withColumn("segment", F.get("rest", F.lit(level)))
+        # the chance that two subtrees have the same smallest hash is the share of paths they have in common
+        segments = placed.where("segment is not null").groupBy("host", "above", "segment").agg(
+            F.min(F.xxhash64("template")).alias("below"), F.sum("n").alias("n"), F.sum("blocked").alias("blocked")
         )
-        step = F.when(F.col("wide"), "*").otherwise(here)
-        grown = lookup(rows, wide, ["host", "template"], "path")
+        pools = _pools(segments, ["host", "above", "below"]).where("size > 1")
+        merged = segments.join(pools, ["host", "above", "below"]).where("shared or blocked = 0")
+        merged = merged.select("host", "above", "segment", F.lit("*").alias("star"))
+        grown = F.concat(F.lit("/"), F.coalesce("star", "segment"), "template")
         rows = stored(
-            grown.withColumn("branch", F.when(here.isNull(), F.col("branch")).otherwise(F.col("template")))
-            .withColumn("template", F.when(here.isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), step)))
-            .drop("wide")
+            placed.join(merged, ["host", "above", "segment"], "left")
+            .select("host", "shape", "n", "blocked", "rest", F.when(F.col("segment").isNull(), F.col("template")).otherwise(grown).alias("template"))
         )
     return rows.drop("rest")
 
 
-def rejected_templates(rows: DataFrame) -> DataFrame:
-    """``host, branch, template, purity`` of the templates that are blocked often enough."""
-    known = rows.where("rule is not null").groupBy("host", "branch", "template").agg(
-        F.count("*").alias("n"), F.count_if(F.col("verdict") == "block").alias("blocked")
-    )
-    total = known.agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked")).first()
+def templates(urls: DataFrame) -> DataFrame:
+    """``urls (host, path, …)`` with ``template``, the generalised path."""
+    found = path_templates(urls).select("host", "shape", "template")
+    return urls.withColumn("shape", path_shape(F.col("path"))).join(found, ["host", "shape"], "left").drop("shape")
+
+
+def with_purity(shapes: DataFrame) -> DataFrame:
+    """``host, template, purity``: the smoothed share of blocked examples that holds for each template."""
+    found = shapes.groupBy("host", "template").agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked"))
+    found = stored(found.withColumn("branch", F.regexp_replace("template", "/[^/]*$", "")))
+    total = found.agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked")).first()
     prior = (total["blocked"] or 0) / max(1, total["n"] or 0)
-    branches = known.groupBy("host", "branch").agg(F.sum("n").alias("all_n"), F.sum("blocked").alias("all_blocked"))
-    share = F.col("all_blocked") / F.col("all_n")
-    # two standard errors of the difference between a template and its branch
-    margin = 2 * F.sqrt(share * (1 - share) / F.col("n")) + 1e-9
-    alike = F.abs(F.col("blocked") / F.col("n") - share) <= margin
-    n, blocked = (F.when(alike, F.col(f"all_{c}")).otherwise(F.col(c)) for c in ("n", "blocked"))
-    purity = (blocked + SMOOTHING * prior) / (n + SMOOTHING)
-    return known.join(branches, ["host", "branch"]).withColumn("purity", purity).where(F.col("purity") >= REJECT).select("host", "template", "purity")
+    pools = _pools(found, ["host", "branch"]).where("shared")
+    n, blocked = F.coalesce("all_n", "n"), F.coalesce("all_blocked", "blocked")
+    purity = F.when(n > 0, (blocked + SMOOTHING * prior) / (n + SMOOTHING))
+    return found.join(pools, ["host", "branch"], "left").select("host", "template", purity.alias("purity"))
 
 
 def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
@@ -101,7 +130,9 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "page
     for r in sorted(rules, key=lambda r: len(r.host + r.path)):
         rule = F.when(r.fits(), r.host + r.path).otherwise(rule)
         verdict = F.when(r.fits(), r.verdict).otherwise(verdict)
-    rows = templates(urls.withColumn("rule", rule).withColumn("verdict", verdict))
-    judged = lookup(rows, rejected_templates(rows), ["host", "template"], "page")
-    verdict = F.coalesce("verdict", F.when(F.col("purity").isNotNull(), "block").otherwise("allow"))
+    rows = urls.withColumn("rule", rule).withColumn("verdict", verdict).withColumn("shape", path_shape(F.col("path")))
+    shapes = path_templates(rows, "verdict")
+    known = shapes.select("host", "shape", "template").join(with_purity(shapes), ["host", "template"], "left")
+    judged = rows.join(known, ["host", "shape"], "left")
+    verdict = F.coalesce("verdict", F.when(F.col("purity") >= REJECT, "block").otherwise("allow"))
     return judged.select("page", "host", "path", "rule", "template", verdict.alias("verdict"))

@@ -64,14 +64,29 @@ def test_a_template_with_mostly_blocked_examples_is_rejected(spark):
     assert verdicts == {("item", "block"), ("news", "allow")}
 
 
-def test_places_with_many_segments_become_wildcards(spark, monkeypatch):
-    monkeypatch.setattr(url_filter, "WIDE", 5)
+def test_places_with_many_segments_become_wildcards(spark):
     names = "anna bert carl dora emil fritz gerda".split()
     rows = [("h", f"/user/{n}/posts") for n in names] + [("h", "/about"), ("g", "/user/anna/posts")]
     found = url_filter.templates(spark.createDataFrame(rows, "host string, path string")).select("host", "template").distinct()
     assert {tuple(r) for r in found.collect()} == {("h", "/user/*/posts"), ("h", "/about"), ("g", "/user/anna/posts")}
 
 
+def test_blocked_segments_say_nothing_of_the_others_on_a_wide_host(spark):
+    urls = [f"http://wide.net/{a}/{i}" for a in ("es", "fr") for i in range(50)]
+    urls += [f"http://wide.net/{a}{b}/{i}" for a in "abcdghij" for b in "klmnopqr" for i in range(3)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {(r.path[1:3], r.verdict) for r in url_filter.judge(pages).collect()}
+    assert {p for p, v in got if v == "block"} == {"es", "fr"} and len(got) == 66
+
+
+def test_alike_branches_pass_their_verdict_to_those_without_examples(spark):
+    rules = tuple(url_filter.Rule("allow" if i == 9 else "block", "shop.org", f"/{a}/{i}") for a in ("red", "blue") for i in range(1, 10))
+    urls = [f"http://shop.org/{a}/{i}" for a in ("red", "blue") for i in range(10, 100)] + ["http://shop.org/green/5", "http://shop.org/news/list/all"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.path: (r.template, r.verdict) for r in url_filter.judge(pages, rules).where("rule is null").collect()}
+    assert got == {"/green/5": ("/*/#", "block"), "/news/list/all": ("/news/list/all", "allow")}
+
+
 def test_archives_store_each_payload_once_and_give_back_every_page(spark, tmp_path):
     trap = "WARC/1.1\r\n\r\nContent-Length: 5\r\n\r\n\r\n\r\n" * 9
     texts = {7: "é" * 60, 3: "é" * 60, 5: "é" * 60, 1: "short", 2: "short", 4: None, 6: trap, 8: trap, 9: "x" * 3_000_000}
