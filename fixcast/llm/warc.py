@@ -41,8 +41,8 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
     originals = headers.groupBy("digest").agg(F.min("page_id").alias("original"), F.max("page_id").alias("latest"))
     originals = originals.where(F.col("latest") != F.col("original")).select("digest", "original")
     revisits = lookup(headers, originals, ["digest"], "page_id").where(F.col("original") != F.col("page_id"))
-    revisits = revisits.select("page_id", F.col("original").alias("refers_to")).distinct()
-    return measured.join(revisits.hint("shuffle_hash"), "page_id", "left")
+    revisits = revisits.select("page_id", "digest", F.col("original").alias("refers_to")).distinct()
+    return measured.join(revisits.hint("shuffle_hash"), ["page_id", "digest"], "left")
 
 
 def record(date: str = EPOCH) -> Column:

@@ -87,6 +87,15 @@ def test_alike_branches_pass_their_verdict_to_those_without_examples(spark):
     assert got == {"/green/5": ("/*/#", "block"), "/news/list/all": ("/news/list/all", "allow")}
 
 
+def test_archives_keep_every_payload_of_a_page_that_was_crawled_again(spark, tmp_path):
+    a, b, c = "a" * 200, "b" * 200, "c" * 200
+    rows = [(1, a), (2, b), (3, a), (3, c), (4, a), (4, b)]
+    pages = spark.createDataFrame([(i, "http://h/", t) for i, t in rows], "page_id long, url string, html string")
+    got = sorted((r.page_id, r.payload_digest, r.refers_to or 0) for r in warc.archive_and_read(pages, str(tmp_path)).collect())
+    digest = {t: hashlib.sha256(t.encode()).hexdigest() for t in (a, b, c)}
+    assert got == sorted([(1, digest[a], 0), (2, digest[b], 0), (3, digest[a], 1), (3, digest[c], 0), (4, digest[a], 1), (4, digest[b], 2)])
+
+
 def test_archives_store_each_payload_once_and_give_back_every_page(spark, tmp_path):
     trap = "WARC/1.1\r\n\r\nContent-Length: 5\r\n\r\n\r\n\r\n" * 9
     texts = {7: "é" * 60, 3: "é" * 60, 5: "é" * 60, 1: "short", 2: "short", 4: None, 6: trap, 8: trap, 9: "x" * 3_000_000}
