@@ -4,58 +4,112 @@ Token counts are summed by stratum, and iterative proportional fitting rakes the
 every source, language and topic holds its target share of the kept tokens. A
 stratum's kept share of its tokens is the probability with which each of its documents stays.
 
-Each attribute has at most ``STRATA`` strata: the values with most tokens, and one for
-the rest. So the table of sums has a fixed bound, whatever the number of documents.
-Topics are clusters of word profiles, fitted on ``TOPIC_SAMPLE`` texts.
+Every source, language and topic is a stratum of its own. Small tables of sums are raked in
+memory, and those of more than ``DENSE`` cells as a Spark table, with the same result.
+Topics are clusters of word profiles, fitted by k-means on all texts.
 
 Defined results: null is a value like any other. A document's draw depends on its id and
 text alone, so repeated rows stay or go together. Texts without words count one token.
+Targets for values that no document has are left out, and the others scaled to a sum of one.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fixcast.llm.joins import lookup
 from fixcast.llm.text import stored
 
-STRATA = {"source": 256, "lang": 32, "topic": 8}
-TOPIC_SAMPLE = 2_000
+STRATA = ("source", "lang", "topic")
+TOPICS = 8
 PROFILE = 512
+DENSE = 1 << 20
+#: One word hash of a stored profile and how often it is used, damped.
+ENTRY = np.dtype([("at", "<u2"), ("used", "<f2")])
 
 
-def _profile(text: str | None) -> np.ndarray:
+def _profile(text: str | None) -> bytes:
     """How often ``text`` uses words, by hash, damped."""
     x = np.zeros(PROFILE)
     for word, n in Counter((text or "").lower().split()).items():
         x[zlib.crc32(word.encode()) % PROFILE] += n
-    return np.sqrt(x)
-
-
-def fit_topics(docs: DataFrame, text_col: str = "text", rounds: int = 20) -> tuple[np.ndarray, np.ndarray]:
-    """Word weights and topic centres of a bounded sample, taken in the order of the texts' hashes."""
-    text = F.col(f"`{text_col}`")
+    at = np.flatnonzero(x)
+    entries = np.empty(len(at), ENTRY)
+    entries["at"], entries["used"] = at, np.sqrt(x[at])
+    return entries.tobytes()
+
+
+def _vectors(profiles: pd.Series, weights: np.ndarray) -> np.ndarray:
+    """Stored profiles as rows of length one, with weighted words."""
+    entries = np.frombuffer(b"".join(profiles), ENTRY)
+    x = np.zeros((len(profiles), PROFILE), np.float32)
+    x[np.repeat(np.arange(len(profiles)), [len(p) // ENTRY.itemsize for p in profiles]), entries["at"]] = entries["used"]
+    x *= weights.astype(np.float32)
+    return x / (np.linalg.norm(x, axis=1, keepdims=True) + 1e-9)
+
+
+def _summed(rows: DataFrame, part, size: int) -> np.ndarray:
+    """The sum of ``part(profiles)``, an array of ``size`` numbers, over all rows."""
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(size)
+        for batch in batches:
+            total += part(batch["profile"])
+        at = np.flatnonzero(total)
+        yield pd.DataFrame({"at": at, "n": total[at]})
+
+    total = np.zeros(size)
+    for r in rows.select("profile").mapInPandas(sums, "at long, n double").groupBy("at").agg(F.sum("n").alias("n")).collect():
+        total[r["at"]] = r["n"]
+    return total
+
+
+def _next_centre(rows: DataFrame, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """A text drawn with a chance that grows with its distance from all ``centres``; copies count once."""
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x = _vectors(batch["profile"], weights)
+            far = 1 - (x @ centres.T).max(axis=1, initial=0)
+            scrambled = batch["version"].to_numpy().view(np.uint64) * np.uint64(0x9E3779B97F4A7C15 * (2 * len(centres) + 1) % 2**64)
+            wait = -np.log((scrambled.astype(float) + 1) / 2.0**64.001) / np.maximum(far, 1e-9)
+            wait[(far < 1e-4) | ~x.any(axis=1)] = np.inf
+            if len(batch) and np.isfinite(wait.min()):
+                yield batch.iloc[[wait.argmin()]].assign(wait=wait.min())
+
+    first = rows.select("version", "profile").mapInPandas(draw, "version long, profile binary, wait double").orderBy("wait", "version").limit(1)
+    return _vectors(pd.Series([bytes(r["profile"]) for r in first.collect()], dtype=object), weights)
+
+
+def fit_topics(rows: DataFrame, rounds: int = 20) -> tuple[np.ndarray, np.ndarray]:
+    """Word weights and topic centres of all ``rows (version, profile)``."""
+    counts = _summed(rows, lambda p: np.r_[(_vectors(p, np.ones(PROFILE)) > 0).sum(axis=0), len(p)], PROFILE + 1)
+    weights = np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 0.1
+    centres = np.zeros((0, PROFILE))
+    while len(centres) < TOPICS and len(found := _next_centre(rows, weights, centres)):
+        centres = np.vstack([centres, found])
+    if not len(centres):
+        return weights, np.zeros((1, PROFILE))
+    for _ in range(rounds):
+        before = centres
 
-    @F.pandas_udf("array<double>")
-    def profile(texts: pd.Series) -> pd.Series:
-        return texts.map(_profile)
+        def members(profiles: pd.Series, centres: np.ndarray = before) -> np.ndarray:
+            x = _vectors(profiles, weights)
+            return (np.eye(len(centres), dtype=np.float32)[(x @ centres.T).argmax(axis=1)].T @ x).ravel()
 
-    picked = docs.select(text.alias("text")).orderBy(F.xxhash64("text")).limit(TOPIC_SAMPLE).select(profile("text"))
-    x = np.array([r[0] for r in picked.collect()]).reshape(-1, PROFILE)
-    rare = np.log((len(x) + 1) / ((x > 0).sum(axis=0) + 1)) + 0.1
-    x = x * rare
-    x /= np.linalg.norm(x, axis=1, keepdims=True) + 1e-9
-    centres = x[np.linspace(0, max(0, len(x) - 1), STRATA["topic"]).astype(int)] if len(x) else np.zeros((1, PROFILE))
-    for _ in range(rounds if len(x) else 0):
-        nearest = (x @ centres.T).argmax(axis=1)
-        sums = np.array([x[nearest == k].sum(axis=0) if (nearest == k).any() else centres[k] for k in range(len(centres))])
-        centres = sums / (np.linalg.norm(sums, axis=1, keepdims=True) + 1e-9)
-    return rare, centres
+        sums = _summed(rows, members, centres.size).reshape(centres.shape)
+        sums = np.where(sums.any(axis=1, keepdims=True), sums, centres)
+        centres = np.round(sums / (np.linalg.norm(sums, axis=1, keepdims=True) + 1e-9), 6)
+        if (centres == before).all():
+            break
+    return weights, centres
 
 
 def rake(tokens: np.ndarray, targets: list[np.ndarray], keep: float, rounds: int = 100) -> np.ndarray:
@@ -74,10 +128,36 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], keep: float, rounds: int
     return kept
 
 
-def flattened(tokens: np.ndarray, power: float) -> np.ndarray:
-    """Shares in proportion to ``tokens ** power``: below 1, small groups gain on large ones."""
-    raised = np.where(tokens > 0, np.maximum(tokens, 1e-9) ** power, 0.0)
-    return raised / max(raised.sum(), 1e-9)
+def target_shares(cells: DataFrame, name: str, given: dict, power: float) -> DataFrame:
+    """``value, share`` for every value of ``name``: its target, or its part of what the targets leave.
+
+    Those parts are in proportion to ``tokens ** power``: below 1, small groups gain on large ones.
+    """
+    kind = cells.schema[name].dataType.simpleString()
+    wanted = cells.sparkSession.createDataFrame(list(given.items()), f"value {kind}, given double").select(F.struct("value").alias("value"), "given")
+    sums = cells.groupBy(F.struct(F.col(name).alias("value")).alias("value")).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("free"))
+    sums = stored(sums.join(wanted, "value", "left"))
+    total = sums.agg(F.sum("given").alias("given"), F.sum(F.when(F.col("given").isNull(), F.col("free"))).alias("free")).first()
+    taken, free = total["given"] or 0.0, total["free"] or 0.0
+    rest = max(0.0, 1 - taken) if free else 0.0
+    share = F.coalesce("given", F.col("free") * (rest / max(free, 1e-9))) / max(taken + rest, 1e-9)
+    return sums.select("value", share.alias("share"))
+
+
+def rake_table(cells: DataFrame, shares: dict[str, DataFrame], keep: float, rounds: int = 100) -> DataFrame:
+    """``cells`` with ``kept``, as ``rake`` finds it, for tables of any size."""
+    total = (cells.agg(F.sum("tokens")).first()[0] or 0) * keep
+    cells = cells.withColumn("kept", F.col("tokens") * keep)
+    for _ in range(rounds):
+        cells = cells.withColumn("before", F.col("kept"))
+        for name, share in shares.items():
+            cells = cells.withColumn("value", F.struct(F.col(name).alias("value")))
+            now = cells.groupBy("value").agg(F.sum("kept").alias("now")).join(share, "value")
+            factor = now.select("value", F.when(F.col("now") > 0, F.col("share") * total / F.col("now")).otherwise(1.0).alias("factor"))
+            cells = stored(cells.join(factor, "value").withColumn("kept", F.least(F.col("kept") * F.col("factor"), "tokens")).drop("value", "factor"))
+        if (cells.agg(F.max(F.abs(F.col("kept") - F.col("before")))).first()[0] or 0) <= 1e-9 * max(total, 1):
+            break
+    return cells.drop("before")
 
 
 def mixing_plan(
@@ -94,55 +174,43 @@ def mixing_plan(
     a target divide the rest by their present shares, flattened by ``power``. ``keep`` is the
     share of all tokens to keep.
     """
-    rare, centres = fit_topics(docs, text_col)
 
-    @F.pandas_udf("topic string, tokens long")
+    @F.pandas_udf("tokens long, profile binary")
     def measured(texts: pd.Series) -> pd.DataFrame:
-        found = [((p := _profile(t)) * rare @ centres.T).argmax() for t in texts]
-        return pd.DataFrame({"topic": [f"topic{k}" for k in found], "tokens": [max(1, len((t or "").split())) for t in texts]})
+        return pd.DataFrame({"tokens": [max(1, len((t or "").split())) for t in texts], "profile": [_profile(t) for t in texts]})
 
     text = F.col(f"`{text_col}`")
     draw = F.pmod(F.xxhash64(F.lit("mix"), F.col(f"`{id_col}`"), text), F.lit(1 << 40)) / F.lit(1 << 40)
     rows = stored(
         docs.select(F.col(f"`{id_col}`").alias("doc"), "source", "lang", draw.alias("draw"), F.xxhash64(text).alias("version"), measured(text).alias("m"))
-        .select("doc", "version", "draw", "source", "lang", "m.topic", "m.tokens")
+        .select("doc", "version", "draw", "source", "lang", "m.tokens", "m.profile")
     )
-    codes = {}
-    for name, most in STRATA.items():
-        top = rows.groupBy(name).agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), name).limit(most - 1)
-        codes[name] = {r[name]: i for i, r in enumerate(top.collect())}
-    return _drawn(rows, codes, targets or {}, keep, power)
-
-
-def _drawn(rows: DataFrame, codes: dict, targets: dict, keep: float, power: float) -> DataFrame:
-    sizes = [len(codes[name]) + 1 for name in STRATA]
-
-    @F.pandas_udf("int")
-    def stratum(source: pd.Series, lang: pd.Series, topic: pd.Series) -> pd.Series:
-        found = [[codes[name].get(v, len(codes[name])) for v in c] for name, c in zip(STRATA, (source, lang, topic), strict=True)]
-        return pd.Series(np.ravel_multi_index(found, sizes), dtype="int32")
-
-    coded = rows.withColumn("stratum", stratum(*STRATA))
-    tokens = np.zeros(int(np.prod(sizes)))
-    for r in coded.groupBy("stratum").agg(F.sum("tokens").alias("n")).collect():
-        tokens[r["stratum"]] = r["n"]
-    tokens = tokens.reshape(sizes)
-    shares = []
-    for axis, name in enumerate(STRATA):
-        share = flattened(tokens.sum(axis=tuple(a for a in range(len(sizes)) if a != axis)), power)
-        given = {codes[name].get(value, len(codes[name])): wanted for value, wanted in targets.get(name, {}).items()}
-        share[list(given)] = 0
-        share *= max(0.0, 1 - sum(given.values())) / max(share.sum(), 1e-9)
-        share[list(given)] = list(given.values())
-        shares.append(share / max(share.sum(), 1e-9))
-    kept = rake(tokens, shares, keep)
-    chance = np.divide(kept, tokens, out=np.zeros_like(kept), where=tokens > 0).ravel()
-
-    @F.pandas_udf("double")
-    def probability(at: pd.Series) -> pd.Series:
-        return pd.Series(chance[at.to_numpy()])
-
-    return coded.withColumn("probability", probability("stratum")).withColumn("kept", F.col("draw") < F.col("probability")).drop("stratum", "draw")
+    weights, centres = fit_topics(rows)
+
+    @F.pandas_udf("string")
+    def topic(profiles: pd.Series) -> pd.Series:
+        return pd.Series([f"topic{k}" for k in (_vectors(profiles, weights) @ centres.T).argmax(axis=1)], dtype=object)
+
+    rows = rows.select("doc", "version", "draw", "source", "lang", topic("profile").alias("topic"), "tokens")
+    cells = stored(rows.groupBy(*STRATA).agg(F.sum("tokens").cast("double").alias("tokens")))
+    shares = {name: target_shares(cells, name, (targets or {}).get(name, {}), power) for name in STRATA}
+    chances = _raked(cells, shares, keep).select(F.struct(*STRATA).alias("stratum"), (F.col("kept") / F.col("tokens")).alias("probability"))
+    found = lookup(rows.withColumn("stratum", F.struct(*STRATA)), chances, ["stratum"], "doc")
+    return found.withColumn("kept", F.col("draw") < F.col("probability")).drop("stratum", "draw")
+
+
+def _raked(cells: DataFrame, shares: dict[str, DataFrame], keep: float) -> DataFrame:
+    if np.prod([float(share.count()) for share in shares.values()]) > DENSE:
+        return rake_table(cells, shares, keep)
+    wanted = [{r["value"][0]: r["share"] for r in share.collect()} for share in shares.values()]
+    places = [{value: i for i, value in enumerate(share)} for share in wanted]
+    tokens, found = np.zeros([len(share) for share in wanted]), cells.select(*STRATA, "tokens").collect()
+    at = [tuple(place[value] for place, value in zip(places, r, strict=False)) for r in found]
+    for place, r in zip(at, found, strict=True):
+        tokens[place] = r["tokens"]
+    kept = rake(tokens, [np.array(list(share.values())) for share in wanted], keep) if found else tokens
+    schema = cells.select(*STRATA, "tokens", F.col("tokens").alias("kept")).schema
+    return cells.sparkSession.createDataFrame([(*r, float(kept[place])) for place, r in zip(at, found, strict=True)], schema)
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **plan) -> DataFrame:

@@ -60,6 +60,27 @@ def test_mixing_lowers_a_source_that_holds_most_tokens(spark):
     assert mixing.mix(docs.limit(0)).columns == docs.columns
 
 
+@pytest.mark.parametrize("dense", [mixing.DENSE, 0])
+def test_every_source_has_its_own_stratum_and_target(spark, monkeypatch, dense):
+    monkeypatch.setattr(mixing, "DENSE", dense)
+    docs = spark.range(1200).selectExpr("id AS doc_id", "'one text' AS text", "concat('s', id % 400) AS source", "'en' AS lang")
+    plan = mixing.mixing_plan(docs, {"source": {"s7": 0.001, "s399": 0.004, "absent": 0.0}}, keep=0.5).toPandas()
+    chance = plan.groupby("source")["probability"].agg(["min", "max"])
+    assert (chance["max"] - chance["min"]).max() < 1e-9
+    rest = 0.5 * 400 * 0.995 / 398
+    assert chance["min"].drop(["s7", "s399"]).to_numpy() == pytest.approx(rest, rel=1e-6)
+    assert chance["min"]["s7"] == pytest.approx(0.2, rel=1e-6) and chance["min"]["s399"] == pytest.approx(0.8, rel=1e-6)
+
+
+def test_copies_of_one_text_leave_room_for_other_topics(spark):
+    rng = np.random.default_rng(9)
+    texts = ["the same text again"] * 3000 + [" ".join(rng.choice(WORDS[k * 9 : k * 9 + 9], 30)) for k in range(4) for _ in range(10)]
+    docs = spark.createDataFrame([(i, t, "s", "en") for i, t in enumerate(texts)], "doc_id long, text string, source string, lang string")
+    topics = mixing.mixing_plan(docs).toPandas().set_index("doc")["topic"].sort_index()
+    groups = [set(topics.loc[:2999]), *(set(topics.loc[3000 + 10 * k : 3009 + 10 * k]) for k in range(4))]
+    assert len(groups[0]) == 1 and sum(map(len, groups)) == len(set.union(*groups)) >= 5
+
+
 def _shingles(text):
     words = text.lower().split()
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
