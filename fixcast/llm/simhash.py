@@ -61,14 +61,14 @@ def _bit_counts(hashed: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
-    """``doc, fp`` for every row with an id."""
+    """``doc, version, fp`` for every row with an id; the version is the text's hash."""
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
-    ids = F.col(f"`{id_col}`")
-    return docs.where(ids.isNotNull()).select(ids.alias("doc"), simhash(F.col(f"`{text_col}`")).alias("fp"))
+    ids, text = F.col(f"`{id_col}`"), F.col(f"`{text_col}`")
+    return docs.where(ids.isNotNull()).select(ids.alias("doc"), F.xxhash64(text).alias("version"), simhash(text).alias("fp"))
 
 
 def _shifted(planes: np.ndarray, words: np.ndarray, by: int) -> np.ndarray:
@@ -180,7 +180,8 @@ def candidate_rows(prints: DataFrame, radius: int) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 3
 ) -> DataFrame:
-    """``doc, fp, component`` per row: the smallest id reachable over links of ``max_bits`` or fewer."""
+    """``doc, version, fp, component, group`` per row: the smallest id reachable over links of
+    ``max_bits`` or fewer, and a fingerprint that names the group, as one id can be the smallest of several."""
     rows = stored(fingerprints(docs, id_col, text_col, shingle))
     prints = stored(rows.groupBy("fp").agg(F.min("doc").alias("least"), F.count("*").alias("n")))
     near = candidate_rows(prints, max_bits).repartition("bucket").sortWithinPartitions("bucket")
@@ -191,10 +192,12 @@ def near_duplicates(
     # a fingerprint that one row alone has needs no lookup: its component is the row itself
     shared = (
         named.where("n > 1 or component is not null").join(groups, "component", "left")
-        .select("fp", F.coalesce("first", "least").alias("first"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+        .select("fp", F.coalesce("first", "least").alias("first"), F.coalesce("component", "fp").alias("root"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     )
     salted = rows.withColumn("salt", F.pmod(F.xxhash64("doc"), F.lit(SALTS)).cast("int"))
-    return salted.join(shared, ["fp", "salt"], "left").select("doc", "fp", F.coalesce("first", "doc").alias("component"))
+    return salted.join(shared, ["fp", "salt"], "left").select(
+        "doc", "version", "fp", F.coalesce("first", "doc").alias("component"), F.coalesce("root", "fp").alias("group")
+    )
 
 
 #: Rows of one fingerprint are spread over so many join keys.
@@ -202,10 +205,23 @@ SALTS = 16
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits: int) -> DataFrame:
-    """``docs`` without the rows whose group of near duplicates holds a smaller id.
+    """One row of each group of near duplicates: of the rows with the smallest id, the text with the smallest hash.
 
     Rows without an id stay.
     """
     found = near_duplicates(docs, id_col, text_col, **limits)
-    later = found.where(F.col("doc") != F.col("component")).select(F.col("doc").alias("_later")).distinct()
-    return docs.join(later.hint("shuffle_hash"), docs[id_col] == F.col("_later"), "left_anti")
+    texts = stored(found.groupBy("doc", "version").agg(F.min("component").alias("component"), F.min("group").alias("group"), F.count("*").alias("n")))
+    heads = texts.where("doc = component")
+    several = heads.groupBy("group").agg(F.min("version").alias("first"), F.max("version").alias("last")).where("first != last")
+    others = heads.join(several, "group").where("version != first")
+    gone = texts.where("doc != component").select("doc", "version").unionByName(others.select("doc", "version"))
+    repeated = stored(heads.where("n > 1").select("doc", "version").join(others.select("doc", "version"), ["doc", "version"], "left_anti"))
+
+    def same(table: DataFrame):
+        return (docs[id_col] == table["_doc"]) & (F.xxhash64(docs[text_col]) == table["_version"])
+
+    if repeated.isEmpty():
+        gone = gone.toDF("_doc", "_version").hint("shuffle_hash")
+        return docs.join(gone, same(gone), "left_anti")
+    gone, repeated = gone.unionByName(repeated).toDF("_doc", "_version").hint("shuffle_hash"), repeated.toDF("_doc", "_version")
+    return docs.join(gone, same(gone), "left_anti").unionByName(docs.join(repeated, same(repeated), "left_semi").dropDuplicates([id_col, text_col]))

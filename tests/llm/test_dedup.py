@@ -114,6 +114,14 @@ def test_near_duplicates_keep_their_first_document(spark):
     assert simhash.near_duplicates(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_near_duplicates_are_told_apart_by_id_and_text(spark):
+    rng = np.random.default_rng(3)
+    a, b, c, d = (" ".join(rng.choice([f"w{i}" for i in range(400)], 300)) for _ in range(4))
+    rows = [(1, a), (5, a.upper()), (5, b), (7, c), (7, c), (7, c.upper()), (7, d), (8, d)]
+    kept = simhash.drop_near_duplicates(_docs(spark, [t for _, t in rows], [i for i, _ in rows])).collect()
+    assert sorted((r.doc_id, r.text.lower()) for r in kept) == sorted([(1, a), (5, b), (7, c), (7, d)])
+
+
 def test_large_buckets_are_cut_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(simhash, "BUCKET", 8)
     prints = spark.range(64).select(F.expr("shiftleft(1L, cast(id AS INT))").alias("fp"))  # all two bits apart
