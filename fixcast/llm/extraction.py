@@ -7,7 +7,8 @@ points by the share of its text that is links. The best container, widened to th
 element around it, is kept together with those siblings that read like text.
 
 Defined results: null and empty pages, and pages without text, give an empty text. Unclosed
-and stray tags, cut-off pages and unknown character references do no harm.
+and stray tags, cut-off pages and unknown character references do no harm. Only elements whose
+content is no markup, such as scripts, run to the end of the page if nothing closes them.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|svg|textarea|iframe|head)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+(?<=/)>"
+    r"|<title(?=[\s/>])[^>]*>.*?(?:</title\s*>|(?=<body\b)|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|svg|textarea|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>"
     r"|<[a-z/!?][^<>]*(?:>|\Z)",
     re.S | re.I,
@@ -34,9 +37,11 @@ INLINE = frozenset(
     "source span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base col embed hr input link meta param track".split())
+#: Elements that leave the page's head open; any other begins the body.
+HEAD_TAGS = frozenset("html head base link meta".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements and roles that hold no part of an article.
-CUT_TAGS = frozenset("nav header footer aside form button select menu dialog object canvas audio video".split())
+CUT_TAGS = frozenset("head nav header footer aside form button select menu dialog object canvas audio video".split())
 CUT_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar toolbar".split())
 #: Parts of class names and ids that mark such elements.
 CUT_NAMES = re.compile(
@@ -100,14 +105,22 @@ def _blocks(page: str) -> list[tuple[_Node, str]]:
         parts.clear()
         linked = 0
 
+    def add_text(text: str) -> None:
+        nonlocal here
+        if here.tag == "head" and text.strip():
+            here = here.parent
+        parts.append(text)
+
     for m in TOKEN.finditer(page):
         if m.start() > at:
-            parts.append(page[at : m.start()])
+            add_text(page[at : m.start()])
             linked += (m.start() - at) * in_link
         at = m.end()
         tag = (m["tag"] or "").lower()
         if not tag:
             continue
+        if here.tag == "head" and not m["end"] and tag not in HEAD_TAGS:
+            here = here.parent
         if tag in INLINE:
             in_link = not m["end"] if tag == "a" else in_link
             if tag == "br":
@@ -122,7 +135,7 @@ def _blocks(page: str) -> list[tuple[_Node, str]]:
                 here = here.parent
             here = _Node(tag, here, here.cut or _is_cut(tag, m["attrs"]))
         in_link = in_link and bool(m["end"])
-    parts.append(page[at:])
+    add_text(page[at:])
     close_block()
     return found
 

@@ -27,6 +27,9 @@ def test_the_article_is_kept_and_everything_around_it_goes():
     [
         (None, ""), ("", ""), ("<p> </p>", ""), ("just\n text", "just text"), ("<article><p>cut o&am", "cut o&am"),
         ("<p>a < b<p title='x>y'>c", "a < b\nc"), ("<script>never closed <p>x</p>", ""), ("</div></p><p>stray</p>", "stray"),
+        ("<head><title>T <b>x</title><meta a=b><body><p>no end of head</p>", "no end of head"), ("<head><link a=b><p>no body", "no body"),
+        ("<head><title>T</title> bare text", "bare text"), ("<head><title>T<body><p>no end of title", "no end of title"),
+        ("<p>a<svg/>b</p><svg a='>' /><p>c</p><svg><text>d</text></svg>", "ab\nc"),
     ],
 )
 def test_odd_pages_have_a_defined_text(page, text):
