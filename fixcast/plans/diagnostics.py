@@ -64,7 +64,8 @@ def cohort_attrition(wh: Warehouse) -> DataFrame:
 
     Every membership test is a left join of per-bug key sets (one row per bug each),
     so the plan is a chain of key-unique joins followed by one small aggregate.
-    ``pair_lost`` is always 0: a pair's representative that passes all earlier rules is kept.
+    A report that is not its pair's representative is ``pair_collapsed`` if the representative
+    is in ``bugs``, and ``pair_lost`` if an earlier rule dropped that one too.
     """
     reports = wh.reports.select(
         F.col("id").alias("bug_id"), "reporter", "current_status", "current_resolution"
@@ -77,7 +78,7 @@ def cohort_attrition(wh: Warehouse) -> DataFrame:
     closed = wh.last_resolution.where(F.col("assignee_id").isNotNull())
     members = wh.cohort_component.join(
         wh.pair_representative.select(F.col("bug_id").alias("rep_id"), *PAIR), PAIR
-    ).select("bug_id", (F.col("bug_id") == F.col("rep_id")).alias("is_rep"))
+    ).select("bug_id", "rep_id")
     flags = [
         flag(closed, "has_resolution"),
         flag(wh.latest_component, "has_component"),
@@ -87,7 +88,8 @@ def cohort_attrition(wh: Warehouse) -> DataFrame:
         flag(wh.os_at_opening, "has_opening_edit", unique=False),
         members,
     ]
-    joined = reduce(lambda acc, f: acc.join(f, "bug_id", "left"), flags, reports)
+    kept = wh.bugs("pair").select(F.col("bug_id").alias("rep_id")).distinct().withColumn("rep_kept", F.lit(True))
+    joined = reduce(lambda acc, f: acc.join(f, "bug_id", "left"), flags, reports).join(kept, "rep_id", "left")
 
     def missing(c: str) -> Column:
         return F.col(c).isNull()
@@ -101,8 +103,9 @@ def cohort_attrition(wh: Warehouse) -> DataFrame:
         .when(missing("has_assignment"), "no_assignment")
         .when(missing("has_cc"), "no_cc")
         .when(missing("has_opening_edit"), "no_opening_edit")
-        .when(~F.col("is_rep"), "pair_collapsed")
-        .otherwise("kept")
+        .when(F.col("rep_id") == F.col("bug_id"), "kept")
+        .when(F.col("rep_kept"), "pair_collapsed")
+        .otherwise("pair_lost")
     )
     counts = joined.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("bugs"))
     spark = wh.tracker.spark

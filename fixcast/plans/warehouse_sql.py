@@ -175,7 +175,7 @@ COHORT_ATTRITION_SQL = _with(
     ('no_opening_edit', 7), ('pair_collapsed', 8), ('pair_lost', 9), ('kept', 10)),
 r AS (SELECT DISTINCT ON (id) id, reporter, current_status, current_resolution FROM reports_n),
 members AS (
-  SELECT cc.bug_id, cc.bug_id = t.bug_id AS is_rep
+  SELECT cc.bug_id, t.bug_id AS rep_id
   FROM cohort_component cc JOIN pair_top t ON t.assignee_id = cc.assignee_id AND t.reporter_id = cc.reporter_id),
 labelled AS (
   SELECT CASE
@@ -187,9 +187,9 @@ labelled AS (
     WHEN r.id NOT IN (SELECT bug_id FROM assignment_count) THEN 'no_assignment'
     WHEN r.id NOT IN (SELECT bug_id FROM cc_count) THEN 'no_cc'
     WHEN r.id NOT IN (SELECT bug_id FROM os_at_opening) THEN 'no_opening_edit'
-    WHEN NOT (SELECT is_rep FROM members m WHERE m.bug_id = r.id) THEN 'pair_collapsed'
-    WHEN r.id NOT IN (SELECT bug_id FROM bugs) THEN 'pair_lost'
-    ELSE 'kept' END AS reason
+    WHEN r.id IN (SELECT bug_id FROM bugs) THEN 'kept'
+    WHEN (SELECT rep_id FROM members m WHERE m.bug_id = r.id) IN (SELECT bug_id FROM bugs) THEN 'pair_collapsed'
+    ELSE 'pair_lost' END AS reason
   FROM r)
 SELECT reasons.reason, count(labelled.reason) AS bugs
 FROM reasons LEFT JOIN labelled ON labelled.reason = reasons.reason

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fixcast import session
 from fixcast.functions import encoders
-from fixcast.plans import diagnostics, evaluation, features, jobs, models, profile
+from fixcast.plans import diagnostics, evaluation, features, history, importance, jobs, models, profile, triage
 from fixcast.sources import sinks
 from fixcast.streaming import state as stream_state
 from fixcast.plans.features import FeaturePlan
@@ -479,3 +479,71 @@ def model_scores_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = jobs.score_all(fitted, frame.where(F.col("split") == "test"))
     products = _features(spark, data_dir).rows.select("bug_id", "product").distinct()
     return evaluation.scores_by_group(preds.join(products, "bug_id"), "product")
+
+
+# -- history -------------------------------------------------------------------------------------------------
+def attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each value a report's attribute held, from when until when."""
+    return history.attribute_history(_warehouse(spark, data_dir))
+
+
+def opening_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known about each report and its reporter when it was filed."""
+    return history.opening_features(_warehouse(spark, data_dir))
+
+
+def monthly_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports per product and status at the end of every month."""
+    return history.monthly_backlog(_warehouse(spark, data_dir))
+
+
+def time_to_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the share of reports still open after so many days."""
+    return history.time_to_resolution(_warehouse(spark, data_dir))
+
+
+def workflow_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves from status to status per product, and how long reports waited for them."""
+    return history.workflow_report(_warehouse(spark, data_dir))
+
+
+def release_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports, severe ones, fixes and time to a fix per product and version."""
+    return history.release_report(_warehouse(spark, data_dir))
+
+
+def snapshot_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports whose current state contradicts their own change log."""
+    return history.snapshot_mismatches(_warehouse(spark, data_dir))
+
+
+def attribute_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each attribute known at filing says about a fix."""
+    return history.attribute_information(_warehouse(spark, data_dir))
+
+
+# -- triage ------------------------------------------------------------------------------------------------
+def _triage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return triage.triage_rows(_warehouse(spark, data_dir), session.run_dir(spark, "triage_rows"))
+
+
+def triage_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of a fix for the newest finished reports and every open one.
+
+    The open reports' scores are saved, and replace those of the last run.
+    """
+    out = session.run_dir(spark, "triage_scores")
+    scores = features.materialize(triage.triage_run(_triage_rows(spark, data_dir)), out)
+    sinks.write_tables(spark, session.job_dir(spark, "triage", data_dir), {"open_scores": scores.where("part = 'open'")})
+    return scores
+
+
+def recommend_resolvers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five likeliest resolvers of the newest finished reports and of every open one."""
+    return triage.recommend_resolvers(_triage_rows(spark, data_dir))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test accuracy that each of the six models loses without each feature."""
+    frame, store = _model_inputs(spark, data_dir)
+    return importance.feature_importance(jobs.fit_all(frame, models.Settings(), store), frame.where(F.col("split") == "test"))
