@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixcast.llm import line_dedup as lines
-from fixcast.llm import extraction, mixing, packing, simhash, sketches, top_k, warc
+from fixcast.llm import chat, extraction, mixing, packing, periodic, simhash, sketches, spelling, top_k, warc
 from fixcast.llm import toxicity as toxic
 from fixcast.llm import url_filter as urls
 from fixcast.session import shared_root
@@ -77,3 +77,31 @@ def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches among all vectors for every hundredth one."""
     return top_k.top_k(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def chat_formatting(conversations: DataFrame) -> DataFrame:
+    """What a model would read and learn of each formatted conversation, as sizes and digests."""
+    done = chat.format_conversations(conversations).select("conversation", chat.formatted(F.col("pieces")).alias("text"), chat.learned(F.col("pieces")).alias("learned"))
+    read = done.select("conversation", chat.parse(F.col("text")).alias("turns"), F.char_length("text").alias("size"), F.array_join("learned", "").alias("learned"))
+    told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        F.col("conversation").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),
+        F.char_length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), F.col("size").cast("long").alias("formatted_chars"),
+    )
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Each document's runs: how many, the one repeated most often, and digests of all of them and of the text without them."""
+    found = periodic.collapse_runs(docs.select("doc_id", "text"))
+    strength = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length")))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n"))), "")
+    start, length, period = -F.col("best.start"), F.col("best.length"), -F.col("best.period")
+    return found.withColumn("best", F.array_max(strength)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).cast("long").alias("exponent_milli"), F.sha2(listed, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Every word of the documents with the more common spelling that it stands for."""
+    return spelling.group_spellings(spelling.word_counts(docs)).select("word", "form", "root", "n", "n_near", "form_n")
