@@ -2,19 +2,23 @@
 
 Menus, headers, footers, sidebars, notices, adverts, forms, comments and hidden parts are
 cut off by element, role and class name. Each remaining paragraph earns points for its
-length and commas. They pass to its ancestors in falling shares, and a container loses
-points by the share of its text that is links. The best container, widened to the article or main
-element around it, is kept together with those siblings that read like text.
+length and commas. They pass to its ancestors, halved at every step, and a container loses
+points by the share of its text that is links. The best container is widened to the article or main
+element around it, or else while what lies beside it is not mostly links. It is kept together
+with those siblings that read like text.
 
 Defined results: null and empty pages, and pages without text, give an empty text. Unclosed
 and stray tags, cut-off pages and unknown character references do no harm. Only elements whose
-content is no markup, such as scripts, run to the end of the page if nothing closes them.
+content is no markup, such as scripts, run to the end of the page if nothing closes them. The
+time grows with the page's length only, however its tags are nested or left open.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -22,13 +26,16 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<svg\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+(?<=/)>"
+    r"|<svg\b(?:\"[^\"<]*\"|'[^'<]*'|[^'\"<>])*+(?<=/)>"
     r"|<title(?=[\s/>])[^>]*>.*?(?:</title\s*>|(?=<body\b)|\Z)"
     r"|<(?P<raw>script|style|noscript|template|svg|textarea|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>"
-    r"|<[a-z/!?][^<>]*(?:>|\Z)",
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:\"[^\"<]*\"|'[^'<]*'|[^'\"<>])*+)>"
+    r"|(?P<open><)(?=[a-z/!?])",
     re.S | re.I,
 )
+#: A tag whose quoted values may hold tags themselves, and one whose quotes are out of order.
+LONG_TAG = re.compile(r"<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>", re.I)
+BROKEN_TAG = re.compile(r"<[^<>]*>")
 ATTRIBUTE = re.compile(r"(class|id|role|style|aria-hidden|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 
 #: Elements that only style text within a block.
@@ -54,22 +61,55 @@ LAYOUT_NAMES = re.compile(r"\b(?:with|has|no|without)[_-][\w-]*", re.I)
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "cut", "score", "size", "links")
+    __slots__ = ("tag", "parent", "cut", "score", "size", "links", "kept")
 
     def __init__(self, tag: str, parent: _Node | None, cut: bool):
-        self.tag, self.parent, self.cut = tag, parent, cut
+        self.tag, self.parent, self.cut, self.kept = tag, parent, cut, False
         self.score, self.size, self.links = 0.0, 0, 0
 
-    def ancestors(self):
-        node = self
-        while node:
-            yield node
-            node = node.parent
-
     def worth(self) -> float:
         return self.score * (1 - self.links / max(1, self.size))
 
 
+class _Tags:
+    """The markup of a page, token by token.
+
+    A tag with markup in its quoted values is read up to a ``>`` outside quotes, which may not exist.
+    Such a search goes through the page in one of three states: outside quotes, in double or
+    in single ones. A quote swaps two of them, so searches never fall into step. Once one has
+    failed, every tag that starts in its state outside quotes must fail too.
+    """
+
+    def __init__(self, page: str):
+        self.page = page + ">"  # so that every tag has an end
+        self.failed: set[str] = set()  # states of the searches that failed, at ``seen``
+        self.seen = 0
+
+    def __iter__(self) -> Iterator[re.Match]:
+        at = 0
+        while m := TOKEN.search(self.page, at):
+            if m["open"]:
+                m = self._long_tag(m.start()) or BROKEN_TAG.match(self.page, m.start()) or m
+                at = m.end()
+                if m.re is TOKEN:  # a bare sign that is text
+                    continue
+            yield m
+            at = m.end()
+
+    def _long_tag(self, start: int) -> re.Match | None:
+        if self.failed:
+            for quote in re.findall("[\"']", self.page[self.seen : start]):
+                swap = {"": quote, quote: ""}
+                self.failed = {swap.get(state, state) for state in self.failed}
+        self.seen = start
+        if "" in self.failed:
+            return None
+        found = LONG_TAG.match(self.page, start)
+        if not found:
+            self.failed.add("")
+        return found
+
+
 def _is_cut(tag: str, attrs: str) -> bool:
     if tag in CUT_TAGS:
         return True
@@ -86,9 +126,13 @@ def _is_cut(tag: str, attrs: str) -> bool:
     return False
 
 
-def _blocks(page: str) -> list[tuple[_Node, str]]:
-    """The page's blocks of text with the elements they stand in, without cut parts."""
+def _blocks(page: str) -> tuple[list[_Node], list[tuple[_Node, str]]]:
+    """The page's elements, parents first, and its blocks of text with the elements they stand in.
+
+    Cut parts have no blocks.
+    """
     here = _Node("", None, False)
+    nodes, opened = [here], Counter([""])
     found: list[tuple[_Node, str]] = []
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
@@ -99,28 +143,31 @@ def _blocks(page: str) -> list[tuple[_Node, str]]:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
                 found.append((here, text))
-                for node in here.ancestors():
-                    node.size += len(text)
-                    node.links += min(linked, len(text))
+                here.size += len(text)
+                here.links += min(linked, len(text))
         parts.clear()
         linked = 0
 
-    def add_text(text: str) -> None:
+    def leave() -> None:
         nonlocal here
+        opened[here.tag] -= 1
+        here = here.parent
+
+    def add_text(text: str) -> None:
         if here.tag == "head" and text.strip():
-            here = here.parent
+            leave()
         parts.append(text)
 
-    for m in TOKEN.finditer(page):
+    for m in _Tags(page):
         if m.start() > at:
             add_text(page[at : m.start()])
             linked += (m.start() - at) * in_link
         at = m.end()
-        tag = (m["tag"] or "").lower()
+        tag = (m.groupdict().get("tag") or "").lower()
         if not tag:
             continue
         if here.tag == "head" and not m["end"] and tag not in HEAD_TAGS:
-            here = here.parent
+            leave()
         if tag in INLINE:
             in_link = not m["end"] if tag == "a" else in_link
             if tag == "br":
@@ -128,39 +175,54 @@ def _blocks(page: str) -> list[tuple[_Node, str]]:
             continue
         close_block()
         if m["end"]:
-            closed = next((n for n in here.ancestors() if n.tag == tag), None)
-            here = closed.parent if closed and closed.parent else here
+            if opened[tag]:
+                while here.tag != tag:
+                    leave()
+                leave()
         elif tag not in VOID:
             if here.tag == "p" or here.tag == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
-                here = here.parent
+                leave()
             here = _Node(tag, here, here.cut or _is_cut(tag, m["attrs"]))
+            nodes.append(here)
+            opened[tag] += 1
         in_link = in_link and bool(m["end"])
     add_text(page[at:])
     close_block()
-    return found
+    return nodes, found
+
+
+def _best(nodes: list[_Node], blocks: list[tuple[_Node, str]]) -> _Node:
+    """The element that holds the article."""
+    for node, text in blocks:
+        (node.parent or node).score += 1 + text.count(",") + min(len(text) / 100, 10)
+    for node in reversed(nodes):
+        if node.parent:
+            node.parent.score += node.score / 2
+            node.parent.size += node.size
+            node.parent.links += node.links
+    best = max(nodes, key=_Node.worth)
+    article, above = None, best
+    while above:
+        article = above if above.tag in ("main", "article") else article
+        above = above.parent
+    if article:
+        return article
+    while best.parent and best.parent.links - best.links <= (best.parent.size - best.size) / 2:
+        best = best.parent
+    return best
 
 
 def main_text(page: str | None) -> str:
     """The article of an HTML page, one line per block."""
-    blocks = _blocks(page or "")
+    nodes, blocks = _blocks(page or "")
     if not blocks:
         return ""
-    for node, text in blocks:
-        points = 1 + text.count(",") + min(len(text) / 100, 10)
-        for depth, above in enumerate(node.parent.ancestors() if node.parent else [node]):
-            above.score += points / (depth + 1)
-    best = max(dict.fromkeys(a for node, _ in blocks for a in (node.parent or node).ancestors()), key=_Node.worth)
-    best = next((n for n in reversed(list(best.ancestors())) if n.tag in ("main", "article")), best)
-
-    def kept(node: _Node) -> bool:
-        for above in node.ancestors():
-            if above is best:
-                return True
-            if above.parent is best.parent:  # a sibling stays if it reads like text
-                return above.links < 0.3 * above.size and (above.worth() >= 0.2 * best.worth() or above.tag in HEADINGS | {"p"})
-        return False
-
-    return "\n".join(text for node, text in blocks if kept(node))
+    best = _best(nodes, blocks)
+    for node in nodes:
+        # a sibling stays if it reads like text
+        reads = node.parent is best.parent and node.links < 0.3 * node.size and (node.worth() >= 0.2 * best.worth() or node.tag in HEADINGS | {"p"})
+        node.kept = node is best or reads or bool(node.parent and node.parent.kept)
+    return "\n".join(text for node, text in blocks if node.kept)
 
 
 def extract(page: Column) -> Column:

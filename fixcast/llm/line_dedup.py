@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fixcast.llm.text import ASCII_SPACE, ascii_lower, stored
+from fixcast.llm.text import ASCII_SPACE, ascii_lower, free_name, stored
 
 #: A key with at least this share of the sampled lines is counted apart.
 HEAVY_SHARE = 0.001
@@ -106,23 +106,24 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", t
 
     The bitmaps are the small side and are hashed in memory; the texts stream past.
     """
+    row_name, drop_name = free_name(docs, "_row"), free_name(docs, "_drop")
     last = F.array_max(F.map_keys("dropped"))
     words = F.transform(F.sequence(F.lit(0), last), lambda w: F.coalesce(F.element_at("dropped", w), F.lit(0).cast("long")))
-    flat = bitmaps.select(F.struct("doc", "version").alias("_row"), F.struct("n_dropped", words.alias("words")).alias("_drop"))
+    flat = bitmaps.select(F.struct("doc", "version").alias(row_name), F.struct("n_dropped", words.alias("words")).alias(drop_name))
     text = F.col(f"`{text_col}`")
     row = F.struct(F.col(f"`{id_col}`").alias("doc"), F.xxhash64(text).alias("version"))
 
     def stays(_, pos):
-        bits = F.coalesce(F.get(F.col("_drop.words"), F.shiftright(pos, 6)), F.lit(0).cast("long"))
+        bits = F.coalesce(F.get(F.col(drop_name)["words"], F.shiftright(pos, 6)), F.lit(0).cast("long"))
         return F.getbit(bits, pos.bitwiseAND(F.lit(63))) == 0
 
     rest = F.array_join(F.filter(_lines(text), stays), "\n")
     counts = F.struct(
         F.size(_lines(text)).cast("long").alias("n_lines"),
-        F.coalesce(F.col("_drop.n_dropped"), F.lit(0).cast("long")).alias("n_dropped"),
+        F.coalesce(F.col(drop_name)["n_dropped"], F.lit(0).cast("long")).alias("n_dropped"),
     )
-    joined = docs.withColumn("_row", row).join(flat.hint("shuffle_hash"), "_row", "left")
-    kept = [F.when(F.col("_drop").isNull(), text).otherwise(rest).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
+    joined = docs.withColumn(row_name, row).join(flat.hint("shuffle_hash"), row_name, "left")
+    kept = [F.when(F.col(drop_name).isNull(), text).otherwise(rest).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
     return joined.select(*kept, counts.alias("_lines"))
 
 

@@ -9,7 +9,8 @@ memory, and those of more than ``DENSE`` cells as a Spark table, with the same r
 Topics are clusters of word profiles, fitted by k-means on all texts.
 
 Defined results: null is a value like any other. A document's draw depends on its id and
-text alone, so repeated rows stay or go together. Texts without words count one token.
+text alone, so repeated rows stay or go together. Texts without words count one token,
+the one that ends every text.
 Targets for values that no document has are left out, and the others scaled to a sum of one.
 """
 
@@ -18,6 +19,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fixcast.llm.joins import lookup
+from fixcast.llm.packing import REMEMBERED, WordTokenizer, default_tokenizer
 from fixcast.llm.text import stored
 
 STRATA = ("source", "lang", "topic")
@@ -35,15 +38,36 @@ DENSE = 1 << 20
 ENTRY = np.dtype([("at", "<u2"), ("used", "<f2")])
 
 
-def _profile(text: str | None) -> bytes:
-    """How often ``text`` uses words, by hash, damped."""
-    x = np.zeros(PROFILE)
-    for word, n in Counter((text or "").lower().split()).items():
-        x[zlib.crc32(word.encode()) % PROFILE] += n
-    at = np.flatnonzero(x)
-    entries = np.empty(len(at), ENTRY)
-    entries["at"], entries["used"] = at, np.sqrt(x[at])
-    return entries.tobytes()
+class _Words:
+    """The words a Python worker has met: their place in a profile and their number of tokens."""
+
+    def __init__(self, tokenizer: str):
+        self.tokenizer = WordTokenizer(tokenizer)
+        self.known: dict[str, tuple[int, int]] = {}
+
+    def measure(self, text: str | None) -> tuple[int, bytes]:
+        """Tokens of ``text`` with the one that ends it, and its profile: how often it uses words, damped."""
+        used = Counter((text or "").split())
+        new = [word for word in used if word not in self.known]
+        if new:
+            if len(self.known) + len(new) > REMEMBERED:
+                self.known.clear()
+                new = list(used)
+            lengths = [len(ids) // 4 for ids in self.tokenizer.encode([word.encode() for word in new])]
+            self.tokenizer.known.clear()
+            self.known.update((w, (zlib.crc32(w.lower().encode()) % PROFILE, n)) for w, n in zip(new, lengths, strict=True))
+        met = np.array([self.known[word] for word in used], np.int64).reshape(-1, 2)
+        times = np.fromiter(used.values(), np.int64, len(used))
+        x = np.bincount(met[:, 0], times, PROFILE)
+        at = np.flatnonzero(x)
+        entries = np.empty(len(at), ENTRY)
+        entries["at"], entries["used"] = at, np.sqrt(x[at])
+        return int(met[:, 1] @ times) + 1, entries.tobytes()
+
+
+@lru_cache(maxsize=1)
+def _words(tokenizer: str) -> _Words:
+    return _Words(tokenizer)
 
 
 def _vectors(profiles: pd.Series, weights: np.ndarray) -> np.ndarray:
@@ -167,17 +191,19 @@ def mixing_plan(
     power: float = 0.8,
     id_col: str = "doc_id",
     text_col: str = "text",
+    tokenizer: str | None = None,
 ) -> DataFrame:
     """One row per document: its strata, tokens, probability to stay, and whether it does.
 
     ``targets`` gives shares by value for ``source``, ``lang`` or ``topic``. Values without
     a target divide the rest by their present shares, flattened by ``power``. ``keep`` is the
-    share of all tokens to keep.
+    share of all tokens to keep. ``tokenizer`` is a file as for ``packing.pack``.
     """
+    tokenizer = tokenizer or default_tokenizer()
 
     @F.pandas_udf("tokens long, profile binary")
     def measured(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame({"tokens": [max(1, len((t or "").split())) for t in texts], "profile": [_profile(t) for t in texts]})
+        return pd.DataFrame([_words(tokenizer).measure(t) for t in texts], columns=["tokens", "profile"])
 
     text = F.col(f"`{text_col}`")
     draw = F.pmod(F.xxhash64(F.lit("mix"), F.col(f"`{id_col}`"), text), F.lit(1 << 40)) / F.lit(1 << 40)
@@ -218,4 +244,4 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **plan)
     kept = mixing_plan(docs, id_col=id_col, text_col=text_col, **plan).where("kept")
     kept = kept.select(F.struct("doc", "version").alias("_kept")).distinct().hint("shuffle_hash")
     row = F.struct(F.col(f"`{id_col}`").alias("doc"), F.xxhash64(F.col(f"`{text_col}`")).alias("version"))
-    return docs.withColumn("_row", row).join(kept, F.col("_row") == F.col("_kept"), "left_semi").drop("_row")
+    return docs.join(kept, row == kept["_kept"], "left_semi")

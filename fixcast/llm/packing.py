@@ -98,6 +98,11 @@ class WordTokenizer:
             self.known.update((w, ids[a:b]) for w, a, b in zip(rest, [0, *ends[:-1]], ends, strict=True))
 
 
+def default_tokenizer() -> str:
+    """The word BPE in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 @lru_cache(maxsize=1)
 def _tokenizer(path: str) -> WordTokenizer:
     """The worker's own tokenizer, with the words it has met."""
@@ -195,7 +200,7 @@ def pack(
 
     ``tokenizer`` is a tokenizers JSON file, by default the word BPE in ``TOKENIZER_DIR``.
     """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = tokenizer or default_tokenizer()
     pieces = stored(token_pieces(docs, tokenizer, capacity, id_col, text_col, keep_ids))
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = best_fit(counts, capacity)

@@ -16,6 +16,13 @@ def ascii_lower(c: Column) -> Column:
     return F.translate(c, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores after it as ``df`` needs to tell it from its own columns."""
+    while name.lower() in (c.lower() for c in df.columns):
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the session's shared checkpoint folder."""
     from fixcast.session import ensure_checkpoint_dir

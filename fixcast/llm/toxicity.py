@@ -16,6 +16,7 @@ Without usable labels, only the insult list marks a text.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -25,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fixcast.llm.sketches import sketch
+from fixcast.llm.sketches import resemblance, sketch
 
 #: Common English insults, one voter from the start.
 INSULTS = frozenset(
@@ -95,17 +96,40 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"), lambda w: w != ""))
 
 
-def mine_terms(labelled: DataFrame) -> dict[str, int]:
-    """Terms of ``text, toxic`` rows that mark toxic texts, strongest voters first."""
+def one_of_each(labelled: DataFrame, alike: float = 0.8) -> DataFrame:
+    """``toxic, sketch, text``: labelled texts, and only the longest of those that are near copies.
+
+    Near copies mostly share the least of their shingles' hashes, called ``sketch`` here. Other texts that
+    share it, say by a common passage, all stay: texts are merged if they are at least ``alike``.
+    """
 
     @F.pandas_udf("long")
     def least_shingle(texts: pd.Series) -> pd.Series:
         return pd.Series([int(s[0]) if len(s := sketch(t, 1)) else 0 for t in texts], dtype="int64")
 
-    # near copies mostly share the least of their shingles' hashes
-    text = F.col("text")
-    words = labelled.select(F.col("toxic").cast("int").alias("toxic"), least_shingle(text).alias("sketch"), _words(text).alias("words"))
-    words = words.groupBy("sketch", "toxic").agg(F.max_by("words", F.size("words")).alias("words"))
+    def distinct(rows: pd.DataFrame) -> pd.DataFrame:
+        rows, seen, kept = rows.sort_values("text", key=lambda t: -t.str.len(), kind="stable"), [], []
+        for i, text in enumerate(rows["text"]):
+            hashes = sketch(text)
+            if all(resemblance(hashes, other) < alike for other in seen):
+                seen.append(hashes)
+                # each text left counts by itself from here on
+                kept.append((i, hash_number(text)))
+        return rows.iloc[[i for i, _ in kept]].assign(sketch=[h for _, h in kept])
+
+    texts = labelled.select(F.col("toxic").cast("int").alias("toxic"), F.coalesce("text", F.lit("")).alias("text"))
+    marked = texts.distinct().withColumn("sketch", least_shingle("text"))
+    return marked.groupBy("sketch", "toxic").applyInPandas(distinct, marked.schema)
+
+
+def hash_number(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
+
+
+def mine_terms(labelled: DataFrame) -> dict[str, int]:
+    """Terms of ``text, toxic`` rows that mark toxic texts, strongest voters first."""
+
+    words = one_of_each(labelled).select("toxic", "sketch", _words(F.col("text")).alias("words"))
     total = words.groupBy("toxic").agg(F.sum(F.size("words")).alias("n")).toPandas().set_index("toxic")["n"]
     toxic, clean = int(total.get(1, 0)), int(total.get(0, 0))
     if not toxic or not clean:

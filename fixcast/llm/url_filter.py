@@ -8,7 +8,8 @@ Blocked examples alone say nothing of other segments: without allowed ones besid
 segments with blocked examples keep their names.
 Templates of one branch are compared in the same way. Where their shares do not differ, the
 branch's share holds for all of them, with or without examples of their own. A template
-is rejected when its smoothed share of blocked examples is at least ``REJECT``.
+is rejected when its smoothed share of blocked examples is at least ``REJECT``. Paths may be
+of any depth; the tree is only looked at where some path parts from another.
 
 Defined results: a null address or one without ``://`` has an empty host and path. Such
 addresses, and templates without labelled examples in their branch, are allowed. Rows are never merged.
@@ -23,8 +24,6 @@ from pyspark.sql import functions as F
 
 from fixcast.llm.text import ascii_lower, stored
 
-#: Depth of the tree; what lies deeper is one last segment.
-DEPTH = 6
 #: Made-up examples with the overall share of blocked ones, added to each template's own.
 SMOOTHING = 4.0
 REJECT = 0.7
@@ -84,9 +83,11 @@ def path_templates(urls: DataFrame, verdict_col: str | None = None) -> DataFrame
     shapes = urls.groupBy("host", path_shape(F.col("path")).alias("shape")).agg(
         F.count(verdict).alias("n"), F.count_if(verdict == "block").alias("blocked")
     )
-    rows = stored(shapes.withColumn("rest", F.split("shape", "/", DEPTH)).withColumn("template", F.lit("")))
-    deepest = rows.agg(F.max(F.size("rest"))).first()[0] or 0
-    for level in reversed(range(deepest)):
+    rows = stored(shapes.withColumn("rest", F.split("shape", "/")).withColumn("template", F.lit("")))
+    upto = None
+    for level in _forks(rows):
+        rows = rows.withColumn("template", F.concat(_names(level + 1, upto), "template"))
+        upto = level
         # the hash of the segments above stands for them
         placed = rows.withColumn("above", F.xxhash64(F.slice("rest", 1, level))).withColumn("segment", F.get("rest", F.lit(level)))
         # the chance that two subtrees have the same smallest hash is the share of paths they have in common
@@ -101,7 +102,20 @@ def path_templates(urls: DataFrame, verdict_col: str | None = None) -> DataFrame
             placed.join(merged, ["host", "above", "segment"], "left")
             .select("host", "shape", "n", "blocked", "rest", F.when(F.col("segment").isNull(), F.col("template")).otherwise(grown).alias("template"))
         )
-    return rows.drop("rest")
+    return rows.withColumn("template", F.concat(_names(0, upto), "template")).drop("rest")
+
+
+def _forks(rows: DataFrame) -> list[int]:
+    """The levels, deepest first, at which a host has paths that part from one another."""
+    steps = rows.select("host", "rest", F.posexplode("rest").alias("level", "segment"))
+    steps = steps.groupBy("host", "level", F.expr("xxhash64(slice(rest, 1, level))")).agg(F.min("segment").alias("a"), F.max("segment").alias("b"))
+    return sorted((r[0] for r in steps.where("a <> b").select("level").distinct().collect()), reverse=True)
+
+
+def _names(level: int, upto: int | None) -> Column:
+    """The segments from ``level`` to before ``upto``, or to the end, as they are."""
+    part = F.slice("rest", level + 1, F.greatest(F.size("rest") - level, F.lit(0)) if upto is None else F.lit(upto - level))
+    return F.when(F.size(part) > 0, F.concat(F.lit("/"), F.array_join(part, "/"))).otherwise("")
 
 
 def templates(urls: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fixcast.llm import components, line_dedup, simhash
 
 SHARED = "A line that many documents share"
-SCHEMA = "doc_id long, text string, source string, h1 int, pos int"  # the last two clash with the operator's own names
+SCHEMA = "doc_id long, text string, source string, _row int, _drop int"  # the last two clash with the operator's own names
 
 
 def _docs(spark, texts, ids=None):

@@ -40,6 +40,23 @@ def test_without_labels_only_plain_insults_count(spark):
     assert bad > 0.5 > good
 
 
+def test_only_near_copies_are_merged_before_terms_are_mined(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    monkeypatch.setattr(toxicity, "sketch", lambda text, k=256: sketches.sketch(text, k) if k > 1 else np.zeros(1))  # all share one hash
+    base = _text(rng, 200)
+    texts = [base, f"{base} more", _text(rng, 150), _text(rng, 100), _text(rng, 50), None, None]
+    kept = toxicity.one_of_each(spark.createDataFrame([(t, 1) for t in texts], "text string, toxic int")).collect()
+    assert sorted(r["text"] for r in kept) == sorted([f"{base} more", *texts[2:5], ""])
+
+
+def test_documents_are_weighed_by_their_tokens(spark):
+    texts = ["Ein sehr langes Wort: Donaudampfschifffahrt, nicht wahr?", "plain words, and more", None, " ", "ÀÉ <|x|> 日本語のテキスト"]
+    docs = spark.createDataFrame([(i, t, "s", "l") for i, t in enumerate(texts)], "doc_id long, text string, source string, lang string")
+    tokenizer = packing.WordTokenizer(packing.default_tokenizer()).tokenizer
+    got = {r["doc"]: r["tokens"] for r in mixing.mixing_plan(docs).collect()}
+    assert got == {i: len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1 for i, t in enumerate(texts)}
+
+
 def test_raking_meets_reachable_targets_and_never_keeps_more_than_there_is():
     tokens = np.array([[600.0, 200.0], [100.0, 100.0]])
     targets = [np.array([0.6, 0.4]), np.array([0.5, 0.5])]

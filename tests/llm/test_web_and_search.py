@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -43,6 +44,30 @@ def test_very_deep_and_very_long_pages_are_extracted(spark):
     assert rows[0][1] == "deep down" and rows[1][1].count("\n") == 19_999
 
 
+def test_an_introduction_beside_the_body_stays():
+    body = "<p>" + "A long sentence, with a comma. " * 9 + "</p>"
+    page = f"<body><div><a href=1>One</a> <a href=2>Two</a></div><div><div>First, in short.</div><div><div>{body * 3}</div></div></div></body>"
+    assert main_text(page).startswith("First, in short.\nA long sentence,")
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", "<div>x", "<a x=\"", "<a x=\">", "<a x=\"'<b y='>\" ", "<script ", "<svg \"></svg>", "<a title='x\"><i "])
+def test_time_grows_with_length_only(part):
+    def took(n: int) -> float:
+        start = time.process_time()
+        main_text(part * n + "<p>text</p>")
+        return time.process_time() - start
+
+    took(1000)
+    assert took(80_000) < 0.5 + 40 * took(8_000)
+
+
+def test_paths_of_any_depth_are_generalised(spark):
+    names = "anna bert carl dora emil fritz gerda".split()
+    rows = [("h", f"/a/b/c/d/e/f/g/h/{n}/end") for n in names] + [("h", "/a/" + "x/" * 3000)]
+    found = {r["template"] for r in url_filter.templates(spark.createDataFrame(rows, "host string, path string")).collect()}
+    assert found == {"/a/b/c/d/e/f/g/h/*/end", "/a" + "/x" * 3000}
+
+
 def test_rules_and_learned_templates_decide_on_addresses(spark):
     urls = {
         1: ("http://EXAMPLE.com/en/5?q", "example.com", "/en/5", "example.com/en/", "block"),
@@ -134,3 +159,14 @@ def test_search_equals_brute_force_with_ties_and_odd_rows(spark, monkeypatch):
 def test_integer_products_stay_exact_for_large_components():
     x = np.array([[2.0**40 + 1, 3.0]])
     assert top_k._exact(x, np.array([[2.0**20, 1.0]]))[0, 0] == (2**40 + 1) * 2**20 + 3
+
+
+def test_large_ids_and_the_payloads_of_revisits_come_back(spark, tmp_path):
+    first = 2**60 + 1
+    pages = [(first, "a", "x" * 200), (first + 1, "b", "x" * 200), (first + 2, "c", None), (first + 3, None, "é\r\n\r\n" * 50), (first + 3, None, "x" * 200)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    warc.write_archives(table, f"{tmp_path}/w")
+    refers = {r.refers_to for r in warc.read_archives(spark, f"{tmp_path}/w").where("record_type = 'revisit'").collect()}
+    assert refers == {first}
+    back = sorted(tuple(r) for r in warc.restore(spark, f"{tmp_path}/w").collect())
+    assert back == sorted((i, u or "", p or "") for i, u, p in pages)
