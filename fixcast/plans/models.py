@@ -10,8 +10,8 @@ prediction)``; the SVM adds its ``margin``.
   (mean loss + regParam/2 |w|^2) with ``regParam = 1 / (C n)`` is the same problem.
 - ``random_forest``: 1000 bootstrapped Gini trees of depth at most 15, three
   candidate features per split; see ``fixcast.plans.trees``.
-- ``gradient_boosting``: 1000 log-loss stages of depth at most 6, rate 0.1, fitted on a
-  bounded sample of the training rows; see ``fixcast.plans.trees``.
+- ``gradient_boosting``: 1000 log-loss stages of depth at most 6, rate 0.1, grown in
+  groups of training rows; see ``fixcast.plans.trees``.
 - ``rbf_svm``: a soft-margin SVM with kernel ``exp(-gamma |x - x'|^2)``, approximated
   by random Fourier features (Rahimi and Recht, 2007), one matrix product per batch, and a
   linear SVM on them, ``regParam = 1 / (C n)``. Its probability is Platt's sigmoid
@@ -60,8 +60,10 @@ MODEL_NAMES = (
     "neural_network",
 )
 SEED = 29
+#: Bytes of mapped features in a partition that is passed over many times.
+PASS_BYTES = 8 << 20
 #: Part of a stored model's key; raise it when a fit changes, so that old models aren't reused.
-FIT_VERSION = 2
+FIT_VERSION = 3
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,10 @@ class BoostingSettings:
     max_depth: int = 6
     learning_rate: float = 0.1
     max_bins: int = 32
-    sample_rows: int = 50_000  # training rows drawn for the fit, about
+    # Groups of about this many training rows boost side by side. Beyond ``most_groups`` they grow.
+    group_rows: int = 5_000
+    most_groups: int = 64
+    sample_rows: int = 50_000  # training rows in a group at most, about
     seed: int = SEED
 
 
@@ -98,8 +103,9 @@ class SvmSettings:
     C: float = 0.8
     gamma: float | None = None  # None: 1 / number of features
     components: int = 256
-    max_iter: int = 300
-    tol: float = 1e-6
+    # Each iteration is a pass over the rows. Further ones did not change the accuracy.
+    max_iter: int = 60
+    tol: float = 1e-4
     calibration_share: int = 5  # one training row in this many calibrates the sigmoid
     seed: int = SEED
 
@@ -325,7 +331,7 @@ def _fit_network(train: DataFrame, settings: network.NetworkSettings) -> np.ndar
             F.col("label").cast("double").alias("label"),
             F.array(*[F.col(f).cast("double") for f in FEATURES]).alias("features"),
         )
-        .repartition(settings.workers, "bug_id")
+        .repartition(settings.workers(train.count()), "bug_id")
         .sortWithinPartitions("bug_id")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
@@ -400,7 +406,9 @@ def fit(
             slope, intercept = spark.read.parquet(f"{found}/platt").first()
             return KernelSvm(name, fourier, model, float(slope), float(intercept))
         fourier = FourierMap.draw(svm, len(FEATURES))
-        data = fourier.apply(train).select("bug_id", "label", "rff").persist(StorageLevel.MEMORY_AND_DISK)
+        # few full partitions, as every iteration pays for each of them
+        parts = train.count() * svm.components * 8 // PASS_BYTES + 1
+        data = fourier.apply(train.repartition(parts, "bug_id")).select("bug_id", "label", "rff").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             held = F.pmod(F.xxhash64(F.col("bug_id"), F.lit(svm.seed)), F.lit(svm.calibration_share)) == 0
             fit_rows, cal_rows = data.where(~held), data.where(held)

@@ -16,6 +16,7 @@ value, so workers need nothing but NumPy and pandas installed.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -38,9 +39,15 @@ class NetworkSettings:
     rho: float = 0.9
     epsilon: float = 1e-7
     seed: int = 29
-    # Partitions of the training rows, whatever their number: each epoch ends with one
-    # averaging step over them.
-    workers: int = 4
+    first_rows: int = 1024
+
+    def workers(self, rows: int) -> int:
+        """Partitions of the training rows, whose weights are averaged after every epoch.
+
+        They grow with the square root of the rows: twice the workers have twice the rows each,
+        so that no worker has too few steps between two averages.
+        """
+        return max(1, math.ceil(math.sqrt(rows / self.first_rows)))
 
 
 def layer_shapes(n_in: int, hidden: tuple[int, ...]) -> list[tuple[int, int]]:

@@ -4,11 +4,13 @@ Trees grow level by level: one pass over a task's rows fills the histograms of a
 nodes, and each node takes the split with the largest gain. Nothing but finished trees
 leaves a task.
 
-- The forest's trees are dealt out in groups. Each group draws its own rows, at most
-  about ``group_rows`` of them, so together the groups cover all rows however many there are, and
-  each tree bootstraps its group's rows. With fewer rows, every group has all of them.
-- Boosting is sequential, so its stages are grown in one task, on at most about ``sample_rows``
-  rows drawn by the hash of their id.
+- The forest's trees are dealt out in groups of about ``group_rows`` training rows each. Every row
+  has a home group, and further groups draw it by chance, so all rows are used as long as a group
+  per tree can hold them: up to ``trees * group_rows``. Beyond that the groups are samples. Each
+  tree bootstraps its group's rows. With fewer rows, every group has all of them.
+- Boosting is sequential, so the rows are dealt out to groups too. Each group grows all stages on
+  its own rows, and a row's log-odds are the mean over the groups. More rows give more groups, up
+  to ``most_groups``, and then larger ones, up to ``sample_rows``.
 """
 
 from __future__ import annotations
@@ -122,7 +124,7 @@ def boost(x: np.ndarray, y: np.ndarray, settings: dict) -> Iterator[np.ndarray]:
         tree = grow(bins, rows, y - p, p * (1 - p), settings["max_depth"], x.shape[1], rng, ridge=1.0)
         tree["value"] *= settings["learning_rate"]
         odds += values(tree, x)
-        yield tree
+        yield tree.copy()
 
 
 def _rows(train: DataFrame) -> DataFrame:
@@ -136,8 +138,9 @@ def _arrays(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_forest(train: DataFrame, settings: dict) -> DataFrame:
     """``tree int, nodes binary`` of every tree."""
-    groups = min(settings["groups"], settings["trees"])
-    share = min(1.0, settings["group_rows"] / max(1, train.count()))
+    n = max(1, train.count())
+    groups = min(settings["trees"], max(settings["groups"], -(-n // settings["group_rows"])))
+    share = min(1.0, settings["group_rows"] / n)
 
     def grown(rows: pd.DataFrame) -> pd.DataFrame:
         group = int(rows["tree_group"].iloc[0])
@@ -152,19 +155,26 @@ def fit_forest(train: DataFrame, settings: dict) -> DataFrame:
 
     dealt = _rows(train).withColumn("tree_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     draw = F.pmod(F.xxhash64("bug_id", "tree_group", F.lit(settings["seed"])), F.lit(1 << 30)) / F.lit(1 << 30)
-    return dealt.where(draw < share).groupBy("tree_group").applyInPandas(grown, "tree int, nodes binary")
+    home = F.pmod(F.xxhash64("bug_id"), F.lit(groups)) == F.col("tree_group")
+    return dealt.where((draw < share) | home & F.lit(n <= groups * settings["group_rows"])).groupBy("tree_group").applyInPandas(grown, "tree int, nodes binary")
 
 
 def fit_boosting(train: DataFrame, settings: dict) -> DataFrame:
-    """``tree int, nodes binary`` of every stage."""
-    share = min(1.0, settings["sample_rows"] / max(1, train.count()))
+    """``tree int, nodes binary`` of every stage of every group."""
+    n = max(1, train.count())
+    groups = min(settings["most_groups"], -(-n // settings["group_rows"]))
+    share = min(1.0, groups * settings["sample_rows"] / n)
 
     def grown(rows: pd.DataFrame) -> pd.DataFrame:
-        trees = boost(*_arrays(rows), settings)
-        return pd.DataFrame([(i, t.tobytes()) for i, t in enumerate(trees)], columns=["tree", "nodes"])
+        first, out = int(rows["tree_group"].iloc[0]) * (settings["stages"] + 1), []
+        for i, tree in enumerate(boost(*_arrays(rows), settings)):
+            tree["value"] /= groups  # the sum over all groups' trees is the mean of their log-odds
+            out.append((first + i, tree.tobytes()))
+        return pd.DataFrame(out, columns=["tree", "nodes"])
 
     draw = F.pmod(F.xxhash64("bug_id", F.lit(settings["seed"])), F.lit(1 << 30)) / F.lit(1 << 30)
-    return _rows(train).where(draw < share).groupBy().applyInPandas(grown, "tree int, nodes binary")
+    dealt = _rows(train).where(draw < share).withColumn("tree_group", F.pmod(F.xxhash64("bug_id"), F.lit(groups)))
+    return dealt.groupBy("tree_group").applyInPandas(grown, "tree int, nodes binary")
 
 
 def score_function(packed, boosted: bool):

@@ -14,7 +14,7 @@ SMALL = models.Settings(
     random_forest=models.ForestSettings(trees=20, max_depth=6),
     gradient_boosting=models.BoostingSettings(stages=20, max_depth=3),
     rbf_svm=models.SvmSettings(components=64, max_iter=50),
-    neural_network=network.NetworkSettings(epochs=5, workers=2),
+    neural_network=network.NetworkSettings(epochs=5),
 )
 
 

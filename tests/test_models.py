@@ -92,7 +92,7 @@ def test_kernel_svm_and_its_calibration_solve_xor(spark):
 def test_network_solves_xor_with_several_partitions(spark):
     x, y = _xor(2000)
     frame = _frame(spark, x, y)
-    settings = models.Settings(neural_network=network.NetworkSettings(workers=4))
+    settings = models.Settings(neural_network=network.NetworkSettings())
     fitted = models.fit("neural_network", frame, settings)
     assert _accuracy(fitted.score(frame.where(F.col("split") == "test"))) > 0.9
 
@@ -160,3 +160,15 @@ def test_rows_stay_cached_until_the_last_fit(spark, monkeypatch):
     monkeypatch.setattr(models, "fit", fit)
     assert set(jobs.fit_all(frame, models.Settings(), None)) == set(models.MODEL_NAMES)
     assert all(cached.values())
+
+
+def test_fits_spread_over_more_tasks_as_rows_grow(spark):
+    assert [network.NetworkSettings().workers(n) for n in (0, 1024, 1025, 10**6, 10**9)] == [1, 1, 2, 32, 989]
+    rng = np.random.default_rng(4)
+    rows = [(i, float(i % 2), *map(float, rng.normal(i % 2, 1, len(FEATURES)))) for i in range(900)]
+    train = spark.createDataFrame(rows, ["bug_id", "label", *FEATURES])
+    boosted = trees.fit_boosting(train, {"stages": 5, "max_depth": 3, "max_bins": 8, "learning_rate": 0.3, "seed": 1, "group_rows": 300, "most_groups": 64, "sample_rows": 10**6})
+    grown = [np.frombuffer(r["nodes"], trees.NODE) for r in boosted.collect()]
+    assert len(grown) == 3 * 6
+    x, y = np.array([r[2:] for r in rows], np.float32), np.array([r[1] for r in rows])
+    assert ((sum(trees.values(t, x) for t in grown) > 0) == y).mean() > 0.9
