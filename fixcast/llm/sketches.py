@@ -13,15 +13,19 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 K, SHINGLE, BITS = 256, 5, 48
+#: Text compared in one task, about.
+RANGE_BYTES = 64 << 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -80,6 +84,38 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return docs.select(F.col(f"`{id_col}`").alias("doc"), printed(F.col(f"`{text_col}`")).alias("fingerprint"))
 
 
+def merge_fingerprints(rows: DataFrame, key: str, fingerprint_col: str = "fingerprint") -> DataFrame:
+    """``key, texts, fingerprint``: the fingerprint of all texts of each key together.
+
+    Fingerprints are merged in two steps, each over about the square root of the largest
+    group, so a key may hold most rows. Null is a key like any other.
+    """
+
+    @F.pandas_udf("string")
+    def merged(lists: pd.Series) -> pd.Series:
+        return lists.map(lambda texts: to_text(reduce(merge, map(from_text, texts), np.empty(0, np.uint64))))
+
+    name, key_col = F.col(f"`{fingerprint_col}`").alias("fingerprint"), F.col(f"`{key}`")
+    largest = rows.groupBy(key_col).count().agg(F.max("count")).first()[0] or 1
+    share = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(math.isqrt(largest) + 1))
+    parts = rows.select(key_col, name, share.alias("_share")).groupBy(key_col, "_share").agg(F.count("*").alias("texts"), F.collect_list("fingerprint").alias("all"))
+    whole = parts.select(key_col, "texts", merged("all").alias("part")).groupBy(key_col).agg(F.sum("texts").alias("texts"), F.collect_list("part").alias("all"))
+    return whole.select(key_col, "texts", merged("all").alias("fingerprint"))
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """What two fingerprints tell: ``resemblance``, ``containment`` of the first in the second, and ``distinct``
+    shingles of the first. Null if one is null."""
+
+    @F.pandas_udf("resemblance double, containment double, distinct double")
+    def compared(left: pd.Series, right: pd.Series) -> pd.DataFrame:
+        pairs = [(from_text(x), from_text(y)) if x is not None and y is not None else None for x, y in zip(left, right, strict=True)]
+        found = [(resemblance(*p), containment(*p), distinct(p[0])) if p else (None,) * 3 for p in pairs]
+        return pd.DataFrame(found, columns=["resemblance", "containment", "distinct"], dtype="float64")
+
+    return compared(a, b)
+
+
 def with_next(docs: DataFrame, parts: int) -> DataFrame:
     """``doc, text, part, last``, dealt so that each row meets the one with the next larger id.
 
@@ -143,6 +179,7 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Rows without an id are left out.
     """
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc"), F.col(f"`{text_col}`").alias("text")).where("doc is not null")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // RANGE_BYTES)
     kinds = ["long", "long", "string", "string", "string", "double", "double"]
     return with_next(rows, parts).mapInPandas(_edited, ", ".join(map(" ".join, zip(COMPARED, kinds, strict=True))))

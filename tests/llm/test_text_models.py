@@ -177,3 +177,32 @@ def test_packing_returns_every_token_once(spark):
     assert not rows.duplicated(["sequence_id", "offset"]).any() and rows["doc_id"].isna().sum() == 1
     assert rows[rows["doc_id"].isin([4, 5])]["length"].tolist() == [1, 1]
     assert packing.pack(docs.limit(0)).count() == 0
+
+
+def test_merged_fingerprints_tell_of_all_texts_of_a_key(spark):
+    rng = np.random.default_rng(6)
+    texts = [_text(rng, 40) for _ in range(60)]
+    rows = [(i, t, None if i % 3 else "a") for i, t in enumerate(texts)] + [(99, None, "empty")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kind string")
+    printed = sketches.fingerprints(docs).join(docs.select(F.col("doc_id").alias("doc"), "kind"), "doc")
+    groups = {r["kind"]: r for r in sketches.merge_fingerprints(printed, "kind").collect()}
+    shingles = lambda kind: {tuple(w[i : i + 5]) for _, t, k in rows if k == kind for w in [(t or "").split()] for i in range(len(w) - 4)}
+    for kind, r in groups.items():
+        exact = len(shingles(kind))
+        assert r["texts"] == sum(k == kind for *_, k in rows)
+        assert sketches.distinct(sketches.from_text(r["fingerprint"])) == pytest.approx(exact, rel=0.25)
+    whole = groups["a"]["fingerprint"]
+    told = printed.where("kind = 'a'").select(sketches.likeness(F.col("fingerprint"), F.lit(whole)).alias("x")).select("x.*").collect()
+    part = 36 / len(shingles("a"))
+    assert all(abs(r["resemblance"] - part) < 0.06 and r["containment"] > 0.3 and r["distinct"] == 36 for r in told)
+    assert sketches.merge_fingerprints(printed.limit(0), "kind").count() == 0
+
+
+def test_likeness_follows_the_share_of_common_shingles():
+    rng = np.random.default_rng(9)
+    words = rng.integers(0, 10**9, 4000).astype(str).tolist()
+    for edited in (0, 400, 2000, 4000):
+        other = words[: 4000 - edited] + rng.integers(0, 10**9, edited).astype(str).tolist()
+        a, b = ({tuple(w[i : i + 5]) for i in range(3996)} for w in (words, other))
+        found = sketches.resemblance(*(sketches.sketch(" ".join(w)) for w in (words, other)))
+        assert found == pytest.approx(len(a & b) / len(a | b), abs=0.1)
