@@ -17,7 +17,6 @@ Targets for values that no document has are left out, and the others scaled to a
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,13 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fixcast.llm.joins import lookup
-from fixcast.llm.packing import REMEMBERED, WordTokenizer, default_tokenizer
+from fixcast.llm.packing import WordTokenizer, default_tokenizer
 from fixcast.llm.text import stored
 
 STRATA = ("source", "lang", "topic")
 TOPICS = 8
 PROFILE = 512
 DENSE = 1 << 20
+#: Words that a Python worker remembers, about 150 bytes each, and texts whose new words it encodes together.
+REMEMBERED, TOGETHER = 600_000, 1000
 #: One word hash of a stored profile and how often it is used, damped.
 ENTRY = np.dtype([("at", "<u2"), ("used", "<f2")])
 
@@ -43,26 +44,33 @@ class _Words:
 
     def __init__(self, tokenizer: str):
         self.tokenizer = WordTokenizer(tokenizer)
-        self.known: dict[str, tuple[int, int]] = {}
-
-    def measure(self, text: str | None) -> tuple[int, bytes]:
-        """Tokens of ``text`` with the one that ends it, and its profile: how often it uses words, damped."""
-        used = Counter((text or "").split())
-        new = [word for word in used if word not in self.known]
-        if new:
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-                new = list(used)
-            lengths = [len(ids) // 4 for ids in self.tokenizer.encode([word.encode() for word in new])]
-            self.tokenizer.known.clear()
-            self.known.update((w, (zlib.crc32(w.lower().encode()) % PROFILE, n)) for w, n in zip(new, lengths, strict=True))
-        met = np.array([self.known[word] for word in used], np.int64).reshape(-1, 2)
-        times = np.fromiter(used.values(), np.int64, len(used))
-        x = np.bincount(met[:, 0], times, PROFILE)
-        at = np.flatnonzero(x)
-        entries = np.empty(len(at), ENTRY)
-        entries["at"], entries["used"] = at, np.sqrt(x[at])
-        return int(met[:, 1] @ times) + 1, entries.tobytes()
+        self.tokenizer.known.clear()
+        self.known: dict[bytes, int] = {}  # tokens * PROFILE + place
+
+    def _meet(self, texts: list[list[bytes]]) -> None:
+        new = {word for words in texts for word in words if word not in self.known}
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = set().union(*texts)
+        self.tokenizer.learn(new)
+        self.known |= {w: len(ids) // 4 * PROFILE + zlib.crc32(w) % PROFILE for w, ids in self.tokenizer.known.items()}
+        self.tokenizer.known.clear()
+
+    def measure(self, texts: list[str | None]) -> Iterator[tuple[int, bytes]]:
+        """Tokens of each text with the one that ends it, and its profile: how often it uses words, damped."""
+        for start in range(0, len(texts), TOGETHER):
+            part = [self.tokenizer.words((t or "").encode()) for t in texts[start : start + TOGETHER]]
+            for i, words in enumerate(part):
+                try:
+                    met = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+                except KeyError:
+                    self._meet(part[i:])
+                    met = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+                x = np.bincount(met % PROFILE, minlength=PROFILE)
+                at = np.flatnonzero(x)
+                entries = np.empty(len(at), ENTRY)
+                entries["at"], entries["used"] = at, np.sqrt(x[at])
+                yield int((met // PROFILE).sum()) + 1, entries.tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -203,7 +211,7 @@ def mixing_plan(
 
     @F.pandas_udf("tokens long, profile binary")
     def measured(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_words(tokenizer).measure(t) for t in texts], columns=["tokens", "profile"])
+        return pd.DataFrame(_words(tokenizer).measure(texts.tolist()), columns=["tokens", "profile"])
 
     text = F.col(f"`{text_col}`")
     draw = F.pmod(F.xxhash64(F.lit("mix"), F.col(f"`{id_col}`"), text), F.lit(1 << 40)) / F.lit(1 << 40)

@@ -68,22 +68,26 @@ class WordTokenizer:
             self.direct = False
             self.known.clear()
 
+    def words(self, text: bytes) -> list[bytes]:
+        """The parts of ``text`` that are encoded one by one."""
+        if self.direct and b"<|" not in text:  # special tokens keep their case
+            text = WORD_END.sub(rb" \1", text.lower())
+        return text.split()
+
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         for text in texts:
-            if self.direct and b"<|" not in text:  # special tokens keep their case
-                text = WORD_END.sub(rb" \1", text.lower())
-            words = text.split()
+            words = self.words(text)
             ids = list(map(self.known.get, words))
             if None in ids:
                 new = {w for w, i in zip(words, ids, strict=True) if i is None}
                 if len(self.known) + len(new) > REMEMBERED:
                     self.known.clear()
                     new = set(words)
-                self._learn(new)
+                self.learn(new)
                 ids = map(self.known.__getitem__, words)
             yield b"".join(ids)
 
-    def _learn(self, new: set[bytes]) -> None:
+    def learn(self, new: set[bytes]) -> None:
         rest = []
         for word in new:
             if self.direct and PLAIN.fullmatch(word.decode()):
