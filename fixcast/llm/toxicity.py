@@ -16,7 +16,6 @@ Without usable labels, only the insult list marks a text.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -96,34 +95,34 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"), lambda w: w != ""))
 
 
+#: Hashes by which labelled texts are compared.
+COMPARED = 64
+
+
 def one_of_each(labelled: DataFrame, alike: float = 0.8) -> DataFrame:
     """``toxic, sketch, text``: labelled texts, and only the longest of those that are near copies.
 
-    Near copies mostly share the least of their shingles' hashes, called ``sketch`` here. Other texts that
-    share it, say by a common passage, all stay: texts are merged if they are at least ``alike``.
+    Near copies mostly share the least of their shingles' hashes. Other texts that share it, say by a
+    common passage, all stay: texts are merged if they are at least ``alike``. ``sketch`` is a text's number.
     """
 
-    @F.pandas_udf("long")
-    def least_shingle(texts: pd.Series) -> pd.Series:
-        return pd.Series([int(s[0]) if len(s := sketch(t, 1)) else 0 for t in texts], dtype="int64")
-
-    def distinct(rows: pd.DataFrame) -> pd.DataFrame:
-        rows, seen, kept = rows.sort_values("text", key=lambda t: -t.str.len(), kind="stable"), [], []
-        for i, text in enumerate(rows["text"]):
-            hashes = sketch(text)
-            if all(resemblance(hashes, other) < alike for other in seen):
-                seen.append(hashes)
-                # each text left counts by itself from here on
-                kept.append((i, hash_number(text)))
-        return rows.iloc[[i for i, _ in kept]].assign(sketch=[h for _, h in kept])
-
-    texts = labelled.select(F.col("toxic").cast("int").alias("toxic"), F.coalesce("text", F.lit("")).alias("text"))
-    marked = texts.distinct().withColumn("sketch", least_shingle("text"))
-    return marked.groupBy("sketch", "toxic").applyInPandas(distinct, marked.schema)
-
-
-def hash_number(text: str) -> int:
-    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
+    @F.pandas_udf("binary")
+    def least_shingles(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: sketch(t, COMPARED).tobytes())
+
+    texts = labelled.select(F.col("toxic").cast("int").alias("toxic"), F.coalesce("text", F.lit("")).alias("text")).withColumn("sketch", F.xxhash64("text"))
+    # half a kilobyte for each labelled text, whose number is bounded
+    found = texts.select("toxic", "sketch", F.length("text").alias("size"), least_shingles("text").alias("hashes")).toPandas()
+    seen: dict[tuple, list[np.ndarray]] = {}
+    kept = []
+    for toxic, number, _, packed in found.sort_values(["size", "sketch"], ascending=False).itertuples(index=False):
+        hashes = np.frombuffer(packed, np.uint64)
+        others = seen.setdefault((toxic, int(hashes[0]) if len(hashes) else None), [])
+        if all(resemblance(hashes, other, COMPARED) < alike for other in others):
+            others.append(hashes)
+            kept.append((toxic, number))
+    chosen = labelled.sparkSession.createDataFrame(kept, "toxic int, sketch long")
+    return texts.join(F.broadcast(chosen), ["toxic", "sketch"], "left_semi").dropDuplicates(["toxic", "sketch"])
 
 
 def mine_terms(labelled: DataFrame) -> dict[str, int]:

@@ -40,13 +40,14 @@ def test_without_labels_only_plain_insults_count(spark):
     assert bad > 0.5 > good
 
 
-def test_only_near_copies_are_merged_before_terms_are_mined(spark, monkeypatch):
+def test_only_near_copies_are_merged_before_terms_are_mined(spark):
     rng = np.random.default_rng(8)
-    monkeypatch.setattr(toxicity, "sketch", lambda text, k=256: sketches.sketch(text, k) if k > 1 else np.zeros(1))  # all share one hash
     base = _text(rng, 200)
-    texts = [base, f"{base} more", _text(rng, 150), _text(rng, 100), _text(rng, 50), None, None]
-    kept = toxicity.one_of_each(spark.createDataFrame([(t, 1) for t in texts], "text string, toxic int")).collect()
-    assert sorted(r["text"] for r in kept) == sorted([f"{base} more", *texts[2:5], ""])
+    # a passage that holds the least hash of all texts, so that they are compared
+    passage = min((_text(rng, 12) for _ in range(300)), key=lambda t: sketches.sketch(t, 1)[0])
+    texts = [f"{passage} {t}" for t in (base, f"{base} more", _text(rng, 60), _text(rng, 40), _text(rng, 50))]
+    kept = toxicity.one_of_each(spark.createDataFrame([(t, 1) for t in [*texts, None, None]], "text string, toxic int")).collect()
+    assert sorted(r["text"] for r in kept) == sorted([*texts[1:], ""])
 
 
 def test_documents_are_weighed_by_their_tokens(spark):
