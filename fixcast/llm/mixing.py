@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,44 +34,51 @@ STRATA = ("source", "lang", "topic")
 TOPICS = 8
 PROFILE = 512
 DENSE = 1 << 20
-#: Words that a Python worker remembers, about 150 bytes each, and texts whose new words it encodes together.
-REMEMBERED, TOGETHER = 600_000, 1000
+#: Topics are found once no centre, of length one, moves further than this.
+SETTLED = 1e-3
+#: Words whose number of tokens a Python worker remembers, about 150 bytes each, and texts measured together.
+REMEMBERED, TOGETHER = 300_000, 2000
 #: One word hash of a stored profile and how often it is used, damped.
 ENTRY = np.dtype([("at", "<u2"), ("used", "<f2")])
 
 
 class _Words:
-    """The words a Python worker has met: their place in a profile and their number of tokens."""
+    """Measures texts by their distinct words, each looked up once for many texts.
+
+    The first ``REMEMBERED`` words met, which hold the frequent ones, stay known; others are encoded
+    again when they come back. So memory is bounded however many words a corpus has.
+    """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = WordTokenizer(tokenizer)
-        self.tokenizer.known.clear()
-        self.known: dict[bytes, int] = {}  # tokens * PROFILE + place
-
-    def _meet(self, texts: list[list[bytes]]) -> None:
-        new = {word for words in texts for word in words if word not in self.known}
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = set().union(*texts)
-        self.tokenizer.learn(new)
-        self.known |= {w: len(ids) // 4 * PROFILE + zlib.crc32(w) % PROFILE for w, ids in self.tokenizer.known.items()}
-        self.tokenizer.known.clear()
-
-    def measure(self, texts: list[str | None]) -> Iterator[tuple[int, bytes]]:
+        self.known: dict[str, int] = {}  # tokens * PROFILE + place
+
+    def _met(self, words: list[str]) -> np.ndarray:
+        """``tokens * PROFILE + place`` of each of the distinct ``words``."""
+        found = list(map(self.known.get, words))
+        new = [i for i, value in enumerate(found) if value is None]
+        tokens = self.tokenizer.lengths([words[i] for i in new])
+        for i, n in zip(new, tokens, strict=True):
+            found[i] = n * PROFILE + zlib.crc32(words[i].encode()) % PROFILE
+        for i in new[: REMEMBERED - len(self.known)]:
+            self.known[words[i]] = found[i]
+        return np.array(found, np.int64)
+
+    def measure(self, texts: pa.Array) -> Iterator[tuple[int, bytes]]:
         """Tokens of each text with the one that ends it, and its profile: how often it uses words, damped."""
         for start in range(0, len(texts), TOGETHER):
-            part = [self.tokenizer.words((t or "").encode()) for t in texts[start : start + TOGETHER]]
-            for i, words in enumerate(part):
-                try:
-                    met = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-                except KeyError:
-                    self._meet(part[i:])
-                    met = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-                x = np.bincount(met % PROFILE, minlength=PROFILE)
-                at = np.flatnonzero(x)
-                entries = np.empty(len(at), ENTRY)
-                entries["at"], entries["used"] = at, np.sqrt(x[at])
-                yield int((met // PROFILE).sum()) + 1, entries.tobytes()
+            words = self.tokenizer.split(texts.slice(start, TOGETHER))
+            per_text, coded = np.diff(words.offsets.to_numpy()), words.flatten().dictionary_encode()
+            met = self._met(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+            row = np.repeat(np.arange(len(per_text)), per_text)
+            tokens = np.bincount(row, met // PROFILE, len(per_text)).astype(np.int64) + 1
+            used = np.bincount(row * PROFILE + met % PROFILE, minlength=len(per_text) * PROFILE)
+            cells = np.flatnonzero(used)
+            entries = np.empty(len(cells), ENTRY)
+            entries["at"], entries["used"] = cells % PROFILE, np.sqrt(used[cells])
+            ends = np.searchsorted(cells, np.arange(len(per_text) + 1) * PROFILE)
+            for n, first, last in zip(tokens.tolist(), ends, ends[1:], strict=False):
+                yield n, entries[first:last].tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -139,7 +147,7 @@ def fit_topics(rows: DataFrame, rounds: int = 20) -> tuple[np.ndarray, np.ndarra
         sums = _summed(rows, members, centres.size).reshape(centres.shape)
         sums = np.where(sums.any(axis=1, keepdims=True), sums, centres)
         centres = np.round(sums / (np.linalg.norm(sums, axis=1, keepdims=True) + 1e-9), 6)
-        if (centres == before).all():
+        if np.linalg.norm(centres - before, axis=1).max() < SETTLED:
             break
     return weights, centres
 
@@ -209,9 +217,10 @@ def mixing_plan(
     """
     tokenizer = tokenizer or default_tokenizer()
 
-    @F.pandas_udf("tokens long, profile binary")
-    def measured(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(_words(tokenizer).measure(texts.tolist()), columns=["tokens", "profile"])
+    @F.arrow_udf("tokens long, profile binary")
+    def measured(texts: pa.Array) -> pa.Array:
+        tokens, profiles = zip(*_words(tokenizer).measure(texts), strict=True) if len(texts) else ((), ())
+        return pa.StructArray.from_arrays([pa.array(tokens, pa.int64()), pa.array(profiles, pa.binary())], ["tokens", "profile"])
 
     text = F.col(f"`{text_col}`")
     draw = F.pmod(F.xxhash64(F.lit("mix"), F.col(f"`{id_col}`"), text), F.lit(1 << 40)) / F.lit(1 << 40)

@@ -21,6 +21,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +38,8 @@ RANKED = 50_000
 PLAIN = re.compile("[a-zß-öø-ÿ]+")
 #: A comma or full stop that ends a word, as a token of its own.
 WORD_END = re.compile(rb"(?<=[a-z])([.,])(?=[ \t-\r])")
+#: The same for columns of texts, after any plain letter.
+COLUMN_WORD_END = r"([a-zß-öø-ÿ])([.,])([ \t-\r])"
 PROBES = ["The naïve reader,  paused.", "Où est-il, là. où?", "Straße an a I’m it's 42."]
 
 
@@ -101,6 +105,29 @@ class WordTokenizer:
             ids = np.array(found.ids, "<u4").tobytes()
             self.known.update((w, ids[a:b]) for w, a, b in zip(rest, [0, *ends[:-1]], ends, strict=True))
 
+    def split(self, texts: pa.Array) -> pa.ListArray:
+        """Like ``words``, for a column of texts; null texts have no words."""
+        texts = pc.fill_null(texts, "")
+        if self.direct:
+            spaced = pc.replace_substring_regex(pc.ascii_lower(texts), COLUMN_WORD_END, r"\1 \2\3")
+            texts = pc.if_else(pc.match_substring(texts, "<|"), texts, spaced)
+        return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+
+    def lengths(self, words: list[str]) -> list[int]:
+        """The number of tokens of each word, without remembering any."""
+        found, rest = [0] * len(words), []
+        for i, word in enumerate(words):
+            if self.direct and PLAIN.fullmatch(word):
+                plain = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+                found[i] = len(self.merge(plain))
+            elif word:
+                rest.append(i)
+        if rest:
+            ids = self.tokenizer.encode([words[i] for i in rest], is_pretokenized=True, add_special_tokens=False).word_ids
+            for i, n in zip(rest, np.bincount(np.array(ids, np.int64), minlength=len(rest)).tolist(), strict=True):
+                found[i] = n
+        return found
+
 
 def default_tokenizer() -> str:
     """The word BPE in the folder that ``TOKENIZER_DIR`` names."""

@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -207,3 +208,12 @@ def test_likeness_follows_the_share_of_common_shingles():
         a, b = ({tuple(w[i : i + 5]) for i in range(3996)} for w in (words, other))
         found = sketches.resemblance(*(sketches.sketch(" ".join(w)) for w in (words, other)))
         assert found == pytest.approx(len(a & b) / len(a | b), abs=0.1)
+
+
+def test_columns_of_texts_hold_the_words_and_tokens_of_single_texts():
+    path = packing.default_tokenizer()
+    texts = [None, "", " \n", "  A. b.\n", "<|endoftext|> Hi. there", "É. é. x.\x0bq,\x0c", "a\x1cb c\x85d e", "It's, don't. 42", "Été " * 3]
+    one = packing.WordTokenizer(path)
+    wanted = [len(ids) // 4 + 1 for ids in one.encode([(t or "").encode() for t in texts])]
+    for _ in range(2):  # the second time from memory
+        assert [tokens for tokens, _ in mixing._words(path).measure(pa.array(texts))] == wanted
