@@ -1,6 +1,6 @@
 """Triage of open reports: will it get fixed, and who should look at it?
 
-Both jobs learn from finished reports and see of each report only what was known when it
+All jobs learn from finished reports and see of each report only what was known when it
 was filed (``history.opening_features``). They are checked the way they are used: the newest
 quarter of the finished reports is held out, and only reports closed before the first of
 those was filed are learned from.
@@ -9,6 +9,7 @@ those was filed are learned from.
   people the fit never saw simply add nothing to the score.
 - ``recommend_resolvers`` names five people per report. Candidates come from short lists of
   who resolved reports with the same attributes, never from all pairs of reports and people.
+- ``triage_plan`` hands each report to one of them, and nobody more than their usual share.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fixcast.operators.ordering import global_rank
+from fixcast.operators.ordering import global_rank, rank_within
 from fixcast.plans import history
 from fixcast.plans.features import materialize
 from fixcast.plans.warehouse import Warehouse
@@ -154,3 +155,42 @@ def recommend_resolvers(rows: DataFrame, settings: TriageSettings = TriageSettin
     points = people.groupBy("bug_id", "part", "p.person_id").agg(F.sum("p.points").alias("points"))
     rank = F.row_number().over(Window.partitionBy("bug_id", "part").orderBy(F.desc("points"), "person_id"))
     return points.select("bug_id", "part", rank.alias("rank"), "person_id").where(F.col("rank") <= settings.suggestions)
+
+
+# -- who gets it? ---------------------------------------------------------------------------------
+#: Places of one person that are dealt out together.
+PLACES = 10_000
+
+
+def triage_plan(rows: DataFrame, folder: str, settings: TriageSettings = TriageSettings()) -> DataFrame:
+    """``(bug_id, part, person_id)``: one person for each test and open report of ``triage_rows``.
+
+    Within a part, nobody gets more reports than their share of the fitted ones, rounded up. Reports
+    ask the people ``recommend_resolvers`` names, first choices first, who take them while
+    they have room. The others fill the places left over. ``person_id`` is null if there
+    are no fitted rows. Each round's result is stored in ``folder``.
+    """
+    asked = rows.where("part in ('test', 'open')").select("bug_id", "part")
+    people = rows.where("part = 'fit'").groupBy(F.col("assignee_id").alias("person_id")).agg(F.count("*").alias("n"))
+    total = people.agg(F.sum("n")).first()[0] or 1
+    sizes = {"test": 0, "open": 0} | {r["part"]: r["count"] for r in asked.groupBy("part").count().collect()}
+    parts = F.explode(F.array(*[F.struct(F.lit(part).alias("part"), F.lit(n).cast("bigint").alias("reports")) for part, n in sizes.items()]))
+    room = people.select("*", parts.alias("p")).select("p.part", "person_id", F.expr(f"(p.reports * n + {total - 1}) div {total}").alias("room"))
+    room = materialize(room, f"{folder}/room")
+    choices = materialize(recommend_resolvers(rows, settings).withColumnRenamed("rank", "choice"), f"{folder}/choices")
+
+    given = asked.select("*", F.lit(None).cast("bigint").alias("person_id")).where("false")
+    for choice in range(1, settings.suggestions + 1):
+        taken = given.groupBy("part", "person_id").agg(F.count("*").alias("taken"))
+        free = room.join(taken, ["part", "person_id"], "left").select("part", "person_id", (F.col("room") - F.coalesce("taken", F.lit(0))).alias("free"))
+        asking = choices.where(F.col("choice") == choice).select("bug_id", "part", "person_id").join(given, ["bug_id", "part"], "left_anti")
+        accepted = rank_within(asking, ["part", "person_id"], "bug_id").join(free, ["part", "person_id"]).where(F.col("rank") <= F.col("free"))
+        given = given.unionByName(materialize(accepted.select("bug_id", "part", "person_id"), f"{folder}/choice{choice}"))
+
+    taken = given.groupBy("part", "person_id").agg(F.count("*").alias("taken"))
+    free = room.join(taken, ["part", "person_id"], "left").withColumn("taken", F.coalesce("taken", F.lit(0))).where("room > taken")
+    blocks = free.select("part", "person_id", "room", F.explode(F.sequence(F.col("taken") + 1, "room", F.lit(PLACES).cast("bigint"))).alias("first"))
+    places = blocks.select("part", "person_id", F.explode(F.sequence("first", F.least(F.col("first") + PLACES - 1, "room"))).alias("place"))
+    places = rank_within(places.withColumn("_at", F.struct("person_id", "place")), ["part"], "_at").select("part", "person_id", "rank")
+    rest = rank_within(asked.join(given, ["bug_id", "part"], "left_anti"), ["part"], "bug_id")
+    return given.unionByName(rest.join(places, ["part", "rank"], "left").select("bug_id", "part", "person_id"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fixcast import session
 from fixcast.functions import encoders
-from fixcast.plans import diagnostics, evaluation, features, history, importance, jobs, models, profile, triage
+from fixcast.plans import diagnostics, evaluation, features, forecast, history, importance, jobs, models, profile, triage
 from fixcast.sources import sinks
 from fixcast.streaming import state as stream_state
 from fixcast.plans.features import FeaturePlan
@@ -543,6 +543,16 @@ def recommend_resolvers(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.recommend_resolvers(_triage_rows(spark, data_dir))
 
 
+def triage_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One person for each of these reports, nobody with more than their usual share."""
+    return triage.triage_plan(_triage_rows(spark, data_dir), session.run_dir(spark, "triage_plan"))
+
+
+def resolution_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of each open report to be resolved within 30 days, now and at a past moment."""
+    return forecast.resolution_forecast(_warehouse(spark, data_dir), session.run_dir(spark, "resolution_forecast"))
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test accuracy that each of the six models loses without each feature."""
     frame, store = _model_inputs(spark, data_dir)

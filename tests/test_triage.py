@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 import fixture
 from fixcast import queries, session
-from fixcast.plans import importance, models, triage
+from fixcast.plans import forecast, importance, models, triage
 from fixcast.plans.warehouse import Warehouse
 from fixcast.schemas import FEATURES
 from fixcast.sources import sinks
@@ -52,6 +53,52 @@ def test_five_names_hit_more_often_than_the_five_busiest_people(rows):
     assert per_report.count() == rows.where("part in ('test', 'open')").count()
 
 
+def test_every_report_gets_one_person_and_nobody_more_than_their_share(spark, rows):
+    plan = [tuple(r) for r in triage.triage_plan(rows, session.run_dir(spark, "plan_test")).select("bug_id", "part", "person_id").collect()]
+    asked = {(r["bug_id"], r["part"]): r["assignee_id"] for r in rows.where("part in ('test', 'open')").collect()}
+    resolved = Counter(r["assignee_id"] for r in rows.where("part = 'fit'").collect())
+    assert len(plan) == len(asked) and {(bug, part) for bug, part, _ in plan} == set(asked)
+    for part in ("test", "open"):
+        given = Counter(person for _, p, person in plan if p == part)
+        assert all(n <= -(-given.total() * resolved[person] // resolved.total()) for person, n in given.items())
+    given, wanted = (Counter(people) for people in zip(*[(person, asked[bug, p]) for bug, p, person in plan if p == "test"], strict=True))
+    by_chance = sum(n * wanted[person] for person, n in given.items()) / given.total() ** 2
+    hits = sum(asked[bug, p] == person for bug, p, person in plan if p == "test") / given.total()
+    assert hits > 1.3 * by_chance
+
+
+def test_a_plan_without_fitted_reports_names_nobody(spark, rows):
+    few = rows.where("part = 'open'").limit(5)
+    assert [r["person_id"] for r in triage.triage_plan(few, session.run_dir(spark, "plan_test")).collect()] == [None] * 5
+    assert triage.triage_plan(few.where("false"), session.run_dir(spark, "plan_test")).count() == 0
+
+
+def test_forecast_shows_the_open_reports_of_each_moment_and_beats_the_mean(spark, mid_dir):
+    found = {(r["bug_id"], r["part"]): r for r in queries.resolution_forecast(spark, mid_dir).collect()}
+    wh = queries._warehouse(spark, mid_dir)
+    opened = {r["id"]: r["opening"] for r in wh.reports.collect()}
+    changes = defaultdict(list)
+    for r in wh.tracker.log("bug_status").collect():
+        changes[r["id"]].append((r["when"], r["what"]))
+    done, month = ("RESOLVED", "VERIFIED", "CLOSED"), 30 * 86_400
+    wanted = {}
+    for part, moment in (("test", max(opened.values()) - month), ("open", max(when for c in changes.values() for when, _ in c))):
+        for bug, opening in opened.items():
+            if opening <= moment and max([c for c in changes[bug] if c[0] <= moment], default=(0, ""))[1] not in done:
+                later = any(moment < when <= moment + month and what in done for when, what in changes[bug])
+                wanted[bug, part] = int(later) if part == "test" else None
+    assert {key: r["label"] for key, r in found.items()} == wanted
+    test = [(r["label"], r["score"]) for (_, part), r in found.items() if part == "test"]
+    mean = sum(label for label, _ in test) / len(test)
+    assert sum((label - score) ** 2 for label, score in test) / len(test) < mean * (1 - mean)
+
+
+def test_forecast_without_any_report_or_history(spark):
+    wh = Warehouse(fixture.tracker(spark))
+    few = forecast.resolution_forecast(wh, session.run_dir(spark, "forecast_test"))
+    assert few.where("score is null or score < 0 or score > 1").count() == 0
+
+
 def test_few_reports_give_few_names_and_a_plain_score(spark):
     rows = triage.triage_rows(Warehouse(fixture.tracker(spark)), session.run_dir(spark, "triage_test"))
     asked = rows.where("part in ('test', 'open')").count()
