@@ -172,3 +172,16 @@ def test_fits_spread_over_more_tasks_as_rows_grow(spark):
     assert len(grown) == 3 * 6
     x, y = np.array([r[2:] for r in rows], np.float32), np.array([r[1] for r in rows])
     assert ((sum(trees.values(t, x) for t in grown) > 0) == y).mean() > 0.9
+
+
+def test_many_trees_are_summed_at_once():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, len(FEATURES))).astype(np.float32).round(1)
+    x[::50, 2] = np.nan
+    y = (rng.random(3000) < 0.5).astype(float)
+    for depth in (6, 12):  # at most 64 leaves, and more
+        settings = {"max_bins": 32, "seed": 1, "stages": 40, "max_depth": depth, "learning_rate": 0.1}
+        grown = list(trees.boost(np.nan_to_num(x), y, settings)) * 2
+        one_by_one = sum(trees.values(t, x).astype(float) for t in grown)
+        np.testing.assert_allclose(trees.summed(grown, x, at_once=30, rows=700), one_by_one, rtol=1e-12, atol=1e-12)
+        assert trees.LeafMasks(grown, len(FEATURES)).fits == (depth == 6)
