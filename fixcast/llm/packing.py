@@ -30,6 +30,8 @@ from fixcast.llm.text import stored
 
 #: Words whose token ids a Python worker remembers, about 200 bytes each.
 REMEMBERED = 1_000_000
+#: Bytes of text whose new words are encoded together.
+TOGETHER = 1 << 16
 #: Rows ranked together in one task at a time, on average.
 RANKED = 50_000
 
@@ -37,7 +39,7 @@ RANKED = 50_000
 #: Words that such tokenizers leave whole before merging: lower-case Latin letters.
 PLAIN = re.compile("[a-zß-öø-ÿ]+")
 #: A comma or full stop that ends a word, as a token of its own.
-WORD_END = re.compile(rb"(?<=[a-z])([.,])(?=[ \t-\r])")
+WORD_END = re.compile(rb"[.,](?<=[a-z].)(?=[ \t-\r])")
 #: The same for columns of texts, after any plain letter.
 COLUMN_WORD_END = r"([a-zß-öø-ÿ])([.,])([ \t-\r])"
 PROBES = ["The naïve reader,  paused.", "Où est-il, là. où?", "Straße an a I’m it's 42."]
@@ -75,27 +77,34 @@ class WordTokenizer:
     def words(self, text: bytes) -> list[bytes]:
         """The parts of ``text`` that are encoded one by one."""
         if self.direct and b"<|" not in text:  # special tokens keep their case
-            text = WORD_END.sub(rb" \1", text.lower())
+            text = WORD_END.sub(rb" \g<0>", text.lower())
         return text.split()
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        held, size = [], 0
         for text in texts:
-            words = self.words(text)
-            ids = list(map(self.known.get, words))
-            if None in ids:
-                new = {w for w, i in zip(words, ids, strict=True) if i is None}
-                if len(self.known) + len(new) > REMEMBERED:
-                    self.known.clear()
-                    new = set(words)
-                self.learn(new)
-                ids = map(self.known.__getitem__, words)
-            yield b"".join(ids)
+            held.append(self.words(text))
+            size += len(text)
+            if size >= TOGETHER:
+                yield from self._ids(held)
+                held, size = [], 0
+        yield from self._ids(held)
+
+    def _ids(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+        met = set().union(*texts)
+        new = met.difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = met
+        self.learn(new)
+        for words in texts:
+            yield b"".join(map(self.known.__getitem__, words))
 
     def learn(self, new: set[bytes]) -> None:
         rest = []
         for word in new:
             if self.direct and PLAIN.fullmatch(word.decode()):
-                tokens = self.merge(word.decode("latin-1").translate(self.letters))
+                tokens = self.merge(word.decode() if word.isascii() else word.decode("latin-1").translate(self.letters))
                 self.known[word] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
             else:
                 rest.append(word)

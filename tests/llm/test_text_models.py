@@ -217,3 +217,14 @@ def test_columns_of_texts_hold_the_words_and_tokens_of_single_texts():
     wanted = [len(ids) // 4 + 1 for ids in one.encode([(t or "").encode() for t in texts])]
     for _ in range(2):  # the second time from memory
         assert [tokens for tokens, _ in mixing._words(path).measure(pa.array(texts))] == wanted
+
+
+def test_new_words_of_many_texts_are_encoded_together(monkeypatch):
+    tokenizer = packing.WordTokenizer(packing.default_tokenizer())
+    texts = [f"made-up text no. {i}, written for this test." for i in range(50)]
+    wanted = [tokenizer.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    calls, learn = [], tokenizer.learn
+    monkeypatch.setattr(tokenizer, "learn", lambda new: (calls.append(new), learn(new)))
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode([t.encode() for t in texts])]
+    assert found == wanted
+    assert len(calls) == 1
