@@ -174,6 +174,29 @@ def test_fits_spread_over_more_tasks_as_rows_grow(spark):
     assert ((sum(trees.values(t, x) for t in grown) > 0) == y).mean() > 0.9
 
 
+def test_more_rows_boost_no_more_trees(spark, monkeypatch):
+    monkeypatch.setattr(trees, "PART_ROWS", 100)
+    rng = np.random.default_rng(6)
+    rows = [(i, float(i % 2), *map(float, rng.normal(i % 2, 1, len(FEATURES)))) for i in range(1500)]
+    train = spark.createDataFrame(rows, ["bug_id", "label", *FEATURES])
+    settings = models.with_overrides(models.Settings(), {"gradient_boosting": {"stages": 30, "group_rows": 50}})
+    grown = [np.frombuffer(r["nodes"], trees.NODE) for r in trees.fit_boosting(train, settings.of("gradient_boosting")).collect()]
+    assert len(grown) == 4 * 31
+    x, y = np.array([r[2:] for r in rows], np.float32), np.array([r[1] for r in rows])
+    assert ((trees.summed(grown, x) > 0) == y).mean() > 0.9
+
+
+def test_rows_that_take_turns_all_shape_the_trees():
+    # made-up rows: each part alone sees one of the two cuts
+    x = np.zeros((400, len(FEATURES)), np.float32)
+    part, side = np.arange(400) % 2, np.arange(400) // 2 % 2
+    x[np.arange(400), part] = np.where(side, 1, -1)
+    settings = {"max_bins": 32, "seed": 1, "stages": 60, "max_depth": 2, "learning_rate": 0.3}
+    grown = list(trees.boost(x, side.astype(float), settings, parts=2))
+    assert len(grown) == 61
+    assert ((trees.summed(grown, x) > 0) == side).all()
+
+
 def test_many_trees_are_summed_at_once():
     rng = np.random.default_rng(5)
     x = rng.normal(size=(3000, len(FEATURES))).astype(np.float32).round(1)
