@@ -197,6 +197,23 @@ def test_rows_that_take_turns_all_shape_the_trees():
     assert ((trees.summed(grown, x) > 0) == side).all()
 
 
+def test_the_svm_reaches_the_least_hinge_loss_in_few_passes(spark):
+    x, y = _xor(1500)
+    rows = _frame(spark, x, y, train_share=1.0)
+    settings = models.SvmSettings(components=32, tol=1e-6)
+    fourier = models.FourierMap.draw(settings, len(FEATURES))
+    z, sign = fourier.function()(np.hstack([x, np.zeros((len(x), len(FEATURES) - 2))]).astype(np.float32)).astype(float), 2 * y - 1
+
+    def loss(w):
+        return 0.5 * w[:-1] @ w[:-1] + settings.C * np.maximum(1 - sign * (z @ w), 0).sum()
+
+    found = models._fit_svm(rows, fourier, settings)
+    rng = np.random.default_rng(7)
+    for step in (0.3, 0.1, 0.03):  # the loss is convex, so no lower neighbour means no lower point
+        assert all(loss(found + step * rng.normal(size=len(found))) > loss(found) for _ in range(50))
+    assert loss(models._fit_svm(rows, fourier, models.SvmSettings(components=32))) < 1.01 * loss(found)
+
+
 def test_many_trees_are_summed_at_once():
     rng = np.random.default_rng(5)
     x = rng.normal(size=(3000, len(FEATURES))).astype(np.float32).round(1)
