@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fixcast.plans import jobs, models, network
+from fixcast.plans import importance, jobs, models, network
 from fixcast.schemas import FEATURES
 from fixcast.sources import sinks
 
@@ -70,3 +70,10 @@ def test_sweep_keeps_the_most_accurate_setting_per_model(spark, frame):
         tried.append(evaluation.accuracy(preds).first().accuracy)
     lr = next(r for r in out if r.model == "logistic_regression")
     assert lr.accuracy == max(tried)
+
+
+def test_moved_rows_are_scored_by_several_tasks(frame, monkeypatch):
+    monkeypatch.setattr(importance, "TASK_ROWS", 1000)
+    moved = importance.moved_features(frame.where("split = 'test'"))
+    assert moved.rdd.getNumPartitions() == 4
+    assert moved.count() == 300 * (len(FEATURES) + 1)
