@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +74,21 @@ def test_sweep_keeps_the_most_accurate_setting_per_model(spark, frame):
     assert lr.accuracy == max(tried)
 
 
+def test_sweep_fits_run_side_by_side(frame, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+
+    class Fitted:
+        def score(self, rows):
+            return rows.select("bug_id", "split", "label", F.lit(1.0).alias("score"), F.lit(1).alias("prediction"))
+
+    def fit(name, rows, settings, store):
+        both.wait()  # fails unless another fit is under way
+        return Fitted()
+
+    monkeypatch.setattr(models, "fit", fit)
+    assert len(jobs.calibration_sweep(frame, base=SMALL, grid={}).collect()) == len(models.MODEL_NAMES)
+
+
 def test_moved_rows_are_scored_by_several_tasks(frame, monkeypatch):
     monkeypatch.setattr(importance, "TASK_ROWS", 1000)
     moved = importance.moved_features(frame.where("split = 'test'"))
