@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fixcast.operators import history
@@ -27,22 +27,36 @@ AHEAD = 30 * DAY
 #: Past snapshots to learn from, for each moment that is scored.
 PAST = 6
 VALUES, EVENTS = ("bug_status", "product", "component"), ("assigned_to", "cc")
+#: Marks the filing of a report among the rows of the logs.
+REPORT = "report"
 
 
-def _moments(rows: DataFrame, time: str, last: dict[str, int], slack: int = 0) -> DataFrame:
-    """Each row once for every snapshot whose moment plus ``slack`` isn't before its ``time``."""
-    every = [
-        F.struct(F.lit(part).alias("part"), F.lit(back).alias("back"), F.lit(moment - back * AHEAD).cast("bigint").alias("moment"))
-        for part, moment in last.items() for back in range(PAST + 1)
-    ]
-    return rows.withColumn("_s", F.explode(F.array(*every))).select("*", "_s.*").drop("_s").where(F.col(time) <= F.col("moment") + slack)
+def spans(rows: DataFrame, last: dict[str, int]) -> DataFrame:
+    """Rows ``(attribute, id, what, when)`` summed up per report, part and span between two snapshots.
+
+    Span ``n`` ends with the snapshot that is ``n`` back, and -1 is the time that the scored snapshot looks
+    ahead. A row falls into one span only, however many snapshots there are.
+    """
+    parts = F.explode(F.array(*[F.struct(F.lit(part).alias("part"), F.lit(moment).cast("bigint").alias("last")) for part, moment in last.items()]))
+    span = F.least(F.floor((F.col("last") - F.col("when")) / AHEAD), F.lit(PAST))
+    is_log = {name: F.col("attribute") == name for name in (REPORT, *VALUES, *EVENTS)}
+    finished = is_log["bug_status"] & F.col("what").isin(*FINISHED_STATUSES)
+    return (
+        rows.withColumn("_p", parts).select("*", "_p.*").withColumn("span", span).where("span >= -1")
+        .groupBy(F.col("id").alias("bug_id"), "part", "last", "span").agg(
+            *[F.max(F.when(is_log[name], F.struct("when", "what"))).alias(name) for name in (REPORT, *VALUES)],
+            *[F.count_if(is_log[name]).alias(name) for name in EVENTS],
+            F.max(F.when(~is_log[REPORT], F.col("when"))).alias("touched"),
+            F.max(finished.cast("int")).alias("finished"),
+        )
+    )
 
 
 def snapshots(wh: Warehouse) -> DataFrame:
     """One row per snapshot and report open then: what the logs said, and ``label``.
 
-    ``back`` counts the snapshots from the scored one, which is 0. Log rows are summed up per report and
-    snapshot before they meet the reports.
+    ``back`` counts the snapshots from the scored one, which is 0. Running totals over a report's few spans
+    give its state at the end of each, which holds for all snapshots until its next span.
     """
     reports = wh.reports.select(F.col("id").alias("bug_id"), "opening", "reporter").dropDuplicates(["bug_id"])
     filed, logged = reports.agg(F.max("opening")).first()[0], wh.tracker.log("bug_status").agg(F.max("when")).first()[0]
@@ -50,33 +64,38 @@ def snapshots(wh: Warehouse) -> DataFrame:
     if not last:
         last = {"open": 0}
 
-    known = F.col("when") <= F.col("moment")
-    is_log = {name: F.col("attribute") == name for name in (*VALUES, *EVENTS)}
-    finished = is_log["bug_status"] & ~known & F.col("what").isin(*FINISHED_STATUSES)
-    found = _moments(history.tagged({name: wh.tracker.log(name) for name in is_log}), "when", last, AHEAD).groupBy(F.col("id").alias("bug_id"), "part", "back").agg(
-        *[F.max(F.when(is_log[name] & known, F.struct("when", "what"))).alias(name) for name in VALUES],
-        *[F.count_if(is_log[name] & known).alias(name) for name in EVENTS],
-        F.max(F.when(known, F.col("when"))).alias("touched"),
-        F.max(finished.cast("int")).alias("label"),
+    rows = history.tagged({name: wh.tracker.log(name) for name in (*VALUES, *EVENTS)}).unionByName(
+        reports.select(F.lit(REPORT).alias("attribute"), F.col("bug_id").alias("id"), F.col("reporter").cast("string").alias("what"), F.col("opening").alias("when"))
+    )
+    order = Window.partitionBy("bug_id", "part").orderBy(F.desc("span"))
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = spans(rows, last).select(
+        "bug_id", "part", "last", "span",
+        *[F.max(name).over(so_far).alias(name) for name in (REPORT, *VALUES, "touched")],
+        *[F.sum(name).over(so_far).alias(name) for name in EVENTS],
+        (F.coalesce(F.lead("span").over(order), F.lit(-1)) + 1).alias("until"),
+        F.coalesce(F.lead("finished").over(order), F.lit(0)).alias("finished_next"),
     )
 
     def damped_days(since: Column) -> Column:
         return F.log1p(F.greatest(F.col("moment") - since, F.lit(0)) / DAY)
 
-    status = F.coalesce("bug_status.what", F.lit(""))
+    status, opening = F.coalesce("bug_status.what", F.lit("")), F.col(REPORT)["when"]
     return (
-        _moments(reports, "opening", last).join(found, ["bug_id", "part", "back"], "left")
-        .where(~status.isin(*FINISHED_STATUSES))
+        states.where((F.col("span") >= 0) & F.col(REPORT).isNotNull() & ~status.isin(*FINISHED_STATUSES))
+        .withColumn("back", F.explode(F.sequence("until", "span")))
+        .withColumn("moment", F.col("last") - F.col("back") * AHEAD)
         .select(
-            "bug_id", "part", "back", status.alias("status"),
+            "bug_id", "part", F.col("back").cast("int").alias("back"), status.alias("status"),
             *[F.coalesce(f"{name}.what", F.lit("")).alias(name) for name in ("product", "component")],
-            F.coalesce(F.col("reporter").cast("string"), F.lit("")).alias("reporter"),
-            damped_days(F.col("opening")).alias("age"),
-            F.floor(damped_days(F.col("opening")) * 2).cast("string").alias("age_group"),
-            damped_days(F.coalesce("touched", "opening")).alias("quiet"),
-            F.floor(damped_days(F.coalesce("touched", "opening")) * 2).cast("string").alias("quiet_group"),
-            *[F.log1p(F.coalesce(name, F.lit(0))).alias(name) for name in EVENTS],
-            F.coalesce("label", F.lit(0)).alias("label"),
+            F.coalesce(F.col(REPORT)["what"], F.lit("")).alias("reporter"),
+            damped_days(opening).alias("age"),
+            F.floor(damped_days(opening) * 2).cast("string").alias("age_group"),
+            damped_days(F.coalesce("touched", opening)).alias("quiet"),
+            F.floor(damped_days(F.coalesce("touched", opening)) * 2).cast("string").alias("quiet_group"),
+            *[F.log1p(name).alias(name) for name in EVENTS],
+            # only the span right after a snapshot is within its days ahead
+            F.when(F.col("back") == F.col("until"), F.col("finished_next")).otherwise(0).alias("label"),
         )
     )
 

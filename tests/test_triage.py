@@ -123,3 +123,11 @@ def test_each_row_takes_the_next_rows_value(spark, small_dir):
     assert drops["cc"]["accuracy"] == pytest.approx(share(ordered))
     assert drops["cc"]["accuracy_drop"] == pytest.approx(share(ordered) - share(moved))
     assert set(drops) == set(FEATURES) and drops["equal"]["accuracy_drop"] == 0
+
+
+def test_a_log_row_counts_in_one_span_however_many_snapshots_there_are(spark):
+    last = 100 * forecast.AHEAD
+    whens = [last + 5, last, last - forecast.AHEAD, last - forecast.AHEAD + 1, 0, last + forecast.AHEAD + 1]
+    rows = spark.createDataFrame([("bug_status", 7, "CLOSED", when) for when in whens], "attribute string, id long, what string, when long")
+    found = {r.span: r.touched for r in forecast.spans(rows, {"open": last}).collect()}
+    assert found == {-1: last + 5, 0: last, 1: last - forecast.AHEAD, forecast.PAST: 0}
