@@ -116,6 +116,8 @@ LISTS: tuple[tuple[tuple[str, ...], float], ...] = (
 )
 #: Reports from this many more people who resolved nothing dampen the shares of short lists.
 DAMPING = 3.0
+#: Reports whose names one task sums up, about. Each has up to a hundred.
+TASK_REPORTS = 5_000
 
 
 def _short_list(fitted: DataFrame, keys: tuple[str, ...], weight: float, length: int) -> DataFrame:
@@ -147,11 +149,15 @@ def recommend_resolvers(rows: DataFrame, settings: TriageSettings = TriageSettin
     always = [entry(F.lit(r["assignee_id"]), 1e-9 * (len(top) - i)) for i, r in enumerate(top)]
     lists = [F.array(entry(F.col("reporter_id"), 1e-10 + own), *always)]
     joined = asked
-    for i, (keys, weight) in enumerate(LISTS):
+    # the long tables of lists come first, while the rows are short
+    for i, (keys, weight) in sorted(enumerate(LISTS), key=lambda entry: "reporter_id" not in entry[1][0]):
         found = _short_list(fitted, keys, weight, settings.list_length).withColumnRenamed("people", f"_list{i}")
         joined = joined.join(found, list(keys), "left")
-        lists.append(F.coalesce(f"_list{i}", F.expr("cast(array() as array<struct<person_id: bigint, points: double>>)")))
-    people = joined.select("bug_id", "part", F.explode(reduce(F.concat, lists)).alias("p")).where("p.person_id is not null")
+    none = F.expr("cast(array() as array<struct<person_id: bigint, points: double>>)")
+    lists += [F.coalesce(f"_list{i}", none) for i in range(len(LISTS))]
+    # a report's names are summed up and ranked where its lists are, in tasks of bounded size
+    listed = joined.select("bug_id", "part", reduce(F.concat, lists).alias("people")).repartition(asked.count() // TASK_REPORTS + 1, "bug_id")
+    people = listed.select("bug_id", "part", F.explode("people").alias("p")).where("p.person_id is not null")
     points = people.groupBy("bug_id", "part", "p.person_id").agg(F.sum("p.points").alias("points"))
     rank = F.row_number().over(Window.partitionBy("bug_id", "part").orderBy(F.desc("points"), "person_id"))
     return points.select("bug_id", "part", rank.alias("rank"), "person_id").where(F.col("rank") <= settings.suggestions)

@@ -131,3 +131,9 @@ def test_a_log_row_counts_in_one_span_however_many_snapshots_there_are(spark):
     rows = spark.createDataFrame([("bug_status", 7, "CLOSED", when) for when in whens], "attribute string, id long, what string, when long")
     found = {r.span: r.touched for r in forecast.spans(rows, {"open": last}).collect()}
     assert found == {-1: last + 5, 0: last, 1: last - forecast.AHEAD, forecast.PAST: 0}
+
+
+def test_names_are_summed_up_in_tasks_of_bounded_size(rows, monkeypatch):
+    monkeypatch.setattr(triage, "TASK_REPORTS", 50)
+    asked = rows.where("part in ('test', 'open')").count()
+    assert triage.recommend_resolvers(rows).rdd.getNumPartitions() == asked // 50 + 1
