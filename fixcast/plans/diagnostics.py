@@ -23,24 +23,22 @@ from fixcast.plans.warehouse import DUPLICATE, FINISHED_STATUSES, PAIR, Warehous
 def resolution_ties(resolution: DataFrame) -> DataFrame:
     """Bugs whose latest resolution time carries two or more distinct non-null actors.
 
-    Two aggregates and no join: first per (bug, time), which spreads a hot bug over
-    its distinct times, then an arg-max per bug that keeps its latest time's summary.
+    The smallest and the largest actor differ at these times, which two plain aggregates
+    find: one per (bug, time), which spreads a hot bug over its distinct times, and one per
+    bug. Distinct values are only counted in the few rows of these ties.
     """
-    per_time = resolution.groupBy("id", "when").agg(
+    return tied_times(resolution).join(resolution, ["id", "when"]).groupBy(F.col("id").alias("bug_id"), F.col("when").alias("closing")).agg(
         F.count_distinct("who").alias("actors"),
         F.max("who").alias("chosen_assignee"),
         F.count_distinct("what").alias("outcomes"),
     )
-    latest = per_time.groupBy("id").agg(
-        F.max(F.struct("when", "actors", "chosen_assignee", "outcomes")).alias("m")
-    )
-    return latest.where(F.col("m.actors") >= 2).select(
-        F.col("id").alias("bug_id"),
-        F.col("m.when").alias("closing"),
-        F.col("m.actors").cast("bigint").alias("actors"),
-        F.col("m.chosen_assignee").alias("chosen_assignee"),
-        F.col("m.outcomes").cast("bigint").alias("outcomes"),
-    )
+
+
+def tied_times(resolution: DataFrame) -> DataFrame:
+    """``(id, when)``: the latest time of each bug that has several actors then."""
+    per_time = resolution.groupBy("id", "when").agg(F.min("who").alias("least"), F.max("who").alias("most"))
+    latest = per_time.groupBy("id").agg(F.max("when").alias("when"), F.max_by(F.col("least") < F.col("most"), "when").alias("tied"))
+    return latest.where("tied").select("id", "when")
 
 
 # Reasons a report is not in the bugs table, in the order they are checked.

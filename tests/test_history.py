@@ -11,7 +11,7 @@ import fixture
 import oracle
 from fixcast import queries
 from fixcast.operators import history as ops
-from fixcast.plans import history, history_sql
+from fixcast.plans import diagnostics, history, history_sql
 from fixcast.plans.warehouse import Warehouse
 from fixcast.sources.tracker import tracker_from_frames
 
@@ -113,3 +113,10 @@ def test_empty_tables_give_empty_reports(spark):
                  history.workflow_report, history.release_report, history.snapshot_mismatches):
         assert plan(wh).collect() == []
     assert {r["bits"] for r in history.attribute_information(wh).collect()} == {None}
+
+
+def test_only_ties_at_the_latest_time_are_counted(spark):
+    log = [(1, "FIXED", 5, 8), (1, "FIXED", 5, 9), (1, "", 5, None), (2, "", 1, 8), (2, "", 1, 9), (2, "FIXED", 2, 8), (3, "", 4, None), (3, "", 4, 6)]
+    log = spark.createDataFrame(log, "id long, what string, when long, who long")
+    assert [tuple(r) for r in diagnostics.tied_times(log).collect()] == [(1, 5)]
+    assert [tuple(r) for r in diagnostics.resolution_ties(log).collect()] == [(1, 5, 2, 9, 2)]
