@@ -27,6 +27,8 @@ VALUE_LOGS = tuple(name for name in LOG_TABLES if name != "cc")
 #: Attributes set when a report is filed.
 FILED = ("product", "op_sys", "component", "priority", "severity", "versions")
 DAY = 86_400
+#: Neighbouring values that are counted together while a median is looked for.
+MEDIAN_SLICE = 1 << 15
 
 
 def _logs(wh: Warehouse, names) -> dict[str, DataFrame]:
@@ -195,18 +197,30 @@ def workflow_report(wh: Warehouse) -> DataFrame:
 def weighted_median(rows: DataFrame, keys: list[str], value: str, weight: str) -> DataFrame:
     """``(*keys, median)``: the mean of the middle two values, each counted ``weight`` times.
 
-    Works on sums per distinct value, so a key's rows are reduced before they meet.
+    Weights are summed up per slice of ``MEDIAN_SLICE`` values first. Only the one or two slices in the
+    middle are looked at value by value, so no task orders all values of a key.
     """
-    sums = rows.groupBy(*keys, value).agg(F.sum(weight).alias("_n"))
-    group = Window.partitionBy(*keys)
-    ranked = sums.withColumn("_end", F.sum("_n").over(group.orderBy(value))).withColumn("_all", F.sum("_n").over(group))
+    sums = rows.groupBy(*keys, F.floor(F.col(value) / MEDIAN_SLICE).alias("_slice"), value).agg(F.sum(weight).alias("_n"))
+    middle = middle_slices(sums, keys).select(*[F.col(c).alias(f"_m{c}") for c in (*keys, "_slice")], "_before", "_low", "_high")
+    near = sums.join(middle, [F.col(c).eqNullSafe(F.col(f"_m{c}")) for c in (*keys, "_slice")])
+    end = F.col("_before") + F.sum("_n").over(Window.partitionBy(*keys, "_slice").orderBy(value))
+
+    def holds(rank: str) -> Column:
+        return (F.col("_end") - F.col("_n") < F.col(rank)) & (F.col(rank) <= F.col("_end"))
 
-    def holds(rank: Column) -> Column:
-        return (F.col("_end") - F.col("_n") < rank) & (rank <= F.col("_end"))
+    both = F.max(F.when(holds("_low"), F.col(value))) + F.max(F.when(holds("_high"), F.col(value)))
+    return near.withColumn("_end", end).groupBy(*keys).agg((both / 2).alias("median"))
 
-    low, high = F.floor((F.col("_all") + 1) / 2), F.floor(F.col("_all") / 2) + 1
-    middle = F.max(F.when(holds(low), F.col(value))) + F.max(F.when(holds(high), F.col(value)))
-    return ranked.groupBy(*keys).agg((middle / 2).alias("median"))
+
+def middle_slices(sums: DataFrame, keys: list[str]) -> DataFrame:
+    """The slices that hold a key's middle two places, ``_low`` and ``_high``, and the weight ``_before`` them."""
+    group = Window.partitionBy(*keys)
+    slices = sums.groupBy(*keys, "_slice").agg(F.sum("_n").alias("_n"))
+    ranked = slices.withColumn("_end", F.sum("_n").over(group.orderBy("_slice"))).withColumn("_all", F.sum("_n").over(group))
+    return ranked.select(
+        *keys, "_slice", "_end", (F.col("_end") - F.col("_n")).alias("_before"),
+        F.floor((F.col("_all") + 1) / 2).alias("_low"), (F.floor(F.col("_all") / 2) + 1).alias("_high"),
+    ).where("_before < _high and _low <= _end")
 
 
 def release_report(wh: Warehouse) -> DataFrame:

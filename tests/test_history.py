@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,6 +116,15 @@ def test_empty_tables_give_empty_reports(spark):
     assert {r["bits"] for r in history.attribute_information(wh).collect()} == {None}
 
 
+def test_a_median_looks_at_the_middle_values_only(spark):
+    values = [*range(0, 40 * history.MEDIAN_SLICE, 999), -5, 7, 7]
+    rows = spark.createDataFrame([(key, v, 1) for key in ("a", None) for v in values] + [("b", 3, 2), ("b", 10**9, 2)], "key string, v long, n int")
+    found = {r.key: r.median for r in history.weighted_median(rows, ["key"], "v", "n").collect()}
+    assert found == {"a": statistics.median(values), None: statistics.median(values), "b": (3 + 10**9) / 2}
+    sums = rows.groupBy("key", F.floor(F.col("v") / history.MEDIAN_SLICE).alias("_slice")).agg(F.sum("n").alias("_n"))
+    assert {r.key: r["count"] for r in history.middle_slices(sums, ["key"]).groupBy("key").count().collect()} == {"a": 1, None: 1, "b": 2}
+
+
 def test_only_ties_at_the_latest_time_are_counted(spark):
     log = [(1, "FIXED", 5, 8), (1, "FIXED", 5, 9), (1, "", 5, None), (2, "", 1, 8), (2, "", 1, 9), (2, "FIXED", 2, 8), (3, "", 4, None), (3, "", 4, 6)]
     log = spark.createDataFrame(log, "id long, what string, when long, who long")
