@@ -35,18 +35,19 @@ def _header(*lines: Column | str) -> Column:
     return F.concat(*[x if isinstance(x, Column) else F.lit(x) for x in lines])
 
 
-def resolve_revisits(pages: DataFrame, min_bytes: int = 100, archives: int | None = None) -> DataFrame:
+def resolve_revisits(pages: DataFrame, min_bytes: int = 100, archives: int = 0) -> DataFrame:
     """``pages (page_id, url, payload)`` with ``digest``, ``bytes`` and ``refers_to``,
     the page whose payload is the same, or null where the payload is to be stored.
 
-    The rows come in ``archives`` partitions, if given."""
+    The pages are dealt out to ``archives`` partitions at least, of which small ones may be joined."""
     measured = pages.withColumn("digest", F.sha2("payload", 256)).withColumn("bytes", F.octet_length("payload").cast("long"))
     headers = measured.where(F.col("bytes") >= min_bytes).select("page_id", "digest")
     originals = headers.groupBy("digest").agg(F.min("page_id").alias("original"), F.max("page_id").alias("latest"))
     originals = originals.where(F.col("latest") != F.col("original")).select("digest", "original")
     revisits = lookup(headers, originals, ["digest"], "page_id").where(F.col("original") != F.col("page_id"))
     revisits = revisits.select("page_id", "digest", F.col("original").alias("refers_to")).distinct()
-    if archives:
+    # The join deals the pages out to this many partitions itself. Fewer would shuffle all payloads twice.
+    if archives > int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")):
         measured = measured.repartition(archives, "page_id", "digest")  # the join needs the same keys
     return measured.join(revisits.hint("shuffle_hash"), ["page_id", "digest"], "left")
 

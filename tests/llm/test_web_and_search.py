@@ -170,3 +170,11 @@ def test_large_ids_and_the_payloads_of_revisits_come_back(spark, tmp_path):
     assert refers == {first}
     back = sorted(tuple(r) for r in warc.restore(spark, f"{tmp_path}/w").collect())
     assert back == sorted((i, u or "", p or "") for i, u, p in pages)
+
+
+def test_payloads_are_shuffled_once(spark):
+    pages = spark.range(2000).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.repeat(F.col("id").cast("string"), 50).alias("payload"))
+    resolved = warc.resolve_revisits(pages, archives=2)
+    resolved.collect()
+    plan = resolved._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "REPARTITION_BY_NUM" not in plan
