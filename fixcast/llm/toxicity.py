@@ -95,6 +95,11 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"), lambda w: w != ""))
 
 
+def _terms(word: Column) -> Column:
+    """The word and its beginnings."""
+    return F.filter(F.array(word, *[F.when(F.length(word) > k, F.substring(word, 1, k)) for k in STEMS]), F.isnotnull)
+
+
 #: Hashes by which labelled texts are compared.
 COMPARED = 64
 
@@ -133,15 +138,13 @@ def mine_terms(labelled: DataFrame) -> dict[str, int]:
     toxic, clean = int(total.get(1, 0)), int(total.get(0, 0))
     if not toxic or not clean:
         return {}
-    stems = F.filter(F.array(F.col("word"), *[F.when(F.length("word") > k, F.substring("word", 1, k)) for k in STEMS]), F.isnotnull)
+    # summed up per word before words are cut, as there are far fewer words than words in texts
+    per_word = words.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    per_term = per_word.select("bad", "good", F.explode(_terms(F.col("word"))).alias("term")).groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    of_text = F.array_distinct(F.flatten(F.transform("words", _terms)))
+    spread = words.where("toxic = 1").select(F.explode(of_text).alias("term")).groupBy("term").agg(F.count("*").alias("texts"))
     found = (
-        words.select("toxic", "sketch", F.explode("words").alias("word"))
-        .select("toxic", "sketch", F.explode(stems).alias("term"))
-        .groupBy("term", "toxic", "sketch").agg(F.count("*").alias("n"))
-        .groupBy("term").agg(
-            F.sum(F.col("n") * F.col("toxic")).alias("bad"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("good"), F.sum("toxic").alias("texts")
-        )
-        .where(F.col("texts") >= 3)
+        per_term.join(spread.where("texts >= 3"), "term")
         .withColumn("odds", (F.col("bad") + 0.1) / toxic / ((F.col("good") + 1) / clean))
         .where(F.col("odds") > 10)
         .orderBy(F.desc(F.col("bad") * F.log("odds")), "term").limit(MAX_TERMS)

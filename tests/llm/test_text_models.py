@@ -228,3 +228,11 @@ def test_new_words_of_many_texts_are_encoded_together(monkeypatch):
     found = [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode([t.encode() for t in texts])]
     assert found == wanted
     assert len(calls) == 1
+
+
+def test_terms_are_counted_in_texts_and_not_only_in_words(spark):
+    # made up for the test: "grumbler" and "grumbles" share a beginning in three texts, "zonked" is in two
+    bad = ["grumbler grumbles one alpha zonked", "grumbler two beta zonked", "grumbles three gamma"]
+    rows = [(t, 1) for t in bad] + [(f"plain{i} words{i} here{i}", 0) for i in range(20)]
+    terms = toxicity.mine_terms(spark.createDataFrame(rows, "text string, toxic int"))
+    assert "grum" in terms and "grumble" in terms and not {"zonked", "zonk", "grumbler"} & set(terms)
