@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import threading
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fixcast import queries
 from fixcast.plans import importance, jobs, models, network
 from fixcast.schemas import FEATURES
 from fixcast.sources import sinks
@@ -94,3 +96,22 @@ def test_moved_rows_are_scored_by_several_tasks(frame, monkeypatch):
     moved = importance.moved_features(frame.where("split = 'test'"))
     assert moved.rdd.getNumPartitions() == 4
     assert moved.count() == 300 * (len(FEATURES) + 1)
+
+
+def test_scores_by_product_score_every_row_once(spark, frame, monkeypatch):
+    scored = spark.sparkContext.accumulator(0)
+    rows = [("m", i, "test", i % 2, i / 20, int(i > 10)) for i in range(20)]
+    preds = spark.createDataFrame(rows, "model string, bug_id long, split string, label int, score double, prediction int")
+
+    def score(batches):
+        for batch in batches:
+            scored.add(len(batch))
+            yield batch
+
+    products = SimpleNamespace(rows=spark.range(20).select(F.col("id").alias("bug_id"), F.lit("p").alias("product")))
+    monkeypatch.setattr(queries, "_model_inputs", lambda *_: (frame, None))
+    monkeypatch.setattr(queries, "_features", lambda *_: products)
+    monkeypatch.setattr(jobs, "fit_all", lambda *_: {})
+    monkeypatch.setattr(jobs, "score_all", lambda *_: preds.mapInPandas(score, preds.schema))
+    assert [r.rows for r in queries.model_scores_by_product(spark, "").collect()] == [20]
+    assert scored.value == 20
