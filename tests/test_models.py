@@ -225,3 +225,17 @@ def test_many_trees_are_summed_at_once():
         one_by_one = sum(trees.values(t, x).astype(float) for t in grown)
         np.testing.assert_allclose(trees.summed(grown, x, at_once=30, rows=700), one_by_one, rtol=1e-12, atol=1e-12)
         assert trees.LeafMasks(grown, len(FEATURES)).fits == (depth == 6)
+
+
+def test_the_svm_gathers_no_more_sums_as_rows_grow(spark, monkeypatch):
+    x, y = _xor(600)
+    parts = []
+
+    def fit(rows, fourier, settings, start=None):
+        parts.append(rows.rdd.getNumPartitions())
+        return np.zeros(len(fourier.offsets) + 1)
+
+    monkeypatch.setattr(models, "PASS_ROWS", 10)
+    monkeypatch.setattr(models, "_fit_svm", fit)
+    models.fit("rbf_svm", _frame(spark, x, y, train_share=1.0))
+    assert len(parts) == 2 and max(parts) <= max(8, spark.sparkContext.defaultParallelism)
