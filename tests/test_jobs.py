@@ -115,3 +115,17 @@ def test_scores_by_product_score_every_row_once(spark, frame, monkeypatch):
     monkeypatch.setattr(jobs, "score_all", lambda *_: preds.mapInPandas(score, preds.schema))
     assert [r.rows for r in queries.model_scores_by_product(spark, "").collect()] == [20]
     assert scored.value == 20
+
+
+def test_training_rows_are_digested_once_for_all_models(spark, frame, tmp_path, monkeypatch):
+    digests, digest = [], models.ModelStore.digest
+
+    def counted(store, train):
+        digests.append(digest(store, train))
+        return digests[-1]
+
+    monkeypatch.setattr(models.ModelStore, "digest", counted)
+    monkeypatch.setattr(models, "fit", lambda name, rows, settings, store: store.key(name, {}, rows.where("split = 'train'")))
+    found = jobs.fit_all(frame, SMALL, models.ModelStore(spark, str(tmp_path)))
+    assert len(set(found.values())) == len(models.MODEL_NAMES)
+    assert len(digests) == 1
