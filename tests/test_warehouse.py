@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,3 +145,14 @@ def test_null_text_reads_as_empty(spark):
     t = fixture.tracker(spark)
     assert t.reports.where(F.col("id") == 9).first().current_resolution == ""
     assert t.log("cc").where(F.col("what") == "").count() == 6
+
+
+def test_the_os_log_is_dealt_out_once(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = Warehouse(fixture.tracker(spark)).os_at_opening._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # reports, their last resolutions, and the product and OS logs with the reports between them
+    assert not re.search(r"hashpartitioning\(id#\d+L, what#", plan), plan
