@@ -186,3 +186,19 @@ def test_scores_by_group_agree_with_each_group_alone(spark):
         alone = preds.where(F.col("product") == p)
         assert r.auc == pytest.approx(evaluation.auc(alone).first().auc, abs=1e-12)
         assert r.accuracy == pytest.approx(evaluation.accuracy(alone).first().accuracy, abs=1e-12)
+
+
+def test_only_buckets_with_a_border_are_ranked(spark):
+    # four ids in four buckets: both borders lie between buckets
+    rows = spark.range(4).withColumnRenamed("id", "bug_id")
+    assert len({features.split_digest_text(i)[:3] for i in range(4)}) == 4
+    split = features.seeded_split(rows)
+    assert "Window" not in split._jdf.queryExecution().toString()
+    ranked = sorted(split.collect(), key=lambda r: features.split_digest_text(r.bug_id))
+    assert [r.split for r in ranked] == ["train", "train", "validation", "test"]
+
+
+def test_split_ranks_repeated_ids_within_a_bucket(spark):
+    rows = spark.range(9).selectExpr("1 as bug_id", "id as x")
+    found = {r.x: r.split for r in features.seeded_split(rows, tiebreak=("x",)).collect()}
+    assert [found[x] for x in range(9)] == ["train"] * 4 + ["validation"] * 2 + ["test"] * 3
